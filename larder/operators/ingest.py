@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import envelope as E
-from larder.functions.time import truncate_ms, utc_month
+from larder.functions.time import truncate_ms, utc_date, utc_month
 
 EVENT_TYPES = ("orders", "inventory", "deliveries", "prices", "demand_signals", "weather_observation", "waste")
 WEATHER = "weather_observation"
@@ -218,8 +218,8 @@ def _text(name: str, default: str) -> Column:
 
 
 # ------------------------------------------------------------------ fact routes
-# Each route takes the kept rows *with* their parsed payload (columns of
-# ``checked`` plus the flattened raw columns prefixed ``raw_``).
+# Each route takes the output of ``with_raw``: kept rows with their parsed
+# payload beside the shared flattened columns.
 
 
 def with_raw(kept: DataFrame) -> DataFrame:
@@ -397,6 +397,32 @@ def rule_alerts(rows: DataFrame) -> DataFrame:
     )
 
 
+LATE_ARRIVAL_HOURS = 1
+
+
+def arrival_counts(checked_rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per (topic, UTC day of msg_time): records, rejected, replays, late.
+
+    Additive counts, so per-batch parts sum to the counts of the whole log.
+    """
+    day = utc_date("msg_time").alias("day")
+    seen = checked_rows.groupBy("topic", day).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.size("reasons") > 0).alias("rejected"),
+        F.count_if(F.size("reasons") == 0).alias("accepted"),
+    )
+    late = (F.unix_micros("msg_time") - F.unix_micros("event_time")) > F.lit(LATE_ARRIVAL_HOURS * 3_600_000_000)
+    landed = kept.groupBy("topic", day).agg(F.count(F.lit(1)).alias("kept"), F.count_if(late).alias("late"))
+    return seen.join(landed, ["topic", "day"], "left").select(
+        "topic",
+        "day",
+        F.col("records").cast("bigint"),
+        F.col("rejected").cast("bigint"),
+        (F.col("accepted") - F.coalesce(F.col("kept"), F.lit(0))).cast("bigint").alias("replays"),
+        F.coalesce(F.col("late"), F.lit(0)).cast("bigint").alias("late"),
+    )
+
+
 def ledger_rows(kept: DataFrame) -> DataFrame:
     return kept.select("event_id", "topic", "kafka_partition", "kafka_offset", utc_month("event_time").alias("event_month"))
 

@@ -7,7 +7,8 @@ One ``foreachBatch`` query does, per micro-batch:
    the ledger already holds from *earlier* batches (a retried batch must not
    see its own ledger rows as replays);
 3. write the raw table, the seven fact tables and the rule alerts;
-4. write the ledger rows last.
+4. write per-batch arrival counts (records, rejects, replays, late) and
+   the ledger rows last.
 
 Every sink overwrites its own ``batch_id`` folder (``streaming.sinks``), and
 the checkpoint replays an uncommitted batch with the same input, so a batch
@@ -46,6 +47,7 @@ def process_batch(batch: DataFrame, batch_id: int, layout: SinkLayout) -> None:
             for table, route in ops.ROUTES.items():
                 write_batch(route(shared), layout, table, batch_id)
             write_batch(ops.rule_alerts(shared), layout, "alerts", batch_id)
+            write_batch(ops.arrival_counts(rows, kept), layout, "arrivals", batch_id)
             write_batch(ops.ledger_rows(kept), layout, "ledger", batch_id)
         finally:
             kept.unpersist()

@@ -1,0 +1,89 @@
+"""Running rollups kept up to date by stateful streaming queries.
+
+Both rollups read the message log as a stream, apply the same contract checks
+as the ingest job and drop replays with streaming de-duplication on the
+event id (state keyed by id, so a replay arriving any number of batches later
+is still recognised).  A replay carries the same bytes as the original, so
+whichever copy is kept contributes the same values.
+
+There is no watermark on purpose: late events, however late, count in their
+own hour.  The aggregation runs in ``update`` mode and each micro-batch writes
+the groups it changed to its own ``batch_id`` folder; the current value of a
+group is the one from its highest batch.  A retried batch rewrites its folder,
+and the checkpoint restores both the source offsets and the aggregation state,
+so a restart neither loses nor double-counts events.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from larder.functions.time import utc_hour
+from larder.operators import ingest as ops
+from larder.sources.message_log import stream_messages
+
+
+def _kept_stream(messages: DataFrame) -> DataFrame:
+    """Accepted events of a message stream, replays removed (stateful)."""
+    return ops.accepted(ops.checked(messages)).dropDuplicates(["event_id"])
+
+
+def hourly_demand_updates(messages: DataFrame) -> DataFrame:
+    """Streaming aggregate: units and events per (product_id, UTC hour)."""
+    demand = ops.route_demand(ops.with_raw(_kept_stream(messages)))
+    return demand.groupBy("product_id", utc_hour("event_time").alias("hour")).agg(
+        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("events")
+    )
+
+
+def alert_count_updates(messages: DataFrame) -> DataFrame:
+    """Streaming aggregate: fired alerts per (UTC hour, alert_type)."""
+    alerts = ops.rule_alerts(ops.with_raw(_kept_stream(messages)))
+    return alerts.groupBy(utc_hour("event_time").alias("hour"), "alert_type").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_if(F.col("severity") == "high").alias("high")
+    )
+
+
+def _write_updates(updates: DataFrame, out: str):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return sink
+
+
+def run_rollup(spark: SparkSession, updates: DataFrame, out: str, available_now: bool = True):
+    """Run a rollup query into ``out`` (change files + ``_checkpoint``)."""
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(_write_updates(updates, out))
+        .option("checkpointLocation", f"{out}/_checkpoint")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def current_values(spark: SparkSession, out: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
+    """Current value of every group: its row from the highest batch."""
+    changes = spark.read.schema(f"{schema}, batch_id BIGINT").option("basePath", out).parquet(f"{out}/batch_id=*")
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+
+
+def hourly_demand_stream(spark: SparkSession, log_path: str, out: str) -> DataFrame:
+    run_rollup(spark, hourly_demand_updates(stream_messages(spark, log_path)), out)
+    return current_values(
+        spark, out, ["product_id", "hour"], ["units", "events"],
+        "product_id STRING, hour TIMESTAMP, units DOUBLE, events BIGINT",
+    )
+
+
+def alert_counts_stream(spark: SparkSession, log_path: str, out: str) -> DataFrame:
+    run_rollup(spark, alert_count_updates(stream_messages(spark, log_path)), out)
+    return current_values(
+        spark, out, ["hour", "alert_type"], ["alerts", "high"],
+        "hour TIMESTAMP, alert_type STRING, alerts BIGINT, high BIGINT",
+    )

@@ -53,11 +53,17 @@ LEDGER_FIELDS = [
     T.StructField("kafka_offset", L),
 ]
 
+ARRIVAL_FIELDS = [
+    T.StructField("topic", S), T.StructField("day", T.DateType()), T.StructField("records", L),
+    T.StructField("rejected", L), T.StructField("replays", L), T.StructField("late", L),
+]
+
 SINK_SCHEMAS: dict[str, T.StructType] = {
     "raw_events": _with_parts(RAW_FIELDS),
     "rejects": _with_parts(REJECT_FIELDS, month=False),
     "alerts": _with_parts(ALERT_FIELDS),
     "ledger": _with_parts(LEDGER_FIELDS),
+    "arrivals": _with_parts(ARRIVAL_FIELDS, month=False),
     **{name: _with_parts(_fields(name)) for name in (
         "fact_orders", "fact_demand", "fact_inventory", "fact_prices", "fact_deliveries", "fact_weather",
         "fact_waste",
