@@ -124,7 +124,7 @@ def low_inventory_top(fact_inventory: DataFrame, dim_stores: DataFrame, dim_prod
 # ---------------------------------------------------------------- operations
 
 
-def demand_sums(fact_demand: DataFrame) -> list:
+def demand_sums() -> list:
     """requested / fulfilled / lost aggregate expressions (null added columns as 0)."""
     req = F.coalesce(F.col("requested_quantity"), F.lit(0.0))
     requested = F.coalesce(F.sum(F.when(req > 0, req)), F.lit(0.0)) + F.coalesce(
@@ -157,7 +157,7 @@ def _kpi_parts(fact_inventory, fact_demand, fact_waste, fact_deliveries, as_of):
     availability = groups.agg(
         F.coalesce(F.avg(F.when(F.col("quantity") > 0, 1.0).otherwise(0.0)), F.lit(0.0)).alias("availability_rate")
     )
-    requested, fulfilled, lost = demand_sums(fact_demand)
+    requested, fulfilled, lost = demand_sums()
     demand = fact_demand.where(in_window("event_time", as_of, 7)).agg(
         requested.alias("requested"), fulfilled.alias("fulfilled"), lost.alias("lost")
     )
@@ -197,7 +197,7 @@ def operations_kpis(fact_inventory: DataFrame, fact_demand: DataFrame, fact_wast
 
 def context_kpis(fact_demand: DataFrame, fact_waste: DataFrame, fact_deliveries: DataFrame, as_of=None) -> DataFrame:
     """The same seven-day parts, unrounded, for the question-answering context."""
-    requested, fulfilled, lost = demand_sums(fact_demand)
+    requested, fulfilled, lost = demand_sums()
     demand = fact_demand.where(in_window("event_time", as_of, 7)).agg(
         requested.alias("requested_units"), fulfilled.alias("fulfilled_units"), lost.alias("lost_sales_units")
     )
