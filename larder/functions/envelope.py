@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
 # Bare NaN / Infinity number literals: many JSON writers emit them and many
 # readers accept them, but they are not JSON.  They are quoted before a second
 # parse attempt so such a record parses and then fails the number contract.
@@ -32,22 +30,38 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def kind(v: Column) -> Column:
-    """Type name of a VARIANT value ('STRING', 'BIGINT', 'OBJECT<...>', 'VOID', ...)."""
-    return F.schema_of_variant(v)
+def head(v: Column) -> Column:
+    """First character of a VARIANT value's JSON text: its JSON type.
+
+    '"' string, '-' or a digit number, 't'/'f' boolean, 'n' null, '{' object,
+    '[' array; null when the value is absent.  Serialising a scalar is cheap,
+    far cheaper than deriving a full type name per value.
+    """
+    return F.substring(F.to_json(v), 1, 1)
+
+
+def head_is_string(h: Column) -> Column:
+    return F.coalesce(h == F.lit('"'), F.lit(False))
+
+
+def head_is_number(h: Column) -> Column:
+    return F.coalesce(h.isin("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9"), F.lit(False))
+
+
+def head_is_object(h: Column) -> Column:
+    return F.coalesce(h == F.lit("{"), F.lit(False))
 
 
 def is_string(v: Column) -> Column:
-    return F.coalesce(kind(v) == F.lit("STRING"), F.lit(False))
+    return head_is_string(head(v))
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
+    return head_is_object(head(v))
 
 
 def is_number(v: Column) -> Column:
-    k = kind(v)
-    return F.coalesce(k.isin(*NUMERIC_TYPES) | k.startswith("DECIMAL"), F.lit(False))
+    return head_is_number(head(v))
 
 
 def as_string(v: Column) -> Column:
@@ -59,11 +73,14 @@ def as_double(v: Column) -> Column:
     return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
 
 
-def number_ok(v: Column) -> Column:
-    """Absent, or a finite number >= 0 (booleans, strings, null and NaN fail)."""
+def number_ok(v: Column, h: Column | None = None) -> Column:
+    """Absent, or a finite number >= 0 (booleans, strings, null and NaN fail).
+
+    ``h`` is the value's ``head`` when the caller already has it.
+    """
     x = F.try_variant_get(v, "$", "double")
     finite = (x >= 0) & (x < F.lit(float("inf")))
-    return v.isNull() | (is_number(v) & F.coalesce(finite, F.lit(False)))
+    return v.isNull() | (head_is_number(head(v) if h is None else h) & F.coalesce(finite, F.lit(False)))
 
 
 def non_empty_string(v: Column) -> Column:
@@ -72,14 +89,14 @@ def non_empty_string(v: Column) -> Column:
 
 def truthy(v: Column) -> Column:
     """Truth value of a JSON value: true, non-zero number, non-empty text/list/object."""
-    k = kind(v)
     text = F.to_json(v)
+    h = F.substring(text, 1, 1)
     return (
         F.when(v.isNull(), F.lit(False))
-        .when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-        .when(is_number(v), F.try_variant_get(v, "$", "double") != 0)
-        .when(k == "STRING", F.length(as_string(v)) > 0)
-        .when(k.startswith("ARRAY") | k.startswith("OBJECT"), ~text.isin("[]", "{}"))
+        .when(h.isin("t", "f"), F.try_variant_get(v, "$", "boolean"))
+        .when(head_is_number(h), F.try_variant_get(v, "$", "double") != 0)
+        .when(h == F.lit('"'), F.length(as_string(v)) > 0)
+        .when(h.isin("[", "{"), ~text.isin("[]", "{}"))
         .otherwise(F.lit(False))
     )
 

@@ -58,25 +58,9 @@ def _p(name: str) -> Column:
 
 
 
-def _key_type(key: str) -> Column:
-    """JSON type of payload key ``key`` read off the payload schema ('' when absent)."""
-    return F.regexp_extract(F.col("payload_schema"), f"(?:<|, ){key}: ([A-Z]+)", 1)
-
-
-def _key_is_number(key: str) -> Column:
-    return _key_type(key).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-
-
-def _number_ok(key: str) -> Column:
-    """Absent, or a finite number >= 0."""
-    x = F.try_variant_get(F.col("payload_v"), f"$.{key}", "double")
-    finite = F.coalesce((x >= 0) & (x < F.lit(float("inf"))), F.lit(False))
-    return (_key_type(key) == F.lit("")) | (_key_is_number(key) & finite)
-
-
 def _non_empty_text(key: str) -> Column:
-    text = F.try_variant_get(F.col("payload_v"), f"$.{key}", "string")
-    return (_key_type(key) == F.lit("STRING")) & F.coalesce(text != F.lit(""), F.lit(False))
+    text = E.as_string(F.col(f"k_{key}"))
+    return E.head_is_string(F.col(f"h_{key}")) & F.coalesce(text != F.lit(""), F.lit(False))
 
 
 def checked(messages: DataFrame) -> DataFrame:
@@ -89,6 +73,11 @@ def checked(messages: DataFrame) -> DataFrame:
     so that every VARIANT lookup is computed once per record and the
     generated code of each stage stays small.
     """
+    return _with_reasons(_typed(messages))
+
+
+def _typed(messages: DataFrame) -> DataFrame:
+    """Parsed envelope and the per-check inputs of every record."""
     env = E.parse_envelope(F.col("msg_value"))
     parsed = messages.select(*LOG_COLUMNS, env.alias("env"))
     parts = parsed.select(
@@ -98,23 +87,32 @@ def checked(messages: DataFrame) -> DataFrame:
         E.field(F.col("env"), "$.event_id").alias("id_v"),
         E.field(F.col("env"), "$.event_time").alias("time_v"),
     )
-    # One schema walk of the payload gives the JSON type of every key.
-    shaped = parts.select("*", E.kind(F.col("payload_v")).alias("payload_schema"))
-    kinds = shaped.select(
+    keys = CHECKED_NUMBERS + ("store_id", "product_id", "city", "latitude", "longitude")
+    fields = parts.select("*", *[_p(k).alias(f"k_{k}") for k in keys])
+    # The JSON type of each looked-up value, staged once per record.
+    heads = fields.select(
+        "*",
+        *[E.head(F.col(f"k_{k}")).alias(f"h_{k}") for k in keys],
+        E.head(F.col("type_v")).alias("h_type"),
+        E.head(F.col("payload_v")).alias("h_payload"),
+        E.head(F.col("id_v")).alias("h_id"),
+        E.head(F.col("time_v")).alias("h_time"),
+    )
+    kinds = heads.select(
         *LOG_COLUMNS,
         "env",
         "payload_v",
         "id_v",
         "time_v",
-        F.when(E.is_string(F.col("type_v")), E.as_string(F.col("type_v"))).alias("event_type"),
-        F.coalesce(F.col("payload_schema").startswith("OBJECT"), F.lit(False)).alias("payload_is_object"),
-        F.when(E.is_string(F.col("id_v")), E.as_string(F.col("id_v"))).alias("id_text"),
-        F.when(E.is_string(F.col("time_v")), E.as_string(F.col("time_v"))).alias("time_text"),
-        *[_number_ok(k).alias(f"ok_{k}") for k in CHECKED_NUMBERS],
+        F.when(E.head_is_string(F.col("h_type")), E.as_string(F.col("type_v"))).alias("event_type"),
+        E.head_is_object(F.col("h_payload")).alias("payload_is_object"),
+        F.when(E.head_is_string(F.col("h_id")), E.as_string(F.col("id_v"))).alias("id_text"),
+        F.when(E.head_is_string(F.col("h_time")), E.as_string(F.col("time_v"))).alias("time_text"),
+        *[E.number_ok(F.col(f"k_{k}"), F.col(f"h_{k}")).alias(f"ok_{k}") for k in CHECKED_NUMBERS],
         _non_empty_text("store_id").alias("has_store"),
         _non_empty_text("product_id").alias("has_product"),
-        F.coalesce(E.as_string(_p("city")) != F.lit(""), F.lit(False)).alias("has_city"),
-        (_key_is_number("latitude") & _key_is_number("longitude")).alias("has_position"),
+        F.coalesce(E.as_string(F.col("k_city")) != F.lit(""), F.lit(False)).alias("has_city"),
+        (E.head_is_number(F.col("h_latitude")) & E.head_is_number(F.col("h_longitude"))).alias("has_position"),
     )
     typed = kinds.select(
         "*",
@@ -122,6 +120,10 @@ def checked(messages: DataFrame) -> DataFrame:
         E.parse_instant(F.col("time_text")).alias("parsed_time"),
     )
 
+    return typed
+
+
+def _with_reasons(typed: DataFrame) -> DataFrame:
     not_json = F.col("env").isNull()
     bad_envelope = F.col("event_type").isNull() | ~F.col("payload_is_object")
     bad_type = ~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
@@ -143,15 +145,13 @@ def checked(messages: DataFrame) -> DataFrame:
     record_hex = F.md5(F.concat_ws(":", F.col("topic"), F.col("kafka_partition"), F.col("kafka_offset")))
     event_id = E.dashed(F.when(F.col("id_v").isNull(), record_hex).otherwise(F.col("id_hex")))
     event_time = F.when(F.col("time_v").isNull(), F.col("msg_time")).otherwise(truncate_ms(F.col("parsed_time")))
-    return typed.select(
-        *LOG_COLUMNS,
-        "env",
-        "payload_v",
-        "event_type",
-        reasons.alias("reasons"),
-        event_id.alias("event_id"),
-        event_time.alias("event_time"),
-    )
+    # The outcome columns come out of a one-element generator.  A later filter
+    # on them (accepted / rejected) then stays above the checks: the optimizer
+    # cannot push it through a generator's output, whereas pushing it through
+    # the staged projections would substitute every staged column into the
+    # condition and repeat the parse and each lookup once per reference.
+    outcome = F.struct(reasons.alias("reasons"), event_id.alias("event_id"), event_time.alias("event_time"))
+    return typed.select(*LOG_COLUMNS, "env", "payload_v", "event_type", F.inline(F.array(outcome)))
 
 
 def rejects(checked_rows: DataFrame) -> DataFrame:

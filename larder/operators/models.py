@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,11 +71,9 @@ def forecast_frame(fact_demand: DataFrame, as_of=None) -> tuple[DataFrame, DataF
 
 
 def forecaster_pipeline() -> Pipeline:
-    imputed = [f"{c}_imp" for c in FEATURES]
     return Pipeline(
         stages=[
-            Imputer(strategy="mean", inputCols=FEATURES, outputCols=imputed),
-            VectorAssembler(inputCols=imputed, outputCol="features"),
+            VectorAssembler(inputCols=[f"{c}_imp" for c in FEATURES], outputCol="features"),
             RandomForestRegressor(
                 featuresCol="features",
                 labelCol="quantity",
@@ -94,13 +92,33 @@ def _as_double(df: DataFrame) -> DataFrame:
     return df.select(*SERIES, "day", "quantity", *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
+def training_means(train: DataFrame) -> dict[str, float]:
+    """Mean of each feature over the training rows (0 where a feature has no value).
+
+    One global aggregate; the single result row is all that reaches the driver.
+    """
+    row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in FEATURES]).first()
+    return {c: (row[c] if row is not None and row[c] is not None else 0.0) for c in FEATURES}
+
+
+def impute(df: DataFrame, means: dict[str, float]) -> DataFrame:
+    return df.select(
+        "*", *[F.coalesce(F.col(c).cast("double"), F.lit(means[c])).alias(f"{c}_imp") for c in FEATURES]
+    )
+
+
 def train_forecaster(fact_demand: DataFrame, as_of=None, model_path: str | None = None):
-    """Fit on rows before the holdout week; returns (model, holdout predictions)."""
+    """Fit on rows before the holdout week; returns (model, holdout predictions).
+
+    Missing lag features are replaced by their training means (an imputation
+    fitted on the training rows only, so the holdout leaks nothing).
+    """
     train, holdout = forecast_frame(fact_demand, as_of)
-    model = forecaster_pipeline().fit(_as_double(train))
+    means = training_means(train)
+    model = forecaster_pipeline().fit(impute(_as_double(train), means))
     if model_path:
         model.write().overwrite().save(model_path)
-    predictions = model.transform(_as_double(holdout)).select(
+    predictions = model.transform(impute(_as_double(holdout), means)).select(
         *SERIES, "day", "quantity", F.col("prediction").cast("double").alias("prediction")
     )
     return model, predictions

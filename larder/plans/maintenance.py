@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.functions.ids import legacy_map
 from larder.functions.time import utc_month
@@ -20,6 +21,11 @@ from larder.session import new_run_dir
 from larder.sources.tables import SCHEMAS
 
 
+def _with_month(schema: T.StructType) -> T.StructType:
+    """A copy of ``schema`` with the string partition column event_month."""
+    return T.StructType(list(schema.fields) + [T.StructField("event_month", T.StringType(), True)])
+
+
 def _compact_dim(spark: SparkSession, root: str, name: str) -> DataFrame:
     key = cat.CATALOG_KEYS[name]
     path = f"{new_run_dir(spark, 'catalog')}/{name}"
@@ -44,7 +50,7 @@ def waste_dedup(spark: SparkSession, root: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'waste')}/fact_waste"
     waste = tables(spark, root).fact_waste
     cat.write_compacted(waste.withColumn("event_month", utc_month("event_time")), "event_id", path, "event_month")
-    schema = SCHEMAS["fact_waste"].add("event_month", "string")
+    schema = _with_month(SCHEMAS["fact_waste"])
     return spark.read.schema(schema).option("basePath", path).parquet(path).drop("event_month")
 
 
@@ -105,7 +111,7 @@ def partition_demand_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite demand in the month-partitioned, series-sorted layout; read it back."""
     path = f"{new_run_dir(spark, 'demand-by-month')}/fact_demand"
     cat.write_demand_by_month(tables(spark, root).fact_demand, path)
-    schema = SCHEMAS["fact_demand"].add("event_month", "string")
+    schema = _with_month(SCHEMAS["fact_demand"])
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
