@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.latest import latest_row
+from larder.functions.time import utc_date
 from larder.operators import ingest as ops
 from larder.plans.common import ingest_table, tables
 from larder.session import configure, new_run_dir
@@ -92,19 +93,21 @@ def stream_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_daily_events(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_events(spark: SparkSession, root: str, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct accepted event ids per event type and UTC day.
 
-    HyperLogLog++ sketches merge map-side, so the shuffle carries one small
-    sketch per group and task, whatever the volume.
+    A DataSketches HLL sketch per group (2^14 registers, about 0.8% relative
+    standard error once dense; exact-by-coupon for small groups) is built
+    map-side and merged, so the shuffle carries one small sketch per group and
+    task whatever the volume.  Sketches of different runs or batches can be
+    merged with ``hll_union_agg``.
     """
     configure(spark)
     accepted = ops.accepted(ops.checked(read_messages(spark, root)))
-    from larder.functions.time import utc_date
-
-    return accepted.groupBy("event_type", utc_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("event_id", rsd).cast("bigint").alias("approx_events")
+    sketches = accepted.groupBy("event_type", utc_date("event_time").alias("day")).agg(
+        F.hll_sketch_agg("event_id", lg_config_k).alias("sketch")
     )
+    return sketches.select("event_type", "day", F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_events"))
 
 
 def hourly_demand_stream(spark: SparkSession, root: str) -> DataFrame:
