@@ -15,23 +15,30 @@ probability ``(u[g+1] - u[g]) / (max - min)``, and the scored value continues
 in the side that holds it.  The score is ``2 ** (-E / c(n))``; it is the limit
 of the averaged random forest, deterministic and testable.
 
-Spark groups and shuffles the series; one bounded group (at most 31 values)
-reaches one pandas call.
+Spark groups and shuffles the series into one bounded array each (at most 31
+values); an Arrow-batched pandas UDF scores many series per call.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from larder.operators.series import SERIES, daily_series
 
+# Ship this module's scoring code with the UDF itself, so executors need
+# numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EULER_GAMMA = 0.5772156649
 MIN_POINTS = 8
 
@@ -79,34 +86,31 @@ def isolation_score(values, target: float) -> float:
     return float(2.0 ** (-expected_depth(values, target) / c_factor(n)))
 
 
-SCORE_SCHEMA = T.StructType(
-    [
-        T.StructField("product_id", T.StringType()),
-        T.StructField("store_id", T.StringType()),
-        T.StructField("days", T.IntegerType()),
-        T.StructField("anomaly_score", T.DoubleType()),
-    ]
-)
-
-
-def _score_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("day")
-    values = pdf["quantity"].to_numpy(dtype=float)
-    score = isolation_score(values, float(values[-1]))
-    return pd.DataFrame(
-        {
-            "product_id": [pdf["product_id"].iloc[0]],
-            "store_id": [pdf["store_id"].iloc[0]],
-            "days": [len(values)],
-            "anomaly_score": [score],
-        }
-    )
+@pandas_udf(T.DoubleType())
+def _latest_day_scores(values: pd.Series) -> pd.Series:
+    """Score of the last element of each array against the whole array.
+
+    Arrow hands over many series per call, so the Python cost is one loop
+    iteration per series, not one pandas frame per group.
+    """
+    return values.map(lambda v: isolation_score(v, float(v[-1])))
 
 
 def demand_anomaly_scores(fact_demand: DataFrame, as_of=None) -> DataFrame:
-    """Score of each series' latest day against its own 30-day daily sums."""
+    """Score of each series' latest day against its own 30-day daily sums.
+
+    The daily sums of a series (at most 31 values in a 30-day window) are
+    gathered into one ordered array per series by a grouped aggregate; series
+    with fewer than 8 points get 0 without leaving the JVM.
+    """
     daily = daily_series(fact_demand, as_of, 30)
-    return daily.groupBy(*SERIES).applyInPandas(_score_group, schema=SCORE_SCHEMA)
+    per_series = daily.groupBy(*SERIES).agg(
+        F.array_sort(F.collect_list(F.struct("day", "quantity"))).alias("points"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+    )
+    values = F.transform(F.col("points"), lambda p: p["quantity"])
+    score = F.when(F.col("days") >= MIN_POINTS, _latest_day_scores(values)).otherwise(F.lit(0.0))
+    return per_series.select(*SERIES, "days", score.alias("anomaly_score"))
 
 
 def scores_column_order(df: DataFrame) -> DataFrame:
