@@ -45,3 +45,32 @@ def normalise(rows):
 
 def spark_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def _one_unit_apart(a: float, b: float) -> bool:
+    """Equal up to float noise, or one unit apart in the last place of a value
+    both sides rounded to 2 or 4 decimals (a sum rounded at a .5 boundary can
+    land either side when engines add in different orders)."""
+    if math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+        return True
+    for places in (2, 3, 4):
+        unit = 10.0 ** -places
+        if round(a, places) == a and round(b, places) == b and abs(a - b) <= unit * 1.0001:
+            return True
+    return False
+
+
+def assert_same_rows(got_rows, want_rows):
+    """Multiset equality with exact non-float values and rounding-tolerant floats."""
+    def split(row):
+        values = tuple(_norm(x) for x in row)
+        key = tuple(v for v in values if not isinstance(v, float))
+        floats = tuple(v for v in values if isinstance(v, float))
+        return key, floats
+
+    got = sorted((split(r) for r in got_rows), key=lambda kf: (repr(kf[0]), [round(x, 1) for x in kf[1]]))
+    want = sorted((split(r) for r in want_rows), key=lambda kf: (repr(kf[0]), [round(x, 1) for x in kf[1]]))
+    assert len(got) == len(want)
+    for (gk, gf), (wk, wf) in zip(got, want):
+        assert gk == wk
+        assert len(gf) == len(wf) and all(_one_unit_apart(a, b) for a, b in zip(gf, wf)), (gk, gf, wf)

@@ -145,10 +145,10 @@ def test_replays_within_and_across_batches(spark, tmp_path):
     batch1 = log(spark, [first, first, other])
     batch2 = log(spark, [first]).withColumn("kafka_offset", F.col("kafka_offset") + 10)
     src = tmp_path / "log"
-    batch1.write.parquet(str(src / "a"))
+    batch1.coalesce(1).write.parquet(str(src / "a"))
     out = str(tmp_path / "out")
     run_ingest(spark, str(src) + "/*", out, max_files_per_trigger=1)
-    batch2.write.parquet(str(src / "b"))
+    batch2.coalesce(1).write.parquet(str(src / "b"))
     run_ingest(spark, str(src) + "/*", out, max_files_per_trigger=1)
     raw = read_sink(spark, SinkLayout(out), "raw_events").collect()
     assert sorted(r.event_id for r in raw) == sorted([UUID, _ids(1)[0]])

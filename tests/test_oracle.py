@@ -7,7 +7,7 @@ import pytest
 from larder.plans import analysis, maintenance, questions, reports
 from larder.plans.oracle import oracle_queries
 
-from tests.compare import duckdb_rows, normalise, spark_rows
+from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 JOBS = {}
 for module in (reports, maintenance, analysis, questions):
@@ -31,5 +31,4 @@ def test_matches_sql(spark, data_dir, tables, name):
     df = JOBS[name](spark, root)
     cols, want = duckdb_rows(root, SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
-    got = normalise(spark_rows(df))
-    assert got == normalise(want)
+    assert_same_rows(spark_rows(df), want)
