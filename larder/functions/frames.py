@@ -30,7 +30,3 @@ def top_n(df: DataFrame, n: int, order: list[Column], rank_col: str | None = "ra
     if rank_col is None:
         return head
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def reorder(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)

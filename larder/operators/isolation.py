@@ -111,7 +111,3 @@ def demand_anomaly_scores(fact_demand: DataFrame, as_of=None) -> DataFrame:
     values = F.transform(F.col("points"), lambda p: p["quantity"])
     score = F.when(F.col("days") >= MIN_POINTS, _latest_day_scores(values)).otherwise(F.lit(0.0))
     return per_series.select(*SERIES, "days", score.alias("anomaly_score"))
-
-
-def scores_column_order(df: DataFrame) -> DataFrame:
-    return df.select("product_id", "store_id", F.col("days").cast("int"), "anomaly_score")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.time import in_window, to_instant, utc_date
+from larder.functions.time import in_window, utc_date
 
 SERIES = ["product_id", "store_id"]
 SEASONAL_METHOD = "seasonal naive · same weekday last week"
@@ -105,11 +105,3 @@ def forecast_accuracy_by_product(fact_demand: DataFrame, as_of=None) -> DataFram
         (errors / F.greatest(n, F.lit(1))).alias("mae_units"),
         (errors / F.greatest(actual, F.lit(1.0))).alias("wape"),
     )
-
-
-def holdout_split_day(as_of=None):
-    """Last day of data and first holdout day for a chronological split."""
-    end = to_instant(as_of).date()
-    from datetime import timedelta
-
-    return end, end - timedelta(days=7)
