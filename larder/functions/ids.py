@@ -2,7 +2,7 @@
 
 Facts written before a catalog migration carry legacy ids (``STORE_nnn``,
 ``PROD_nnnn``, ``SUP_nn``).  Each catalog row names its legacy id; an id with
-no entry maps to itself.  The catalogs are fixed-size reference tables (a few
+no entry maps to itself.  The catalogs are fixed-size lookup tables (a few
 thousand rows that do not grow with the facts), so the lookup is broadcast and
 the facts are never shuffled for it.
 """

@@ -1,7 +1,7 @@
 """Catalog and table maintenance: replace-by-key compaction, seeding,
 schema defaults, legacy-id rewrites and the month-partitioned layout.
 
-Catalogs (stores, products, suppliers) are fixed-size reference tables; the
+Catalogs (stores, products, suppliers) are fixed-size lookup tables; the
 fact tables grow.  Compaction of a replace-by-key table keeps one row per key
 (rows sharing a key are identical copies of a retried load or insert).
 """

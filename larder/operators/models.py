@@ -70,7 +70,7 @@ def forecast_frame(fact_demand: DataFrame, as_of=None) -> tuple[DataFrame, DataF
     return train, holdout
 
 
-def forecaster_pipeline() -> Pipeline:
+def forecaster_spec() -> Pipeline:
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=[f"{c}_imp" for c in FEATURES], outputCol="features"),
@@ -115,7 +115,7 @@ def train_forecaster(fact_demand: DataFrame, as_of=None, model_path: str | None
     """
     train, holdout = forecast_frame(fact_demand, as_of)
     means = training_means(train)
-    model = forecaster_pipeline().fit(impute(_as_double(train), means))
+    model = forecaster_spec().fit(impute(_as_double(train), means))
     if model_path:
         model.write().overwrite().save(model_path)
     predictions = model.transform(impute(_as_double(holdout), means)).select(

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+"""Expected-result SQL (DuckDB dialect) for the queries whose result SQL can state.
 
 Each ``sql/<query>.sql`` file computes what the query of the same name
 returns, over the tables registered as views under their own names, with

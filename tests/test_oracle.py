@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB does."""
+"""Every query with expected-result SQL returns the same rows as DuckDB does."""
 
 import os
 
