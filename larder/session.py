@@ -3,7 +3,6 @@ scratch root that jobs write intermediate tables and stream checkpoints to."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,28 +58,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "larde
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for written tables and checkpoints of this session.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only a local
-    master may fall back to a fresh folder of its own, because there every
-    task runs on this machine.
+    That is ``spark.checkpoint.dir`` if the cluster names one, else the
+    checkpoint folder set on the session's context.  Only a local master may
+    fall back to a fresh folder of its own, because there every task runs on
+    this machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="larder-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
+        root = context.getCheckpointDir()
     return root
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the scratch root for one run."""
-    root = scratch_root(spark).rstrip("/")
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The name of a new folder under the scratch root, for one run.  Writers create it."""
+    return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
