@@ -8,6 +8,7 @@ unit the first time it is met; the rest is lookups.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -15,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID_BYTES = 4  # ids are little-endian unsigned 32-bit integers
-KEPT_UNITS = 600_000  # about 120 MB
+KEPT_UNITS = 1_200_000  # about 240 MB
 
 
 def forget_rare(known: dict, units: set[bytes]) -> None:
@@ -60,7 +61,7 @@ class Encoder:
         for unit, text, found in zip(new, texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             # White space before a unit's space would change how both are split.
             open_end = self.joins_space and (not text or text[-1].isspace())
-            self.known[unit] = None if open_end else np.array(found.ids, "<u4").tobytes()
+            self.known[unit] = None if open_end else array("I", found.ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         split = [self.units(text) for text in texts]
