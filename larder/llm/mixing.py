@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import WORD, empty_if_null, stored
+from larder.llm.common import WORD, empty_if_null, small_table, stored
 
 BUCKETS = 4096
 
@@ -75,7 +75,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
         whole = int(ratio + 1e-9)
         plan.append((source, size, target, whole, max(0.0, ratio - whole), max(0.0, target - whole * size)))
     schema = "source string, source_size long, target double, whole int, share double, rest double"
-    shares = spark.createDataFrame(plan, schema)
+    shares = small_table(spark, plan, schema)
     ranked = with_source(docs.select("doc_id", "source", "size", "draw"), shares).where("share > 0").withColumn(
         "rank", pareto_rank(F.col("draw"), F.col("share"))).withColumn("bucket", F.floor(F.col("rank") * BUCKETS))
     # Words before each bucket of ranks, then exact places within the bucket that crosses the target.
@@ -83,20 +83,20 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     buckets = ranked.groupBy("source", "rest", "bucket").agg(F.sum("size").alias("words")).withColumn(
         "before", F.coalesce(F.sum("words").over(up_to), F.lit(0)))
     crossing = buckets.where("before <= rest").groupBy("source").agg(F.max_by(F.struct("bucket", "before"), "bucket").alias("at"))
-    crossing = spark.createDataFrame(crossing.select("source", "at.*").collect(), "source string, bucket long, before long")
+    crossing = small_table(spark, crossing.select("source", "at.*").collect(), "source string, bucket long, before long")
     inside = with_source(ranked.drop("whole"), crossing.withColumnRenamed("bucket", "cut")).where("bucket = cut")
     order = Window.partitionBy("source").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     taken = inside.withColumn("words", F.col("before") + F.sum("size").over(order)).where("words <= rest").groupBy("source").agg(
         F.max("rank").alias("last_rank"), F.max("words").alias("words"))
     cuts = {row.source: (row.last_rank, row.words) for row in taken.collect()}
     cuts = [(row.source, *cuts.get(row.source, (row.bucket / BUCKETS, row.before))) for row in crossing.collect()]
-    cuts = spark.createDataFrame(cuts, "source string, last_rank double, words long")
+    cuts = small_table(spark, cuts, "source string, last_rank double, words long")
     # One more document, the one that comes closest to the words still missing.
     gap = F.col("rest") - F.col("words")
     closing = with_source(ranked, cuts).where("rank > last_rank").where(F.abs(gap - F.col("size")) < gap).groupBy("source").agg(
         F.min(F.struct(F.abs(gap - F.col("size")), "rank")).getField("rank").alias("closing_rank"))
     last, closing = {row.source: row.last_rank for row in cuts.collect()}, {row.source: row.closing_rank for row in closing.collect()}
-    return spark.createDataFrame([(*row, last.get(row[0], -1.0), closing.get(row[0], -1.0)) for row in plan],
+    return small_table(spark, [(*row, last.get(row[0], -1.0), closing.get(row[0], -1.0)) for row in plan],
                                  f"{schema}, last_rank double, closing_rank double")
 
 
