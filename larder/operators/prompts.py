@@ -1,28 +1,20 @@
-"""Answer free-text questions from a bounded context of facts.
-
-Questions arrive as a table (prompt_id, asked_at, prompt) that grows without
-bound; the facts they are answered from are small, bounded lists (top-k
-reports over the landed tables).  So the plan is:
-
-* ``validate`` trims each prompt and flags empty or over-long ones;
-* ``route`` matches keyword lists per topic with plain ``contains`` tests
-  (one row per prompt and topic, a fixed fallback when none matches);
-* ``context_lines`` renders the bounded fact lists into numbered bullet
-  lines per topic -- at most a few dozen rows in total, so the one join of
-  prompts to bullets broadcasts them;
-* ``sections`` and ``answers`` aggregate the bullets back per prompt with an
-  ordered ``listagg``.
-
-No language model is involved; the answer is assembled from facts only.
+"""Answer free-text questions from the facts of the operating reports.
+
+The facts are one record (``question_context``), whatever the volume of data.
+Each topic's text is written once from that record; a question then only looks
+up the texts of the topics that its words name.  No question is shuffled.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from larder.functions.frames import combine_rows
+
 MAX_PROMPT_CHARS = 2000
 _WS = r"(?U)^\s+|\s+$"
 
@@ -39,21 +31,18 @@ TOPIC_KEYWORDS = [
 ]
 FALLBACK_TOPICS = [("overview", 1), ("alerts", 2)]
 
-SECTION_TITLES = {
-    "supplier": "Supplier performance",
-    "demand": "Demand in the last 7 days",
-    "inventory": "Low inventory",
-    "operations": "Operations KPIs, last 7 days",
-    "forecast": "Recent forecasts",
-    "weather": "Current weather",
-    "alerts": "Recent alerts",
-    "overview": "Current overview",
+# The report of the context behind each topic, and the heading of its text.
+REPORTS = {
+    "supplier": ("supplier_performance", "Suppliers, most delayed first"),
+    "demand": ("demand_top_7d", "Best sellers of the week"),
+    "inventory": ("low_inventory", "Shelves below safety stock"),
+    "operations": ("operational_kpis_7d", "The week in figures"),
+    "forecast": ("recent_forecasts", "What the models expect"),
+    "weather": ("weather_by_city", "Weather near the stores"),
+    "alerts": ("recent_alerts", "Latest warnings"),
+    "overview": ("overview", "Data on hand"),
 }
-# Bullets per topic; 'alerts' shows fewer when it is the fallback section.
-SECTION_SIZES = {"supplier": 5, "demand": 5, "inventory": 8, "forecast": 5, "alerts": 8}
-FALLBACK_ALERTS = 5
-DELAY_ACTION_THRESHOLD = 0.1
-NOT_ENOUGH_DATA = "There is not enough data yet to answer this reliably. Retry once more events have arrived."
+NO_FACTS = "No data answers this question so far."
 
 
 def validate(prompts: DataFrame) -> DataFrame:
@@ -67,227 +56,101 @@ def validate(prompts: DataFrame) -> DataFrame:
     return prompts.select("prompt_id", cleaned.alias("cleaned"), status.alias("status"))
 
 
-def route(validated: DataFrame) -> DataFrame:
-    """One row per (valid prompt, matched topic) with the topic's position."""
+def matched_topics() -> Column:
+    """The topics, with their positions, that the words of column ``cleaned`` name; the fallback if none."""
     text = F.lower(F.col("cleaned"))
     hits = []
     for position, (topic, words) in enumerate(TOPIC_KEYWORDS, start=1):
-        matched = reduce(lambda a, b: a | b, [text.contains(w) for w in words])
+        matched = reduce(Column.__or__, [text.contains(word) for word in words])
         hits.append(F.when(matched, F.struct(F.lit(topic).alias("topic"), F.lit(position).alias("position"))))
-    fallback = F.array(*[F.struct(F.lit(t).alias("topic"), F.lit(p).alias("position")) for t, p in FALLBACK_TOPICS])
+    fallback = F.array(*(F.struct(F.lit(topic).alias("topic"), F.lit(position).alias("position")) for topic, position in FALLBACK_TOPICS))
     found = F.array_compact(F.array(*hits))
-    topics = F.when(F.size(found) > 0, found).otherwise(fallback)
-    return (
-        validated.where(F.col("status") == "ok")
-        .select("prompt_id", F.explode(topics).alias("t"))
-        .select("prompt_id", F.col("t.topic").alias("topic"), F.col("t.position").cast("int").alias("position"))
-    )
+    return F.when(F.size(found) > 0, found).otherwise(fallback)
 
 
-def _pct(c) -> F.Column:
-    return F.format_string("%.1f%%", F.col(c) * 100)
+def route(validated: DataFrame) -> DataFrame:
+    """One row per (valid prompt, matched topic) with the topic's position."""
+    return validated.where(F.col("status") == "ok").select("prompt_id", F.inline(matched_topics()))
 
 
-def context_lines(
-    top_suppliers: DataFrame,
-    top_products: DataFrame,
-    low_inventory: DataFrame,
-    kpis: DataFrame,
-    forecasts: DataFrame,
-    weather: DataFrame,
-    alerts: DataFrame,
-    counters: DataFrame,
-) -> DataFrame:
-    """Bullet lines per topic: (topic, line, text, is_action).
+def question_context(generated_at: Column, records: dict[str, DataFrame], lists: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """All facts that answers are built from, as one row.
 
-    Every input is a bounded report (top-k or one row), so the result is a
-    few dozen rows at any data volume.
+    ``records`` are one-row reports, ``lists`` are bounded reports with the
+    columns they are ordered by; a ``rank`` column only orders.  An empty list
+    report gives an empty list.
     """
-    parts = []
-    suppliers = top_suppliers.where(F.col("rank") <= SECTION_SIZES["supplier"])
-    parts.append(
-        suppliers.select(
-            F.lit("supplier").alias("topic"),
-            F.col("rank").alias("line"),
-            F.format_string(
-                "%s: delay rate %s, fill rate %s across %d deliveries.",
-                F.col("supplier_id"), _pct("delay_rate"),
-                F.coalesce(_pct("fill_rate"), F.lit("n/a")), F.col("deliveries"),
-            ).alias("text"),
-            F.lit(False).alias("is_action"),
-        )
-    )
-    worst = suppliers.agg(
-        F.max("delay_rate").alias("worst_rate"), F.min_by("supplier_id", "rank").alias("first_supplier")
-    ).where(F.col("worst_rate") > DELAY_ACTION_THRESHOLD)
-    parts.append(
-        worst.select(
-            F.lit("supplier").alias("topic"),
-            F.lit(1000).alias("line"),
-            F.format_string(
-                "Action: review the delivery plan with %s and widen replenishment cover for affected products.",
-                F.col("first_supplier"),
-            ).alias("text"),
-            F.lit(True).alias("is_action"),
-        )
-    )
-    parts.append(
-        top_products.where(F.col("rank") <= SECTION_SIZES["demand"]).select(
-            F.lit("demand").alias("topic"),
-            F.col("rank").alias("line"),
-            F.format_string("%s: %s units", F.col("product_id"), F.col("units_7d").cast("string")).alias("text"),
-            F.lit(False).alias("is_action"),
-        )
-    )
-    low = low_inventory.where(F.col("rank") <= SECTION_SIZES["inventory"])
-    parts.append(
-        low.select(
-            F.lit("inventory").alias("topic"),
-            F.col("rank").alias("line"),
-            F.format_string(
-                "%s / %s: %s units left (safety stock %s); suggested order %s units.",
-                F.col("store_id"), F.col("product_id"), F.col("quantity").cast("string"),
-                F.col("safety_stock").cast("string"), F.col("recommended_order_quantity").cast("string"),
-            ).alias("text"),
-            F.lit(False).alias("is_action"),
-        )
-    )
-    parts.append(
-        low.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0).select(
-            F.lit("inventory").alias("topic"),
-            F.lit(1000).alias("line"),
-            F.lit("Action: replenish these store/product pairs first.").alias("text"),
-            F.lit(True).alias("is_action"),
-        )
-    )
-    service = F.col("fulfilled_units") / F.greatest(F.col("requested_units"), F.lit(1.0))
-    kpi_lines = kpis.select(
-        F.format_string(
-            "Service level: %.1f%% (%.1f fulfilled of %.1f requested units).",
-            service * 100, F.col("fulfilled_units"), F.col("requested_units"),
-        ).alias("l1"),
-        F.format_string(
-            "Lost sales: %.1f units; recorded waste: %.1f units (EUR %.2f estimated cost).",
-            F.col("lost_sales_units"), F.col("waste_units"), F.col("waste_cost_eur"),
-        ).alias("l2"),
-        F.format_string(
-            "Supplier OTIF: %.1f%% across %d eligible deliveries (warming up below 30).",
-            F.col("otif_rate") * 100, F.col("otif_observations"),
-        ).alias("l3"),
-    )
-    parts.append(
-        kpi_lines.select(
-            F.explode(F.array(*[F.struct(F.lit(i).alias("line"), F.col(f"l{i}").alias("text")) for i in (1, 2, 3)]))
-            .alias("x")
-        ).select(
-            F.lit("operations").alias("topic"), F.col("x.line").alias("line"), F.col("x.text").alias("text"),
-            F.lit(False).alias("is_action"),
-        )
-    )
-    parts.append(
-        forecasts.where(F.col("rank") <= SECTION_SIZES["forecast"]).select(
-            F.lit("forecast").alias("topic"),
-            F.col("rank").alias("line"),
-            F.format_string(
-                "%s at %s: predicted demand %.1f; anomaly score %.3f.",
-                F.col("product_id"), F.col("store_id"), F.col("predicted_demand"), F.col("anomaly_score"),
-            ).alias("text"),
-            F.lit(False).alias("is_action"),
-        )
-    )
-    parts.append(
-        weather.select(
-            F.lit("weather").alias("topic"),
-            F.row_number().over(Window.orderBy("city")).alias("line"),
-            F.format_string(
-                "%s: %s °C, %s (%s), humidity %s%%, wind %s m/s, rain %s mm/h.",
-                F.col("city"), F.col("temperature_c").cast("string"), F.col("condition"), F.col("description"),
-                F.col("humidity_pct").cast("string"), F.col("wind_speed_mps").cast("string"),
-                F.col("rain_1h_mm").cast("string"),
-            ).alias("text"),
-            F.lit(False).alias("is_action"),
-        )
-    )
-    parts.append(
-        alerts.where(F.col("rank") <= SECTION_SIZES["alerts"]).select(
-            F.lit("alerts").alias("topic"),
-            F.col("rank").alias("line"),
-            F.format_string(
-                "%s %s at %s / %s: %s",
-                F.upper(F.col("severity")), F.col("type"), F.col("store_id"), F.col("product_id"), F.col("message"),
-            ).alias("text"),
-            F.lit(False).alias("is_action"),
-        )
-    )
-    parts.append(
-        counters.select(
-            F.lit("overview").alias("topic"),
-            F.lit(1).alias("line"),
-            F.format_string(
-                "%d events processed; %d orders; %d alerts in the last 24 hours.",
-                F.col("events_processed"), F.col("orders"), F.col("active_alerts_24h"),
-            ).alias("text"),
-            F.lit(False).alias("is_action"),
-        )
-    )
-    return reduce(lambda a, b: a.unionByName(b), [p.select("topic", F.col("line").cast("int"), "text", "is_action")
-                                                  for p in parts])
+    parts = [report.select(F.struct("*").alias(name)) for name, report in records.items()]
+    for name, (report, order) in lists.items():
+        fact = F.struct(*(c for c in report.columns if c != "rank"))
+        ordered = F.array_sort(F.collect_list(F.struct(*(F.col(c).alias(f"by_{c}") for c in order), fact.alias("fact"))))
+        parts.append(report.agg(ordered.getField("fact").alias(name)))
+    return combine_rows(*parts).select(generated_at.alias("generated_at"), "*")
+
 
+def describe(fact: Row) -> str:
+    """A fact as text: the names of its fields with their values."""
+    values = {name.replace("_", " "): value for name, value in fact.asDict().items() if value not in (None, "")}
+    return ", ".join(f"{name} {value:.4g}" if isinstance(value, float) and abs(value) < 1000 else f"{name} {value}" for name, value in values.items())
 
-def sections(routed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per (prompt, topic): title, ordered bullet lines and whether it has facts.
 
-    ``lines`` is bounded (see ``context_lines``) and broadcast to the prompts.
+def next_step(topic: str, facts: list[Row]) -> list[str]:
+    """What the facts of a topic ask for, if anything."""
+    if topic == "supplier" and (late := [fact.supplier_id for fact in facts if fact.delay_rate]):
+        return [f"To do: agree on firmer delivery times with {', '.join(late[:3])}"]
+    if topic == "inventory" and (units := sum(fact.recommended_order_quantity or 0 for fact in facts)):
+        return [f"To do: order {units:.0f} units for these shelves"]
+    if topic == "alerts" and (high := sum(fact.severity == "high" for fact in facts)):
+        return [f"To do: check the {high} warnings of high severity"]
+    return []
+
+
+@dataclass(frozen=True)
+class Section:
+    """The text of one topic."""
+
+    title: str
+    lines: list[str]
+    has_facts: bool
+
+    @property
+    def text(self) -> str:
+        return "\n".join([self.title, *(f"- {line}" for line in self.lines)])
+
+
+def write_sections(context: Row) -> dict[str, Section]:
+    """The text of every topic from the one record of facts.
+
+    A record of figures counts as facts if any of them isn't zero.
     """
-    fallback = routed.groupBy("prompt_id").agg(F.bool_or(F.col("topic") == "overview").alias("fallback"))
-    with_mode = routed.join(fallback, "prompt_id")
-    joined = with_mode.join(F.broadcast(lines), "topic", "left").where(
-        F.col("line").isNull()
-        | ~((F.col("topic") == "alerts") & F.col("fallback") & (F.col("line") > FALLBACK_ALERTS))
-    )
-    titles = F.create_map(*[x for t, title in SECTION_TITLES.items() for x in (F.lit(t), F.lit(title))])
-    ordered = F.array_sort(F.collect_list(F.when(F.col("text").isNotNull(), F.struct("line", "text"))))
-    return joined.groupBy("prompt_id", "topic", "position").agg(
-        ordered.alias("bullets"),
-        F.count_if(F.col("text").isNotNull() & ~F.col("is_action")).alias("facts"),
-    ).select(
-        "prompt_id",
-        "topic",
-        "position",
-        titles[F.col("topic")].alias("title"),
-        F.transform("bullets", lambda b: b["text"]).alias("lines"),
-        (F.col("facts") > 0).alias("has_facts"),
-    )
+    written = {}
+    for topic, (report, title) in REPORTS.items():
+        found = context[report]
+        facts = found if isinstance(found, list) else [found] if found and any(found) else []
+        written[topic] = Section(title, [describe(fact) for fact in facts] + next_step(topic, facts), bool(facts))
+    return written
 
 
-def answers(validated: DataFrame, section_rows: DataFrame, counters: DataFrame) -> DataFrame:
-    """Final answer per prompt; the not-enough-data message when no section
-    other than the overview has facts.  Invalid prompts get their status."""
-    text = F.concat(
-        F.col("title"), F.lit(":\n"), F.array_join(F.transform("lines", lambda x: F.concat(F.lit("• "), x)), "\n")
-    )
-    per_prompt = section_rows.groupBy("prompt_id").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("position", text.alias("t")))), lambda s: s["t"]),
-            "\n\n",
-        ).alias("body"),
-        F.bool_or(F.col("has_facts") & (F.col("topic") != "overview")).alias("answered"),
-    )
-    # The one-row counters ride along as a broadcast lookup on a constant key.
-    enriched = validated.join(per_prompt, "prompt_id", "left").withColumn("__one", F.lit(1))
-    events = counters.select(F.lit(1).alias("__one"), "events_processed")
-    enriched = enriched.join(F.broadcast(events), "__one", "left")
-    message = F.concat(F.lit(NOT_ENOUGH_DATA + " Events observed: "), F.col("events_processed").cast("string"),
-                       F.lit("."))
-    answer = (
-        F.when(F.col("status") == "empty", F.lit("The question is empty."))
-        .when(F.col("status") == "too_long", F.lit(f"The question is longer than {MAX_PROMPT_CHARS} characters."))
-        .when(F.coalesce(F.col("answered"), F.lit(False)), F.col("body"))
-        .otherwise(message)
-    )
-    return enriched.select(
-        "prompt_id",
-        "status",
-        F.coalesce(F.col("answered"), F.lit(False)).alias("answered"),
-        answer.alias("answer"),
-    )
+def _by_topic(values: dict[str, Column]) -> Column:
+    return F.create_map(*(part for topic, value in values.items() for part in (F.lit(topic), value)))
+
+
+def sections(routed: DataFrame, written: dict[str, Section]) -> DataFrame:
+    """Title, lines and whether there are facts, for each question and topic."""
+    texts = _by_topic({topic: F.struct(F.lit(s.title).alias("title"), F.array(*map(F.lit, s.lines)).cast("array<string>").alias("lines"),
+                                       F.lit(s.has_facts).alias("has_facts")) for topic, s in written.items()})
+    return routed.withColumn("section", texts[F.col("topic")]).select("prompt_id", "topic", "position", "section.*")
+
+
+def answers(validated: DataFrame, written: dict[str, Section]) -> DataFrame:
+    """The answer to each question: the texts of its topics that have facts.
+
+    A question whose topics have none is told so; one that isn't valid is told why.
+    """
+    texts = _by_topic({topic: F.lit(s.text if s.has_facts else None).cast("string") for topic, s in written.items()})
+    found = F.filter(F.transform(matched_topics(), lambda topic: texts[topic.topic]), lambda text: text.isNotNull())
+    found = F.when(F.col("status") == "ok", found).otherwise(F.array().cast("array<string>"))
+    answer = (F.when(F.col("status") == "empty", "Please ask a question.")
+              .when(F.col("status") == "too_long", f"Please ask in at most {MAX_PROMPT_CHARS} characters.")
+              .when(F.size(found) > 0, F.array_join(found, "\n\n")).otherwise(NO_FACTS))
+    return validated.select("prompt_id", "status", (F.size(found) > 0).alias("answered"), answer.alias("answer"))

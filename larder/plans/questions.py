@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.operators import kpi
+from larder.functions.time import ts_lit
 from larder.operators import prompts as P
 from larder.plans import reports
 from larder.plans.common import as_of_default, tables
@@ -18,35 +19,30 @@ def prompt_topics(spark: SparkSession, root: str) -> DataFrame:
     return P.route(prompt_validation(spark, root))
 
 
-def context_lines(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """The bounded fact context rendered as bullet lines per topic."""
+def question_context(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The facts behind every answer at ``as_of``, as one structured record."""
     as_of = as_of_default(as_of)
-    t = tables(spark, root)
-    alerts = kpi.recent_alerts(t.supply_alerts, t.dim_stores, t.dim_products, t.dim_suppliers, 20)
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    ranked_alerts = alerts.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("event_time").desc(), F.col("alert_id").asc()))
-    )
-    return P.context_lines(
-        top_suppliers=reports.top_delay_suppliers(spark, root),
-        top_products=reports.top_products_7d(spark, root, as_of),
-        low_inventory=reports.low_inventory_top(spark, root, as_of),
-        kpis=reports.context_kpis(spark, root, as_of),
-        forecasts=reports.recent_forecasts_context(spark, root, as_of),
-        weather=reports.weather_context(spark, root),
-        alerts=ranked_alerts,
-        counters=reports.context_counters(spark, root, as_of),
+    alerts = reports.recent_alerts(spark, root, 20).withColumn("rank", -F.unix_micros("event_time"))
+    return P.question_context(
+        ts_lit(as_of),
+        records={
+            "overview": reports.context_counters(spark, root, as_of),
+            "operational_kpis_7d": reports.context_kpis(spark, root, as_of),
+        },
+        lists={
+            "low_inventory": (reports.low_inventory_top(spark, root, as_of), ["rank"]),
+            "demand_top_7d": (reports.top_products_7d(spark, root, as_of), ["rank"]),
+            "supplier_performance": (reports.top_delay_suppliers(spark, root), ["rank"]),
+            "recent_alerts": (alerts, ["rank", "alert_id"]),
+            "recent_forecasts": (reports.recent_forecasts_context(spark, root, as_of), ["rank"]),
+            "weather_by_city": (reports.weather_context(spark, root), ["city"]),
+        },
     )
 
 
 def prompt_sections(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    lines = context_lines(spark, root, as_of).cache()
-    return P.sections(prompt_topics(spark, root), lines)
+    return P.sections(prompt_topics(spark, root), P.write_sections(question_context(spark, root, as_of).first()))
 
 
 def prompt_answers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    as_of = as_of_default(as_of)
-    sections = prompt_sections(spark, root, as_of)
-    return P.answers(prompt_validation(spark, root), sections, reports.context_counters(spark, root, as_of))
+    return P.answers(prompt_validation(spark, root), P.write_sections(question_context(spark, root, as_of).first()))

@@ -4,11 +4,12 @@ import os
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from larder.operators import kpi
 from larder.operators import prompts as P
-from larder.plans import ingest_jobs, questions
+from larder.plans import ingest_jobs, questions, reports
 from larder.sources.message_log import read_messages
 from larder.streaming.ingest import backfill
 from larder.streaming.sinks import read_sink
@@ -19,66 +20,63 @@ AS_OF = datetime(2026, 6, 1, tzinfo=timezone.utc)
 def test_inventory_status_literals(spark):
     t = AS_OF - timedelta(hours=1)
     inv = spark.createDataFrame(
-        [("e1", t, "s1", "p1", 2.0, 5.0, 1.0, None), ("e2", t, "s2", "p1", 0.0, 4.0, 1.0, None)],
+        [("e1", t, "s1", "p1", 9.0, 5.0, 1.0, None), ("e2", t, "s2", "p1", 0.0, 4.0, 1.0, None),
+         ("e3", t, "s3", "p1", 3.0, 4.0, 1.0, None), ("e4", t, "s4", "p1", 30.0, 4.0, 1.0, None)],
         "event_id string, event_time timestamp, store_id string, product_id string, quantity double, "
         "reorder_point double, safety_stock double, recommended_order_quantity double",
     )
     row = kpi.inventory_status(inv, AS_OF).first()
-    assert (row.total, row.low_stock, row.stockout_rate) == (2, 2, 0.5)
+    assert (row.total, row.low_stock, row.stockout_rate) == (4, 2, 0.25)
 
 
 def test_supplier_kpis_literals(spark):
     e = AS_OF
     dl = spark.createDataFrame(
-        [("d1", e, "sup", "s", "p", 10.0, 8.0, e, e, "delivered", "simulator_v2"),
-         ("d2", e, "sup", "s", "p", 10.0, 9.0, e, e + timedelta(seconds=1), "delivered", "simulator_v2")],
+        [("d1", e, "sup", "s", "p", 40.0, 10.0, e, e, "delivered", "simulator_v2"),
+         ("d2", e, "sup", "s", "p", 8.0, 6.0, e, e + timedelta(seconds=1), "delivered", "simulator_v2")],
         "event_id string, event_time timestamp, supplier_id string, store_id string, product_id string, "
         "ordered_quantity double, delivered_quantity double, expected_delivery_time timestamp, "
         "actual_delivery_time timestamp, status string, source string",
     )
     row = kpi.supplier_kpis(dl).first()
-    assert (row.deliveries, row.on_time_rate, row.fill_rate) == (2, 0.5, 0.85)
-
-
-def _context(spark, units):
-    def empty(schema):
-        return spark.createDataFrame([], schema)
-
-    top_products = spark.createDataFrame([(1, "p1", 42.0)] if units else [], "rank int, product_id string, units_7d double")
-    return P.context_lines(
-        top_suppliers=empty("rank int, supplier_id string, deliveries bigint, fill_rate double, delay_rate double"),
-        top_products=top_products,
-        low_inventory=empty("rank int, store_id string, product_id string, quantity double, safety_stock double, "
-                            "recommended_order_quantity double"),
-        kpis=spark.createDataFrame([(0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0)],
-                                   "requested_units double, fulfilled_units double, lost_sales_units double, "
-                                   "waste_units double, waste_cost_eur double, otif_rate double, otif_observations bigint"),
-        forecasts=empty("rank int, product_id string, store_id string, predicted_demand double, anomaly_score double"),
-        weather=empty("city string, temperature_c double, humidity_pct smallint, wind_speed_mps double, "
-                      "rain_1h_mm double, condition string, description string"),
-        alerts=empty("rank int, type string, severity string, store_id string, product_id string, message string"),
-        counters=spark.createDataFrame([(23 if units else 0, 0, 0)],
-                                       "events_processed bigint, orders bigint, active_alerts_24h bigint"),
-    )
-
-
-def _answer(spark, prompt, units):
-    prompts = spark.createDataFrame([(1, AS_OF, prompt)], "prompt_id bigint, asked_at timestamp, prompt string")
-    valid = P.validate(prompts)
-    counters = spark.createDataFrame([(23 if units else 0, 0, 0)],
-                                     "events_processed bigint, orders bigint, active_alerts_24h bigint")
-    sections = P.sections(P.route(valid), _context(spark, units))
-    return P.answers(valid, sections, counters).first()
-
-
-def test_demand_question_mentions_the_top_product(spark):
-    row = _answer(spark, "What has the highest demand?", units=True)
-    assert row.answered and "p1" in row.answer and "42" in row.answer
-
-
-def test_empty_context_gives_not_enough_data(spark):
-    row = _answer(spark, "Show inventory", units=False)
-    assert not row.answered and "not enough data" in row.answer
+    assert (row.deliveries, row.on_time_rate, row.fill_rate) == (2, 0.5, 0.3333)
+
+
+def _questions(spark, *prompts):
+    rows = [(n, AS_OF, prompt) for n, prompt in enumerate(prompts)]
+    return P.validate(spark.createDataFrame(rows, "prompt_id bigint, asked_at timestamp, prompt string"))
+
+
+def _context(**facts):
+    """A record of facts with only the given reports filled; made up for the test."""
+    empty = {report: [] for report, _ in P.REPORTS.values()} | {"overview": Row(orders=0), "operational_kpis_7d": Row(waste_units=0.0)}
+    return P.write_sections(Row(**(empty | facts)))
+
+
+def test_answers_come_from_the_facts_of_their_topics(spark):
+    sold = [Row(product_id=f"juice{n}", units_7d=90.5 - n) for n in range(10)]
+    low = [Row(store_id="north", product_id="bread", quantity=1.0, recommended_order_quantity=7.0)]
+    written = _context(demand_top_7d=sold, low_inventory=low, overview=Row(orders=12))
+    asked = _questions(spark, "Which demand is up?", "stock and DEMAND", "rain?", "hi", " ", "x" * 2001)
+    got = {row.prompt_id: row for row in P.answers(asked, written).collect()}
+    assert [got[n].answered for n in range(6)] == [True, True, False, True, False, False]
+    assert all(f"juice{n}, units 7d {90.5 - n}" in got[0].answer for n in range(10)) and "bread" not in got[0].answer
+    assert "juice0" in got[1].answer and "order 7 units" in got[1].answer
+    assert got[2].answer == P.NO_FACTS and "orders 12" in got[3].answer
+    plan = P.answers(asked, written)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    shown = {(row.prompt_id, row.topic): (len(row.lines), row.has_facts) for row in P.sections(P.route(asked), written).collect()}
+    assert shown[1, "inventory"] == (2, True) and shown[2, "weather"] == (0, False) and shown[0, "demand"] == (10, True)
+
+
+def test_question_context_holds_the_reports(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    row = questions.question_context(spark, root).first()
+    assert row.overview == reports.context_counters(spark, root).first()
+    want = [tuple(r)[1:] for r in reports.low_inventory_top(spark, root).orderBy("rank").collect()]
+    assert [tuple(r) for r in row.low_inventory] == want
+    times = [alert.event_time for alert in row.recent_alerts]
+    assert times == sorted(times, reverse=True) and len(times) == 20
 
 
 def test_prompt_validation_trims_unicode_space(spark):
