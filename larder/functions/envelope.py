@@ -18,11 +18,16 @@ _NON_FINITE = r"(?<=[:\[,])(\s*)(-?)(NaN|Infinity)(?=\s*[,\]}])"
 
 
 def parse_envelope(value: Column) -> Column:
-    """VARIANT of the message value, or null when it is not JSON."""
-    first = F.try_parse_json(value)
-    quoted = F.regexp_replace(value, _NON_FINITE, '$1"$2$3"')
-    second = F.when(value.rlike("NaN|Infinity"), F.try_parse_json(quoted))
-    return F.coalesce(first, second)
+    """VARIANT of the message value, or null when it is not JSON.
+
+    The parser stops at the end of the first value, so the text is read as the
+    only item of a list: anything after the value then breaks the list.  Of
+    repeated keys the last one counts (``larder.session.SESSION_CONF``).
+    """
+    listed = F.concat(F.lit("["), value, F.lit("]"))
+    quoted = F.regexp_replace(listed, _NON_FINITE, '$1"$2$3"')
+    items = F.coalesce(F.try_parse_json(listed), F.when(value.rlike("NaN|Infinity"), F.try_parse_json(quoted)))
+    return F.when(field(items, "$[1]").isNull(), field(items, "$[0]"))
 
 
 def field(v: Column, path: str) -> Column:
@@ -126,6 +131,21 @@ def dashed(hex32: Column) -> Column:
     )
 
 
+_DATE = r"(\d{4})-?(0[1-9]|1[0-2])-?([0-2]\d|3[01])"
+_ISO_8601 = (r"^(?:\d{4}-\d\d-\d\d|\d{8})"
+             r"(?:[T ](?:\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?|\d{4}(?:\d\d(?:[.,]\d+)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?)?$")
+_TIME = r"^" + _DATE + r"(?:[T ](\d\d):?(\d\d)?:?(\d\d)?(?:[.,](\d+))?(Z|[+-]\d\d)?:?(\d\d)?)?$"
+
+
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 text to an instant; an offset is honoured, none means UTC."""
-    return F.try_to_timestamp(text)
+    """ISO-8601 text to an instant; an offset is honoured, none means UTC.
+
+    Dates and times may have separators or not.  Other forms that Spark would
+    read (a time alone, one-digit months, zone names) give null.
+    """
+    part = lambda at, default: F.coalesce(F.nullif(F.regexp_extract(text, _TIME, at), F.lit("")), F.lit(default))
+    zone = F.when(part(8, "Z") == "Z", "Z").otherwise(F.concat(part(8, ""), F.lit(":"), part(9, "00")))
+    plain = F.concat(part(1, ""), F.lit("-"), part(2, ""), F.lit("-"), part(3, ""), F.lit("T"), part(4, "00"), F.lit(":"),
+                     part(5, "00"), F.lit(":"), part(6, "00"), F.lit("."), F.substring(part(7, "0"), 1, 6), zone)
+    usual = text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?$")
+    return F.when(usual, F.try_to_timestamp(text)).when(text.rlike(_ISO_8601), F.try_to_timestamp(plain))

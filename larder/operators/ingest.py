@@ -171,6 +171,20 @@ def first_per_event(rows: DataFrame) -> DataFrame:
     return rows.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).drop("__n")
 
 
+def not_preceded(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rows whose event isn't in the ledger yet, or only with a later record.
+
+    ``old`` is that later ledger row, null for a new event.
+    """
+    seen = ledger.select("event_id", F.struct(*RECORD_ORDER, "event_time", "run", "batch_id").alias("old"))
+    earlier = F.struct(*RECORD_ORDER) < F.struct(*(F.col(f"old.{name}") for name in RECORD_ORDER))
+    return rows.join(seen, "event_id", "left").where(F.col("old").isNull() | earlier)
+
+
+def superseded_rows(kept: DataFrame) -> DataFrame:
+    return kept.where("old is not null").select("event_id", F.col("old.run").alias("old_run"), F.col("old.batch_id").alias("old_batch"))
+
+
 def raw_rows(kept: DataFrame) -> DataFrame:
     """Flattened raw event rows (one per kept event)."""
     store = F.coalesce(E.as_string(_p("store_id")), E.as_string(_p("city")), F.lit(""))
@@ -400,31 +414,30 @@ def rule_alerts(rows: DataFrame) -> DataFrame:
 LATE_ARRIVAL_HOURS = 1
 
 
+def _is_late(msg_time: str, event_time: str) -> Column:
+    return (F.unix_micros(msg_time) - F.unix_micros(event_time)) > F.lit(LATE_ARRIVAL_HOURS * 3_600_000_000)
+
+
 def arrival_counts(checked_rows: DataFrame, kept: DataFrame) -> DataFrame:
     """Per (topic, UTC day of msg_time): records, rejected, replays, late.
 
-    Additive counts, so per-batch parts sum to the counts of the whole log.
+    Additive counts, so per-batch parts sum to the counts of the whole log: a
+    kept record takes one off the replays, and a landed record that it takes
+    the place of becomes a replay.
     """
-    day = utc_date("msg_time").alias("day")
-    seen = checked_rows.groupBy("topic", day).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.size("reasons") > 0).alias("rejected"),
-        F.count_if(F.size("reasons") == 0).alias("accepted"),
-    )
-    late = (F.unix_micros("msg_time") - F.unix_micros("event_time")) > F.lit(LATE_ARRIVAL_HOURS * 3_600_000_000)
-    landed = kept.groupBy("topic", day).agg(F.count(F.lit(1)).alias("kept"), F.count_if(late).alias("late"))
-    return seen.join(landed, ["topic", "day"], "left").select(
-        "topic",
-        "day",
-        F.col("records").cast("bigint"),
-        F.col("rejected").cast("bigint"),
-        (F.col("accepted") - F.coalesce(F.col("kept"), F.lit(0))).cast("bigint").alias("replays"),
-        F.coalesce(F.col("late"), F.lit(0)).cast("bigint").alias("late"),
-    )
+    count = lambda condition: F.when(condition, 1).otherwise(0)
+    none = F.lit(0)
+    seen = checked_rows.select("topic", "msg_time", F.lit(1).alias("records"), count(F.size("reasons") > 0).alias("rejected"),
+                               count(F.size("reasons") == 0).alias("replays"), none.alias("late"))
+    landed = kept.select("topic", "msg_time", none, none, F.lit(-1), count(_is_late("msg_time", "event_time")))
+    gone = kept.where("old is not null").select("old.topic", "old.msg_time", none, none, F.lit(1), -count(_is_late("old.msg_time", "old.event_time")))
+    return seen.union(landed).union(gone).groupBy("topic", utc_date("msg_time").alias("day")).agg(
+        *(F.sum(name).cast("bigint").alias(name) for name in ("records", "rejected", "replays", "late")))
 
 
 def ledger_rows(kept: DataFrame) -> DataFrame:
-    return kept.select("event_id", "topic", "kafka_partition", "kafka_offset", utc_month("event_time").alias("event_month"))
+    return kept.select("event_id", "topic", "kafka_partition", "kafka_offset", "msg_time", "event_time",
+                       utc_month("event_time").alias("event_month"))
 
 
 def derived_status(expected: Column, actual: Column) -> Column:

@@ -1,25 +1,24 @@
 """Shared plumbing of the runnable jobs: parameters and derived tables.
 
-Jobs that read the landed raw events (counters, arrival reports) need the
-ingest stream to have run over the message log first.  The stream is run once
-per session and input folder into the session's scratch root and its output
-tables are reused by later jobs of the same session.
+Jobs that read landed events or model outputs first bring those tables up to
+date.  The tables live under the session's scratch root and accumulate.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.functions.time import to_instant
-from larder.session import configure, new_run_dir
+from larder.functions.time import to_instant, ts_lit
+from larder.session import configure, scratch_root
+from larder.operators.models import model_run, read_model_outputs, write_model_outputs
 from larder.sources import Tables
 from larder.sources.message_log import log_files
+from larder.streaming.ingest import run_ingest
 from larder.streaming.sinks import SinkLayout, read_sink
 
-_INGEST_RUNS: dict[tuple[str, str], SinkLayout] = {}
-_MODEL_RUNS: dict[tuple[str, str, str], str] = {}
-
-
 def tables(spark: SparkSession, root: str) -> Tables:
     """Table accessor for ``root`` on a session configured for the jobs."""
     configure(spark)
@@ -30,20 +29,17 @@ def as_of_default(as_of=None):
     return to_instant(as_of)
 
 
-def _session_key(spark: SparkSession) -> str:
-    return spark.sparkContext.applicationId
+def _session_folder(spark: SparkSession, label: str, root: str) -> str:
+    """A folder under the scratch root for the tables that this session derives from ``root``."""
+    name = hashlib.sha256(root.encode()).hexdigest()[:12]
+    return f"{scratch_root(spark).rstrip('/')}/{label}-{spark.sparkContext.applicationId}-{name}"
 
 
 def ingest_layout(spark: SparkSession, root: str) -> SinkLayout:
-    """Run the ingest stream over ``root``'s message log once; return its tables."""
-    from larder.streaming.ingest import run_ingest
-
+    """Bring the ingest tables of ``root``'s message log up to date; the stream
+    reads only log files that it hasn't read before."""
     configure(spark)
-    key = (_session_key(spark), root)
-    if key not in _INGEST_RUNS:
-        out = new_run_dir(spark, "ingest")
-        _INGEST_RUNS[key] = run_ingest(spark, log_files(root), out)
-    return _INGEST_RUNS[key]
+    return run_ingest(spark, log_files(root), _session_folder(spark, "ingest", root))
 
 
 def ingest_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -55,16 +51,9 @@ def raw_events_for(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_outputs_for(spark: SparkSession, root: str, as_of) -> DataFrame:
-    """Run the model pass for ``as_of`` once, append it to a model outputs
-    table under the scratch root, and read the pass back."""
-    from larder.operators.models import model_run, read_model_outputs, write_model_outputs
-
+    """Run the model pass for ``as_of``, put it into the model outputs table,
+    where it replaces an earlier run of the same pass, and read it back."""
     instant = to_instant(as_of)
-    key = (_session_key(spark), root, instant.isoformat())
-    if key not in _MODEL_RUNS:
-        path = f"{new_run_dir(spark, 'model-outputs')}/model_outputs"
-        write_model_outputs(model_run(tables(spark, root).fact_demand, instant), path)
-        _MODEL_RUNS[key] = path
-    from pyspark.sql import functions as F
-
-    return read_model_outputs(spark, _MODEL_RUNS[key]).where(F.col("generated_at") == F.lit(instant).cast("timestamp"))
+    path = f"{_session_folder(spark, 'models', root)}/model_outputs"
+    write_model_outputs(model_run(tables(spark, root).fact_demand, instant), path)
+    return read_model_outputs(spark, path).where(F.col("generated_at") == ts_lit(instant))

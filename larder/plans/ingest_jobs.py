@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.latest import latest_row
-from larder.functions.time import utc_date
+from larder.functions.time import utc_date, utc_hour
 from larder.operators import ingest as ops
 from larder.plans.common import ingest_table, tables
 from larder.session import configure, new_run_dir
 from larder.sources.message_log import log_files, read_messages
-from larder.streaming import rollups
 from larder.streaming.ingest import backfill
 from larder.streaming.sinks import read_sink
 
@@ -38,7 +37,7 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def processed_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_table(spark, root, "ledger").drop("event_month")
+    return ingest_table(spark, root, "ledger").select("event_id", "topic", "kafka_partition", "kafka_offset")
 
 
 def stream_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -111,13 +110,15 @@ def approx_daily_events(spark: SparkSession, root: str, lg_config_k: int = 14) -
 
 
 def hourly_demand_stream(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return rollups.hourly_demand_stream(spark, log_files(root), new_run_dir(spark, "hourly-demand"))
+    """Units and events per product and UTC hour, from the rows the ingest stream has kept so far."""
+    return route_demand(spark, root).groupBy("product_id", utc_hour("event_time").alias("hour")).agg(
+        F.sum("quantity").alias("units"), F.count("*").alias("events"))
 
 
 def alert_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return rollups.alert_counts_stream(spark, log_files(root), new_run_dir(spark, "alert-counts"))
+    """Alerts per UTC hour and type, from the events the ingest stream has kept so far."""
+    return stream_rule_alerts(spark, root).groupBy(utc_hour("event_time").alias("hour"), "alert_type").agg(
+        F.count("*").alias("alerts"), F.count_if(F.col("severity") == "high").alias("high"))
 
 
 def latest_price_by_product(spark: SparkSession, root: str) -> DataFrame:

@@ -20,10 +20,13 @@ CORE_CONF = {
     # every executor (tens of seconds per JVM) for the same results on the
     # texts handled here.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # JSON records may repeat a key; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # The subset that jobs apply to a session handed to them.
 SESSION_CONF = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -1 +1 @@
-"""Structured Streaming jobs: the ingest stream and its running rollups."""
+"""Structured Streaming jobs: the ingest stream and the tables it writes."""

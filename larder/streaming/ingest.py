@@ -3,65 +3,79 @@
 One ``foreachBatch`` query does, per micro-batch:
 
 1. check every record (``operators.ingest.checked``) and write the rejects;
-2. keep the first accepted record per event_id inside the batch and drop ids
-   the ledger already holds from *earlier* batches (a retried batch must not
-   see its own ledger rows as replays);
+2. per event_id keep the first accepted record by message time: drop records
+   that the ledger's record precedes, and let an earlier record that arrives
+   later take the place of the landed one;
 3. write the raw table, the seven fact tables and the rule alerts;
-4. write per-batch arrival counts (records, rejects, replays, late) and
-   the ledger rows last.
+4. write per-batch arrival counts and, last, the ledger rows.
 
-Every sink overwrites its own ``batch_id`` folder (``streaming.sinks``), and
+Every sink overwrites its own folder for the batch (``streaming.sinks``), and
 the checkpoint replays an uncommitted batch with the same input, so a batch
-interrupted at any step -- an executor lost, the driver restarted -- is
-redone in full without duplicates or gaps.
+interrupted at any step -- an executor lost, the driver restarted -- is redone
+in full without duplicates or gaps.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import ingest as ops
 from larder.sources.message_log import stream_messages
-from larder.streaming.sinks import SinkLayout, read_sink, write_batch
+from larder.streaming.sinks import SINK_SCHEMAS, SinkLayout, read_sink, write_batch
 
 FACT_TABLES = tuple(ops.ROUTES)
 
 
-def process_batch(batch: DataFrame, batch_id: int, layout: SinkLayout) -> None:
-    """Validate, de-duplicate and land one micro-batch (idempotent per batch_id)."""
+def process_batch(batch: DataFrame, batch_id: int, layout: SinkLayout, run: str, rebuild: bool = False) -> None:
+    """Validate, de-duplicate and land one micro-batch (idempotent per run and batch_id).
+
+    ``rebuild`` takes the batch for the whole log: what was landed before is not looked at.
+    """
     spark = batch.sparkSession
+
+    def write(df: DataFrame, table: str) -> None:
+        write_batch(df, layout, table, run, batch_id)
+
     rows = ops.checked(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_batch(ops.rejects(rows), layout, "rejects", batch_id)
-
-        candidates = ops.first_per_event(ops.accepted(rows))
-        seen = read_sink(spark, layout, "ledger", keep_parts=True).where(F.col("batch_id") != F.lit(batch_id))
-        kept = candidates.join(seen.select("event_id"), "event_id", "left_anti").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        write(ops.rejects(rows), "rejects")
+        if rebuild:
+            seen = spark.createDataFrame([], SINK_SCHEMAS["ledger"])
+        else:
+            seen = read_sink(spark, layout, "ledger", keep_parts=True, without=(run, batch_id))
+        kept = ops.not_preceded(ops.first_per_event(ops.accepted(rows)), seen).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(ops.raw_rows(kept), layout, "raw_events", batch_id)
+            write(ops.raw_rows(kept), "raw_events")
             shared = ops.with_raw(kept)
             for table, route in ops.ROUTES.items():
-                write_batch(route(shared), layout, table, batch_id)
-            write_batch(ops.rule_alerts(shared), layout, "alerts", batch_id)
-            write_batch(ops.arrival_counts(rows, kept), layout, "arrivals", batch_id)
-            write_batch(ops.ledger_rows(kept), layout, "ledger", batch_id)
+                write(route(shared), table)
+            write(ops.rule_alerts(shared), "alerts")
+            write(ops.arrival_counts(rows, kept), "arrivals")
+            write(ops.superseded_rows(kept), "superseded")
+            write(ops.ledger_rows(kept), "ledger")
         finally:
             kept.unpersist()
     finally:
         rows.unpersist()
 
 
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query when it made this checkpoint."""
+    return spark.read.json(f"{checkpoint}/metadata").first().id
+
+
 def start_ingest(spark: SparkSession, source: str | DataFrame, out_root: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the ingest query; ``source`` is a log path or a streaming DataFrame."""
     layout = SinkLayout(out_root)
     stream = source if isinstance(source, DataFrame) else stream_messages(spark, source, max_files_per_trigger)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(df, batch_id, layout))
+        stream.writeStream.foreachBatch(
+            lambda df, batch_id: process_batch(df, batch_id, layout, checkpoint_id(spark, layout.checkpoint)))
         .option("checkpointLocation", layout.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -77,12 +91,16 @@ def run_ingest(spark: SparkSession, source: str | DataFrame, out_root: str,
 
 
 def backfill(spark: SparkSession, messages: DataFrame, out_root: str) -> SinkLayout:
-    """Rebuild the raw table, facts, alerts, rejects and ledger from the whole
-    log as one batch (for instance after the stream state was lost).
+    """Rebuild all tables of ``out_root`` from the whole log as one batch.
 
-    The whole log is one batch (``batch_id`` 0) of the same ``process_batch``,
-    written to a fresh ``out_root`` -- so its rows equal the stream's result.
+    The rebuilt rows take the place of everything landed before as soon as
+    they are complete.  A stream that goes on afterwards, with its old
+    checkpoint or a new one, finds the rebuilt ledger and adds to it.
     """
-    layout = SinkLayout(out_root)
-    process_batch(messages, 0, layout)
+    layout, run = SinkLayout(out_root), f"backfill-{uuid.uuid4().hex[:12]}"
+    before = read_sink(spark, layout, "arrivals", keep_parts=True).groupBy(F.col("run").alias("old_run")).agg(
+        F.max("batch_id").alias("last_batch")).collect()
+    process_batch(messages, 0, layout, run, rebuild=True)
+    if before:
+        write_batch(spark.createDataFrame(before, "old_run string, last_batch long"), layout, "replaced", run, 0)
     return layout

@@ -1,15 +1,24 @@
 """Layout of the tables the ingest job writes, and their readers.
 
-Every sink table is a folder ``<table>/batch_id=N/event_month=yyyyMM/``.  A
-micro-batch overwrites only its own ``batch_id=N`` folder, so a batch that is
-retried after a failure replaces what its first attempt wrote instead of
-adding to it.  Readers see ``event_month`` as a partition column, so a filter
-on the month prunes folders.
+Every sink table is a folder ``<table>/run=R/batch_id=N/event_month=yyyyMM/``.
+A run is one stream checkpoint or one backfill.  A micro-batch overwrites only
+its own folder, so a batch that is retried replaces what its first attempt
+wrote, and a stream that starts with a new checkpoint can't touch what others
+landed.  Nothing else is ever rewritten; two small tables say what no longer
+counts, and readers leave that out:
+
+* ``superseded``: events whose record was landed before an earlier record of
+  the same event arrived;
+* ``replaced``: runs, up to a batch, that a backfill has replaced.
+
+Readers see ``event_month`` as a partition column, so a filter on the month
+prunes folders.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.sources.tables import SCHEMAS
@@ -18,7 +27,7 @@ S, D, TS, I, L, SH = T.StringType(), T.DoubleType(), T.TimestampType(), T.Intege
 
 
 def _with_parts(fields, month: bool = True) -> T.StructType:
-    extra = [T.StructField("batch_id", L, True)]
+    extra = [T.StructField("run", S, True), T.StructField("batch_id", L, True)]
     if month:
         extra.append(T.StructField("event_month", S, True))
     return T.StructType(list(fields) + extra)
@@ -50,8 +59,10 @@ REJECT_FIELDS = [
 ]
 LEDGER_FIELDS = [
     T.StructField("event_id", S), T.StructField("topic", S), T.StructField("kafka_partition", I),
-    T.StructField("kafka_offset", L),
+    T.StructField("kafka_offset", L), T.StructField("msg_time", TS), T.StructField("event_time", TS),
 ]
+SUPERSEDED_FIELDS = [T.StructField("event_id", S), T.StructField("old_run", S), T.StructField("old_batch", L)]
+REPLACED_FIELDS = [T.StructField("old_run", S), T.StructField("last_batch", L)]
 
 ARRIVAL_FIELDS = [
     T.StructField("topic", S), T.StructField("day", T.DateType()), T.StructField("records", L),
@@ -64,6 +75,8 @@ SINK_SCHEMAS: dict[str, T.StructType] = {
     "alerts": _with_parts(ALERT_FIELDS),
     "ledger": _with_parts(LEDGER_FIELDS),
     "arrivals": _with_parts(ARRIVAL_FIELDS, month=False),
+    "superseded": _with_parts(SUPERSEDED_FIELDS, month=False),
+    "replaced": _with_parts(REPLACED_FIELDS, month=False),
     **{name: _with_parts(_fields(name)) for name in (
         "fact_orders", "fact_demand", "fact_inventory", "fact_prices", "fact_deliveries", "fact_weather",
         "fact_waste",
@@ -84,16 +97,16 @@ class SinkLayout:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def batch_path(self, table: str, batch_id: int) -> str:
-        return f"{self.path(table)}/batch_id={batch_id}"
+    def batch_path(self, table: str, run: str, batch_id: int) -> str:
+        return f"{self.path(table)}/run={run}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, layout: SinkLayout, table: str, batch_id: int) -> None:
-    """Replace the ``batch_id`` folder of ``table`` with ``df``."""
+def write_batch(df: DataFrame, layout: SinkLayout, table: str, run: str, batch_id: int) -> None:
+    """Replace the batch's folder of ``table`` with ``df``."""
     writer = df.write.mode("overwrite")
     if "event_month" in df.columns:
         writer = writer.partitionBy("event_month")
-    writer.parquet(layout.batch_path(table, batch_id))
+    writer.parquet(layout.batch_path(table, run, batch_id))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -104,14 +117,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def read_sink(spark: SparkSession, layout: SinkLayout, table: str, keep_parts: bool = False) -> DataFrame:
-    """Read a sink table (all batches); empty with its schema when never written."""
-    schema = SINK_SCHEMAS[table]
-    path = layout.path(table)
-    if path_exists(spark, path):
-        df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    else:
-        df = spark.createDataFrame([], schema)
-    if keep_parts:
-        return df
-    return df.drop("batch_id")
+def _landed(spark: SparkSession, layout: SinkLayout, table: str, without: tuple[str, int] | None) -> DataFrame:
+    """All rows of a sink table but those of the batch ``without``; empty if never written."""
+    schema, path = SINK_SCHEMAS[table], layout.path(table)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return rows.where((F.col("run") != without[0]) | (F.col("batch_id") != without[1])) if without else rows
+
+
+def read_sink(spark: SparkSession, layout: SinkLayout, table: str, keep_parts: bool = False,
+              without: tuple[str, int] | None = None) -> DataFrame:
+    """Read what counts of a sink table; empty with its schema when never written.
+
+    ``without`` names a batch (run, batch_id) to be treated as if it had not
+    happened yet, which is what a retried batch has to do with itself.
+    """
+    rows = _landed(spark, layout, table, without)
+    for old in _landed(spark, layout, "replaced", without).collect():  # a row for each run before a backfill
+        rows = rows.where((F.col("run") != old.old_run) | (F.col("batch_id") > old.last_batch))
+    if "event_id" in rows.columns and path_exists(spark, layout.path("superseded")):
+        gone = _landed(spark, layout, "superseded", without).select(
+            "event_id", F.col("old_run").alias("run"), F.col("old_batch").alias("batch_id"))
+        rows = rows.join(gone, ["event_id", "run", "batch_id"], "left_anti").select(rows.columns)
+    return rows if keep_parts else rows.drop("run", "batch_id")

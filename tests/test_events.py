@@ -163,7 +163,51 @@ def test_retried_batch_does_not_drop_its_own_events(spark, tmp_path):
 
     layout = SinkLayout(str(tmp_path))
     batch = log(spark, [envelope("orders", dict(IDS, quantity=1))])
-    process_batch(batch, 0, layout)
-    process_batch(batch, 0, layout)  # the same batch again, as after a crash before commit
+    process_batch(batch, 0, layout, "a")
+    process_batch(batch, 0, layout, "a")  # the same batch again, as after a crash before commit
     assert read_sink(spark, layout, "fact_orders").count() == 1
     assert read_sink(spark, layout, "ledger").count() == 1
+
+
+def test_new_checkpoint_adds_to_what_a_backfill_landed(spark, tmp_path):
+    """Twenty events are rebuilt, a stream with a new checkpoint reads them again and one more."""
+    kinds = ["orders", "inventory", "demand_signals", "prices", "waste"]
+    values = [envelope(kinds[n % 5], dict(IDS, quantity=n), event_id=i) for n, i in enumerate(_ids(21))]
+    tables, src = str(tmp_path / "tables"), tmp_path / "log"
+    for _ in range(2):  # a second backfill replaces the first
+        layout = backfill(spark, log(spark, values[:20]), tables)
+    assert read_sink(spark, layout, "raw_events").count() == 20
+    log(spark, values).coalesce(1).write.parquet(str(src / "a"))
+    run_ingest(spark, str(src) + "/*", tables)
+    for table, n in {"raw_events": 21, "ledger": 21, "fact_orders": 5, "fact_inventory": 4, "fact_prices": 4}.items():
+        assert read_sink(spark, layout, table).count() == n, table
+
+
+def test_log_in_reverse_order_gives_the_same_rows(spark, tmp_path):
+    """An event's first record by message time stays, also when it arrives last."""
+    ids = _ids(4)
+    values = [envelope("demand_signals", dict(IDS, quantity=50 + n), event_id=ids[n % 4], event_time=f"2026-05-0{1 + n % 3}T12:00:00Z") for n in range(12)]
+    whole, src, out = log(spark, values), tmp_path / "log", str(tmp_path / "stream")
+    want = backfill(spark, whole, str(tmp_path / "batch"))
+    for n in (2, 1, 0):
+        whole.where((F.col("kafka_offset") >= 4 * n) & (F.col("kafka_offset") < 4 * n + 4)).coalesce(1).write.parquet(str(src / f"part{n}"))
+        run_ingest(spark, str(src) + "/*", out)
+    for table in ("raw_events", "fact_demand", "alerts", "ledger"):
+        got = read_sink(spark, SinkLayout(out), table)
+        assert sorted(map(str, got.collect())) == sorted(map(str, read_sink(spark, want, table).collect())), table
+    sums = [read_sink(spark, at, "arrivals").groupBy("topic", "day").agg(
+        *(F.sum(c) for c in ("records", "rejected", "replays", "late"))).collect() for at in (SinkLayout(out), want)]
+    assert sorted(sums[0]) == sorted(sums[1])
+
+
+def test_envelope_is_strict(spark):
+    """Made-up records at the edge of JSON and ISO-8601."""
+    good = envelope("orders", dict(IDS, quantity=1))
+    times = {"12:30": None, "2026-5-1 7:3:2": None, "2026-05-01T10:00:00 Europe/Berlin": None, "2026-05-01T10:00:00Europe/Berlin": None,
+             "20260501T100000Z": datetime(2026, 5, 1, 10), "2026-05-01 10:00+0200": datetime(2026, 5, 1, 8), "2026-05-01": datetime(2026, 5, 1),
+             "2026-02-30T00:00:00Z": None, "2026-05-01T10:00:00.123456789Z": datetime(2026, 5, 1, 10, 0, 0, 123000)}
+    values = [good + " x", good + good, good + "  ", good.replace("{", '{"source": "a", ', 1), "", "[]"]
+    rows = ops.checked(log(spark, values + [envelope("orders", dict(IDS), event_time=time) for time in times])).orderBy("kafka_offset").collect()
+    assert [row.reasons[:1] for row in rows[:6]] == [["not_json"], ["not_json"], [], [], ["not_json"], ["bad_envelope"]]
+    for row, (text, want) in zip(rows[6:], times.items()):
+        assert (row.reasons, row.event_time) == (([], want) if want else (["bad_event_time"], None)), text

@@ -88,7 +88,7 @@ def test_demand_route_defaults(spark, landed):
         row = demand[event_id]
         q = float(p.get("quantity", 0.0))
         assert row.quantity == q
-        assert row.requested_quantity == float(p["requested_quantity"]) if "requested_quantity" in p else q
+        assert row.requested_quantity == (float(p["requested_quantity"]) if "requested_quantity" in p else q)
         assert row.lost_sales_quantity == float(p.get("lost_sales_quantity", 0.0))
         assert row.promotion == (1 if p.get("promotion") else 0)
 
