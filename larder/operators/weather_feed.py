@@ -1,12 +1,10 @@
 """Weather-provider responses -> weather observation events.
 
-A provider answers each city poll with a nested JSON document (epoch-second
-``dt``, ``main`` readings, ``wind``, an optional ``rain`` map and a
-``weather`` list).  ``flatten_responses`` turns a DataFrame of such documents
-into the event envelope the ingest stream accepts, with the provider's
-defaults: country 'DE', rain 0, condition 'Unknown', empty texts, and the
-receive time when ``dt`` is missing.  ``to_messages`` keys the events for the
-message log (key = city).
+The provider answers a call for one city of the store catalog with a nested
+JSON document (epoch-second ``dt``, ``main`` readings, ``wind``, an optional
+``rain`` map and a ``weather`` list).  ``flatten_responses`` turns each usable
+answer into an event of the form the ingest stream accepts; ``failed_responses``
+keeps the others with what is wrong with them.
 """
 
 from __future__ import annotations
@@ -28,38 +26,60 @@ RESPONSE_SCHEMA = (
 EVENT_TYPE = "weather_observation"
 
 
-def flatten_responses(responses: DataFrame, body: str = "body", received_at: str = "received_at",
-                      source: str = "weather_feed") -> DataFrame:
-    """One weather event per response: event_id, event_type, event_time, source, payload (JSON)."""
-    r = F.from_json(F.col(body), RESPONSE_SCHEMA)
-    parsed = responses.select(r.alias("r"), F.col(received_at).alias("received_at"))
+def _problem() -> Column:
+    """Why a response holds no observation; null if it does."""
+    document = F.try_parse_json("body")
+    return (
+        F.when(~F.col("http_status").eqNullSafe(200), "http_status")
+        .when(F.coalesce(F.trim("body"), F.lit("")) == "", "empty_body")
+        .when(document.isNull(), "not_json")
+        .when(~E.is_object(document), "not_an_object")
+        .when(~E.is_object(E.field(document, "$.main")), "no_readings")
+    )
+
+
+def failed_responses(responses: DataFrame) -> DataFrame:
+    """Responses without an observation, and the reason."""
+    return responses.select("response_id", "city", "fetched_at", "http_status", "body", _problem().alias("reason")).where("reason is not null")
+
+
+def flatten_responses(responses: DataFrame, source: str = "weather_feed") -> DataFrame:
+    """One weather event per usable response: response_id, event_id, event_type,
+    event_time, source, payload (JSON), city.
+
+    The event belongs to the city that was asked for; the provider's own name
+    for the place is kept as source_city.  A missing position is the one asked
+    for, a missing time the time of the call, a missing condition 'Unknown'; no
+    rain entry means no rain.
+    """
+    usable = responses.where(_problem().isNull()).withColumn("r", F.from_json("body", RESPONSE_SCHEMA))
     first = F.get(F.col("r.weather"), 0)
-    event_time = F.coalesce(F.timestamp_seconds(F.col("r.dt")), F.col("received_at"))
+    event_time = F.coalesce(F.timestamp_seconds(F.col("r.dt")), F.col("fetched_at"))
     payload = F.struct(
-        F.col("r.name").alias("city"),
+        "city",
         F.coalesce(F.col("r.sys.country"), F.lit("DE")).alias("country"),
-        F.col("r.coord.lat").alias("latitude"),
-        F.col("r.coord.lon").alias("longitude"),
+        F.coalesce(F.col("r.coord.lat"), F.col("latitude")).alias("latitude"),
+        F.coalesce(F.col("r.coord.lon"), F.col("longitude")).alias("longitude"),
         F.col("r.main.temp").alias("temperature_c"),
         F.col("r.main.feels_like").alias("feels_like_c"),
         F.col("r.main.humidity").alias("humidity_pct"),
         F.col("r.main.pressure").alias("pressure_hpa"),
         F.col("r.wind.speed").alias("wind_speed_mps"),
-        F.coalesce(F.element_at(F.col("r.rain"), F.lit("1h")), F.lit(0.0)).alias("rain_1h_mm"),
+        F.coalesce(F.try_element_at(F.col("r.rain"), F.lit("1h")), F.lit(0.0)).alias("rain_1h_mm"),
         F.coalesce(first["main"], F.lit("Unknown")).alias("weather_main"),
         F.coalesce(first["description"], F.lit("")).alias("description"),
         F.coalesce(first["icon"], F.lit("")).alias("icon"),
         F.lit(source).alias("source"),
         F.col("r.name").alias("source_city"),
     )
-    event_id = E.dashed(F.md5(F.concat_ws(":", F.col("r.name"), event_time.cast("string"))))
-    return parsed.where(F.col("r.name").isNotNull()).select(
-        event_id.alias("event_id"),
+    return usable.select(
+        "response_id",
+        E.dashed(F.md5(F.concat_ws(":", F.lit(source), "response_id"))).alias("event_id"),
         F.lit(EVENT_TYPE).alias("event_type"),
         event_time.alias("event_time"),
         F.lit(source).alias("source"),
         F.to_json(payload).alias("payload"),
-        F.col("r.name").alias("city"),
+        "city",
     )
 
 

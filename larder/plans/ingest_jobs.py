@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.functions.latest import latest_row
 from larder.functions.time import utc_date, utc_hour
 from larder.operators import ingest as ops
+from larder.operators.weather_feed import failed_responses, flatten_responses
 from larder.plans.common import ingest_table, tables
 from larder.session import configure, new_run_dir
 from larder.sources.message_log import log_files, read_messages
@@ -121,6 +122,16 @@ def alert_counts_stream(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("alerts"), F.count_if(F.col("severity") == "high").alias("high"))
 
 
+def weather_response_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Weather events from the provider's raw answers."""
+    return flatten_responses(tables(spark, root).weather_responses)
+
+
+def weather_response_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Answers of the weather provider that hold no observation, with the reason."""
+    return failed_responses(tables(spark, root).weather_responses)
+
+
 def latest_price_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Current price per product from the price stream beside the catalog price."""
     prices = route_prices(spark, root)
