@@ -27,13 +27,16 @@ def log_files(root: str) -> str:
     return f"{root.rstrip('/')}/topic_messages*.parquet"
 
 
+BYTES_PER_TRIGGER = 64 << 30
+
+
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The message log as a stream over Parquet files at ``path``.
 
     ``path`` is a folder of log files or a glob (see ``log_files``); files
-    that appear later are picked up by later micro-batches.
+    that appear later are picked up by later micro-batches.  A long backlog is
+    read in batches of ``BYTES_PER_TRIGGER``, or of so many files if given.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    limit = ("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else ("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option(*limit)
     return reader.parquet(path)
