@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -127,7 +126,6 @@ def articles(root: Element) -> list[Element]:
 def subtree_hashes(root: Element, inside: set[int]) -> dict[int, int]:
     """Hash by identity of every block with content that isn't in an article."""
     found: dict[int, int] = {}
-
     order = [root, *elements(root)]
     content: dict[int, bytes] = {}
     for element in reversed(order):  # children come after their parents
