@@ -6,7 +6,6 @@ All records below are made up for the tests.
 import json
 from datetime import datetime, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import ingest as ops
