@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = datetime(2026, 6, 1, tzinfo=timezone.utc)
@@ -41,6 +41,19 @@ def in_window(col: Column | str, as_of, days: float, inclusive_start: bool = Fal
     return lower & (c <= ts_lit(end))
 
 
+def recent(facts: DataFrame, as_of, days: float, inclusive_start: bool = False) -> DataFrame:
+    """Rows with event_time in the window.
+
+    Of a table laid out by month (column event_month), only the months that the
+    window touches are read.
+    """
+    rows = facts.where(in_window("event_time", as_of, days, inclusive_start))
+    if "event_month" in facts.columns:
+        end = to_instant(as_of)
+        rows = rows.where(F.col("event_month").between(f"{end - timedelta(days=days):%Y%m}", f"{end:%Y%m}"))
+    return rows
+
+
 def utc_date(col: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
     c = F.col(col) if isinstance(col, str) else col

@@ -1,6 +1,7 @@
 """Cross-table analyses of the landed facts: demand by category and city,
 waste cost, service level, supplier scorecards, weather impact, stockout
-episodes, reorder advice, promotion uplift and alert hotspots.
+episodes, reorder advice, promotion uplift, alert hotspots, product classes,
+lost sales by stock state and stock cover.
 
 Facts are joined to the catalogs only after their ids are mapped to readable
 ids; the catalogs are fixed-size (a few thousand rows), compacted to one row
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.ids import map_ids
-from larder.functions.time import hours_between, in_window, utc_date
+from larder.functions.latest import latest_row
+from larder.functions.time import hours_between, recent, utc_date
 from larder.operators.kpi import demand_sums, inventory_latest, one_per_event, otif_parts
 
 _WS = r"(?U)^\s+|\s+$"
@@ -63,7 +65,7 @@ def _service(grouped) -> DataFrame:
 
 
 def store_service_level(fact_demand: DataFrame, dim_stores: DataFrame, as_of=None) -> DataFrame:
-    rows = map_ids(fact_demand.where(in_window("event_time", as_of, 7)), {"store": dim_stores},
+    rows = map_ids(recent(fact_demand, as_of, 7), {"store": dim_stores},
                    {"store_id": "store"})
     out = _service(rows.groupBy("store_id"))
     return out.withColumn("service_level", F.col("fulfilled") / F.greatest(F.col("requested"), F.lit(1.0)))
@@ -123,28 +125,27 @@ def demand_weather_daily(fact_demand: DataFrame, fact_weather: DataFrame, dim_st
 def stockout_episodes(fact_inventory: DataFrame) -> DataFrame:
     """Runs of consecutive zero-stock observations per stored (store, product).
 
-    Gaps and islands: a running count of non-zero observations numbers the
-    runs, so one window pass and one aggregation find every episode.
+    A running count of non-zero observations numbers the runs.  It is kept per
+    day and carried over from day to day, so a task sorts one day of a series,
+    never its whole history.
     """
-    one = one_per_event(fact_inventory)
-    w = Window.partitionBy("store_id", "product_id").orderBy("event_time", "event_id")
-    marked = one.select(
-        "store_id",
-        "product_id",
-        "event_time",
-        "event_id",
-        (F.col("quantity") == 0).alias("zero"),
-        F.sum(F.when(F.col("quantity") != 0, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(
-            "run"
-        ),
-        F.lead("event_time").over(w).alias("next_time"),
-    ).where(F.col("zero"))
+    series = ["store_id", "product_id"]
+    one = one_per_event(fact_inventory).select(*series, "event_time", "event_id", "quantity", utc_date("event_time").alias("day"))
+    stocked = F.when(F.col("quantity") != 0, 1).otherwise(0)
+    days = Window.partitionBy(*series).orderBy("day")
+    carried = one.groupBy(*series, "day").agg(F.sum(stocked).alias("stocked"), F.min("event_time").alias("first_time")).select(
+        *series, "day", F.coalesce(F.sum("stocked").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lead("first_time").over(days).alias("next_day_time"))
+    w = Window.partitionBy(*series, "day").orderBy("event_time", "event_id")
+    marked = one.withColumns({
+        "run": F.sum(stocked).over(w.rowsBetween(Window.unboundedPreceding, 0)), "next_time": F.lead("event_time").over(w),
+    }).where(F.col("quantity") == 0).join(carried, [*series, "day"])
     order = F.struct("event_time", "event_id")
-    return marked.groupBy("store_id", "product_id", "run").agg(
-        F.min_by("event_time", order).alias("started_at"),
-        F.max_by("event_time", order).alias("ended_at"),
+    return marked.groupBy(*series, (F.col("before") + F.col("run")).alias("run")).agg(
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
         F.count(F.lit(1)).cast("bigint").alias("observations"),
-        F.max_by("next_time", order).alias("recovered_at"),
+        F.max_by(F.coalesce("next_time", "next_day_time"), order).alias("recovered_at"),
     ).drop("run")
 
 
@@ -179,10 +180,84 @@ ALERT_TYPES = ("stockout_risk", "demand_spike", "fill_rate", "supplier_delay")
 
 
 def alert_hotspots_by_store(supply_alerts: DataFrame, dim_stores: DataFrame, as_of=None) -> DataFrame:
-    rows = supply_alerts.where(in_window("event_time", as_of, 7) & (F.col("store_id") != F.lit("")))
+    rows = recent(supply_alerts, as_of, 7).where(F.col("store_id") != F.lit(""))
     mapped = map_ids(rows, {"store": dim_stores}, {"store_id": "store"})
     return mapped.groupBy("store_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("alerts"),
         F.count_if(F.col("severity") == "high").cast("bigint").alias("high"),
         *[F.count_if(F.col("alert_type") == t).cast("bigint").alias(t) for t in ALERT_TYPES],
     )
+
+
+def product_value_classes(fact_orders: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Products ranked by order value; A makes up the first 80% of it, B the next 15%, C the rest.
+
+    The ranking runs over one row per product, so its size is the catalog's.
+    """
+    rows = map_ids(one_per_event(fact_orders), {"product": dim_products}, {"product_id": "product"})
+    values = rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("quantity") * F.col("unit_price")).alias("value"))
+    total = F.sum("value").over(Window.partitionBy())
+    shared = values.withColumn("share", F.coalesce(F.try_divide(F.col("value"), total), F.lit(0.0)))
+    order = Window.orderBy(F.col("value").desc(), "product_id")
+    before = F.coalesce(F.sum("share").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    return shared.select(
+        "product_id", "orders", "value", F.row_number().over(order).alias("rank"), "share",
+        F.sum("share").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_share"),
+        F.when(before < 0.8, "A").when(before < 0.95, "B").otherwise("C").alias("class"),
+    )
+
+
+def with_last_stock(sales: DataFrame, fact_inventory: DataFrame) -> DataFrame:
+    """``sales`` with ``stock``, the last observation of the same store and product up to each sale.
+
+    Sales and observations are put in one order per series and day.  Each day
+    starts with the last observation of the days before, so a task sorts one
+    day of a series, never its whole history.
+    """
+    series = ["store_id", "product_id"]
+    seen = fact_inventory.select(*series, "event_time", "event_id", F.struct(
+        F.col("event_time").alias("seen_at"), "event_id", "quantity", "reorder_point").alias("stock"))
+    rows = sales.select(*series, "event_time", "event_id", F.struct("*").alias("sale")).unionByName(
+        seen, allowMissingColumns=True).withColumn("day", utc_date("event_time"))
+    days = Window.partitionBy(*series).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*series, "day").agg(F.max("stock").alias("stock"), F.count("sale").alias("sales")).select(
+        *series, "day", "sales", F.last("stock", ignorenulls=True).over(days).alias("stock")).where("sales > 0").drop("sales")
+    # Observations go before sales of the same instant.
+    order = Window.partitionBy(*series, "day").orderBy("event_time", F.col("sale").isNotNull(), "event_id")
+    last = F.last("stock", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.unionByName(carried, allowMissingColumns=True).withColumn("stock", last).where("sale is not null").select("sale.*", "stock")
+
+
+def lost_sales_by_stock_state(fact_demand: DataFrame, fact_inventory: DataFrame, dim_stores: DataFrame,
+                              dim_products: DataFrame) -> DataFrame:
+    """Lost sales per product and what the store's stock looked like just before them."""
+    catalogs, ids = {"store": dim_stores, "product": dim_products}, {"store_id": "store", "product_id": "product"}
+    lost = one_per_event(fact_demand.where("lost_sales_quantity > 0"))
+    rows = with_last_stock(map_ids(lost, catalogs, ids), map_ids(fact_inventory, catalogs, ids))
+    state = (F.when(F.col("stock").isNull(), "unknown").when(F.col("stock.quantity") <= 0, "empty")
+             .when(F.col("stock.quantity") < F.col("stock.reorder_point"), "low").otherwise("in_stock"))
+    return rows.groupBy("product_id", state.alias("stock_state")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("store_id").alias("stores"),
+        F.sum("lost_sales_quantity").alias("lost_units"),
+        F.avg(hours_between(F.col("event_time"), F.col("stock.seen_at"))).alias("mean_age_hours"),
+    )
+
+
+def stock_cover_outlook(fact_inventory: DataFrame, fact_demand: DataFrame, dim_stores: DataFrame, dim_products: DataFrame,
+                        dim_suppliers: DataFrame, as_of=None) -> DataFrame:
+    """Days that each store's stock lasts at the demand of the last 30 days, beside the supplier's lead time."""
+    catalogs, ids = {"store": dim_stores, "product": dim_products}, {"store_id": "store", "product_id": "product"}
+    stock = map_ids(recent(fact_inventory, as_of, 7), catalogs, ids).groupBy("store_id", "product_id").agg(
+        latest_row("quantity").getField("quantity").alias("quantity"))
+    wanted = F.when(F.col("requested_quantity") > 0, F.col("requested_quantity")).otherwise(F.col("quantity"))
+    demand = map_ids(one_per_event(recent(fact_demand, as_of, 30)), catalogs, ids).groupBy("store_id", "product_id").agg(
+        (F.sum(wanted) / 30).alias("daily_demand"))
+    lead = _catalog(dim_products, "product_id", "supplier_id").join(
+        _catalog(dim_suppliers, "supplier_id", "lead_time_days"), "supplier_id", "left").select("product_id", "lead_time_days")
+    daily = F.coalesce("daily_demand", F.lit(0.0))
+    cover = F.when(daily != 0, F.try_divide("quantity", daily))
+    return stock.join(demand, ["store_id", "product_id"], "left").join(lead, "product_id", "left").select(
+        "store_id", "product_id", "quantity", daily.alias("daily_demand"), cover.alias("cover_days"), "lead_time_days",
+        F.coalesce(cover < F.col("lead_time_days"), F.lit(False)).alias("at_risk"))

@@ -12,13 +12,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.functions.ids import map_ids
-from larder.functions.time import utc_month
+from larder.functions.time import recent, utc_month
 from larder.operators.ingest import derived_status
 
 CATALOG_KEYS = {"dim_stores": "store_id", "dim_products": "product_id", "dim_suppliers": "supplier_id"}
-FACT_TABLES = ("fact_orders", "fact_demand", "fact_inventory", "fact_deliveries", "fact_waste", "fact_weather")
+# Landed fact tables and how their rows are sorted within a month.
+FACT_ORDER = {
+    "fact_orders": ("store_id", "product_id", "event_time"),
+    "fact_demand": ("product_id", "store_id", "event_time"),
+    "fact_inventory": ("store_id", "product_id", "event_time"),
+    "fact_deliveries": ("supplier_id", "event_time"),
+    "fact_waste": ("event_id",),
+    "fact_weather": ("city", "event_time"),
+}
 
 
 def compact(df: DataFrame, key: str) -> DataFrame:
@@ -46,6 +55,13 @@ def seed_catalog(offered: DataFrame, existing: DataFrame | None, key: str) -> Da
     return fresh.join(F.broadcast(existing.select(key).distinct()), key, "left_anti")
 
 
+def seed_rows_of(seed_rows: DataFrame, catalog: str, schema: T.StructType) -> DataFrame:
+    """The rows offered to one catalog, with its columns; those not offered are null."""
+    kind = catalog.removeprefix("dim_").removesuffix("s")
+    rows = seed_rows.where(F.col("catalog") == catalog).drop(f"{kind}_id").withColumnsRenamed({"id": f"{kind}_id", "name": f"{kind}_name"})
+    return rows.select(*((F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
+
+
 def duplicate_report(facts: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct event ids and surplus (retry) rows per fact table."""
     parts = []
@@ -99,25 +115,32 @@ def map_demand_ids(fact_demand: DataFrame, dim_stores: DataFrame, dim_products:
                    {"store_id": "store", "product_id": "product"})
 
 
-def write_demand_by_month(fact_demand: DataFrame, path: str) -> None:
-    """Rewrite demand facts partitioned by UTC month, files sorted by series.
+def write_by_month(facts: DataFrame, path: str, order: tuple[str, ...]) -> None:
+    """Write rows with an event_time by UTC month, in ``order`` within each month.
 
-    Range partitioning on (month, product, store) gives each task a
-    contiguous slice of series, so a month is written by many tasks (no
-    single-task month) and each file covers few series; sorting within files
-    by (product, store, time) lets Parquet min/max statistics skip row groups
-    for series and time predicates.
+    Range partitioning on month and order gives each task a contiguous slice,
+    so neither a month nor a hot key ends in one task, and each file covers a
+    narrow range: Parquet's min/max statistics then skip row groups.
     """
-    with_month = fact_demand.withColumn("event_month", utc_month("event_time"))
     (
-        with_month.repartitionByRange("event_month", "product_id", "store_id")
-        .sortWithinPartitions("event_month", "product_id", "store_id", "event_time")
-        .write.mode("overwrite")
-        .partitionBy("event_month")
+        facts.withColumn("event_month", utc_month("event_time"))
+        .repartitionByRange("event_month", *order)
+        .sortWithinPartitions("event_month", *order)
+        .write.partitionBy("event_month")
         .parquet(path)
     )
 
 
+def month_report(facts: DataFrame, as_of=None) -> DataFrame:
+    """Rows and time range of each month of a table laid out by month, and how
+    many of the rows lie in the last seven days."""
+    whole = facts.groupBy("event_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))
+    week = recent(facts, as_of, 7).groupBy("event_month").agg(F.count(F.lit(1)).alias("window_rows"))
+    return whole.join(week, "event_month", "left").select(
+        "event_month", "rows", F.coalesce("window_rows", F.lit(0).cast("long")).alias("window_rows"), "first_event_time", "last_event_time")
+
+
 def delivery_status_fill(fact_deliveries: DataFrame) -> DataFrame:
     """Status per delivery event; an empty stored status is derived from times."""
     one = compact(fact_deliveries, "event_id")

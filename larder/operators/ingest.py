@@ -13,6 +13,8 @@ Record flow::
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -444,3 +446,22 @@ def derived_status(expected: Column, actual: Column) -> Column:
     """'delayed' when more than 12 hours late, 'delivered' otherwise, '' without both times."""
     late = actual > expected + F.expr(f"INTERVAL {LATE_HOURS} HOURS")
     return F.when(expected.isNull() | actual.isNull(), F.lit("")).when(late, "delayed").otherwise("delivered")
+
+
+def reconciliation(messages: DataFrame, raw: DataFrame, facts: DataFrame) -> DataFrame:
+    """Accepted events of the log beside what was landed, per event type and month.
+
+    ``raw`` and ``facts`` have event_id, event_type and event_month of the rows
+    in the raw table and in all fact tables.
+    """
+    wanted = first_per_event(accepted(checked(messages))).withColumn("event_month", utc_month("event_time"))
+    key = ["event_id", "event_type", "event_month"]
+    counted = reduce(DataFrame.unionByName, (
+        rows.select(*key, *((F.lit(1) if name == kind else F.lit(0)).alias(name) for name in ("accepted", "raw_rows", "fact_rows")))
+        for kind, rows in (("accepted", wanted), ("raw_rows", raw), ("fact_rows", facts))))
+    events = counted.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("accepted", "raw_rows", "fact_rows")))
+    return events.groupBy("event_type", "event_month").agg(
+        *(F.sum(name).alias(name) for name in ("accepted", "raw_rows", "fact_rows")),
+        F.count_if((F.col("accepted") > 0) & (F.col("fact_rows") == 0)).alias("missing"),
+        F.sum(F.greatest(F.col("fact_rows") - F.col("accepted"), F.lit(0))).alias("surplus"),
+    ).where("accepted > 0")

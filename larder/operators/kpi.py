@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions.frames import combine_rows, top_n
 from larder.functions.ids import map_ids
 from larder.functions.latest import latest_non_null, latest_row
-from larder.functions.time import in_window, to_instant, ts_lit, utc_date, utc_hour
+from larder.functions.time import recent, to_instant, ts_lit, utc_date, utc_hour
 from larder.functions.weather import normalised_city
 
 STORE_PRODUCT = {"store_id": "store", "product_id": "product"}
@@ -48,7 +48,7 @@ def overview_counts(raw_events: DataFrame, fact_orders: DataFrame, fact_inventor
         F.count_if(F.col("quantity") < F.col("safety_stock")).alias("low_stock_observations"),
         F.round(F.count_if(F.col("quantity") == 0) / F.greatest(F.count(F.lit(1)), F.lit(1)), 4).alias("stockout_rate"),
     )
-    alerts = supply_alerts.where(in_window("event_time", as_of, 1)).agg(F.count(F.lit(1)).alias("active_alerts"))
+    alerts = recent(supply_alerts, as_of, 1).agg(F.count(F.lit(1)).alias("active_alerts"))
     return combine_rows(events, orders, inventory, alerts).select(
         F.col("events_processed").cast("bigint"),
         F.col("orders").cast("bigint"),
@@ -68,7 +68,7 @@ def inventory_groups(fact_inventory: DataFrame, as_of=None, days: int = 7) -> Da
     Ids are left as stored; callers map them when they report.
     """
     latest = (
-        fact_inventory.where(in_window("event_time", as_of, days))
+        recent(fact_inventory, as_of, days)
         .groupBy("store_id", "product_id")
         .agg(latest_row("quantity", "safety_stock", "reorder_point", "recommended_order_quantity").alias("r"))
     )
@@ -158,15 +158,15 @@ def _kpi_parts(fact_inventory, fact_demand, fact_waste, fact_deliveries, as_of):
         F.coalesce(F.avg(F.when(F.col("quantity") > 0, 1.0).otherwise(0.0)), F.lit(0.0)).alias("availability_rate")
     )
     requested, fulfilled, lost = demand_sums()
-    demand = fact_demand.where(in_window("event_time", as_of, 7)).agg(
+    demand = recent(fact_demand, as_of, 7).agg(
         requested.alias("requested"), fulfilled.alias("fulfilled"), lost.alias("lost")
     )
-    waste = one_per_event(fact_waste.where(in_window("event_time", as_of, 7))).agg(
+    waste = one_per_event(recent(fact_waste, as_of, 7)).agg(
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("waste_units"),
         F.coalesce(F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0.0)).alias("waste_cost"),
     )
     eligible, otif = otif_parts(fact_deliveries)
-    deliveries = fact_deliveries.where(in_window("event_time", as_of, 7)).agg(
+    deliveries = recent(fact_deliveries, as_of, 7).agg(
         eligible.alias("otif_observations"),
         otif.alias("otif_hits"),
         F.coalesce(F.sum("delivered_quantity"), F.lit(0.0)).alias("delivered"),
@@ -198,15 +198,15 @@ def operations_kpis(fact_inventory: DataFrame, fact_demand: DataFrame, fact_wast
 def context_kpis(fact_demand: DataFrame, fact_waste: DataFrame, fact_deliveries: DataFrame, as_of=None) -> DataFrame:
     """The same seven-day parts, unrounded, for the question-answering context."""
     requested, fulfilled, lost = demand_sums()
-    demand = fact_demand.where(in_window("event_time", as_of, 7)).agg(
+    demand = recent(fact_demand, as_of, 7).agg(
         requested.alias("requested_units"), fulfilled.alias("fulfilled_units"), lost.alias("lost_sales_units")
     )
-    waste = one_per_event(fact_waste.where(in_window("event_time", as_of, 7))).agg(
+    waste = one_per_event(recent(fact_waste, as_of, 7)).agg(
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("waste_units"),
         F.coalesce(F.sum(F.col("quantity") * F.col("unit_cost")), F.lit(0.0)).alias("waste_cost_eur"),
     )
     eligible, otif = otif_parts(fact_deliveries)
-    deliveries = fact_deliveries.where(in_window("event_time", as_of, 7)).agg(
+    deliveries = recent(fact_deliveries, as_of, 7).agg(
         eligible.alias("otif_observations"), otif.alias("otif_hits")
     )
     row = combine_rows(demand, waste, deliveries)
@@ -225,7 +225,7 @@ def context_counters(raw_events: DataFrame, fact_orders: DataFrame, supply_alert
     """Landed events, orders and alerts of the last 24 hours."""
     events = raw_events.agg(F.count(F.lit(1)).alias("events_processed"))
     orders = fact_orders.agg(F.count(F.lit(1)).alias("orders"))
-    alerts = supply_alerts.where(in_window("event_time", as_of, 1)).agg(F.count(F.lit(1)).alias("active_alerts_24h"))
+    alerts = recent(supply_alerts, as_of, 1).agg(F.count(F.lit(1)).alias("active_alerts_24h"))
     return combine_rows(events, orders, alerts).select(
         F.col("events_processed").cast("bigint"), F.col("orders").cast("bigint"),
         F.col("active_alerts_24h").cast("bigint"),
@@ -238,7 +238,7 @@ def context_counters(raw_events: DataFrame, fact_orders: DataFrame, supply_alert
 def daily_product_demand(fact_demand: DataFrame, dim_products: DataFrame, as_of=None) -> DataFrame:
     """Units per UTC day and stored product over seven days, ids mapped afterwards."""
     daily = (
-        fact_demand.where(in_window("event_time", as_of, 7))
+        recent(fact_demand, as_of, 7)
         .groupBy(utc_date("event_time").alias("day"), "product_id")
         .agg(F.sum("quantity").alias("quantity"))
     )
@@ -254,7 +254,7 @@ def product_demand(fact_demand: DataFrame, dim_products: DataFrame, product_id:
 def top_products(fact_demand: DataFrame, dim_products: DataFrame, as_of=None, n: int = 10) -> DataFrame:
     """Products with most units in seven days (rounded), top ``n``."""
     units = (
-        fact_demand.where(in_window("event_time", as_of, 7))
+        recent(fact_demand, as_of, 7)
         .groupBy("product_id")
         .agg(F.round(F.sum("quantity"), 2).alias("units_7d"))
     )
@@ -271,7 +271,7 @@ def hourly_demand_trend(spark, fact_demand: DataFrame, as_of=None, hours: int =
         (ts_lit(top) - F.make_dt_interval(hours=F.lit(hours - 1) - F.col("id").cast("int"))).alias("hour")
     )
     sums = (
-        fact_demand.where(in_window("event_time", end, 7, inclusive_start=True))
+        recent(fact_demand, end, 7, inclusive_start=True)
         .groupBy(utc_hour("event_time").alias("hour"))
         .agg(F.sum("quantity").alias("quantity"))
     )

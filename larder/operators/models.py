@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.time import to_instant, ts_lit, utc_month
@@ -60,6 +60,13 @@ def read_model_outputs(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("generated_month", "run")
 
 
+def with_previous_forecast(outputs: DataFrame) -> DataFrame:
+    """Model outputs with the forecast of the same series' latest earlier pass, null at its first."""
+    earlier = Window.partitionBy(*SERIES).orderBy("generated_at")
+    return outputs.select(*SERIES, "generated_at", "predicted_demand", "anomaly_score",
+                          F.lag("predicted_demand").over(earlier).alias("previous_demand"))
+
+
 def forecast_frame(fact_demand: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
     """(training rows, holdout rows) of the demand features, split by date."""
     end = to_instant(as_of).date()

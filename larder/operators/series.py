@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.time import in_window, utc_date
+from larder.functions.time import recent, utc_date
 
 SERIES = ["product_id", "store_id"]
 SEASONAL_METHOD = "seasonal naive · same weekday last week"
@@ -26,7 +26,7 @@ def daily_series(fact_demand: DataFrame, as_of=None, days: int | None = None) ->
     """(product_id, store_id, day, quantity): daily sums, optionally in a window."""
     rows = fact_demand
     if days is not None:
-        rows = rows.where(in_window("event_time", as_of, days))
+        rows = recent(rows, as_of, days)
     return rows.groupBy(*SERIES, utc_date("event_time").alias("day")).agg(F.sum("quantity").alias("quantity"))
 
 

@@ -55,3 +55,19 @@ def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
 def alert_hotspots_by_store(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = tables(spark, root)
     return A.alert_hotspots_by_store(t.supply_alerts, t.dim_stores, as_of_default(as_of))
+
+
+def product_value_classes(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return A.product_value_classes(t.fact_orders, t.dim_products)
+
+
+def lost_sales_by_stock_state(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return A.lost_sales_by_stock_state(t.fact_demand, t.fact_inventory, t.dim_stores, t.dim_products)
+
+
+def stock_cover_outlook(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = tables(spark, root)
+    return A.stock_cover_outlook(t.fact_inventory, t.fact_demand, t.dim_stores, t.dim_products, t.dim_suppliers,
+                                 as_of_default(as_of))

@@ -50,10 +50,11 @@ def raw_events_for(spark: SparkSession, root: str) -> DataFrame:
     return ingest_table(spark, root, "raw_events")
 
 
-def model_outputs_for(spark: SparkSession, root: str, as_of) -> DataFrame:
-    """Run the model pass for ``as_of``, put it into the model outputs table,
-    where it replaces an earlier run of the same pass, and read it back."""
-    instant = to_instant(as_of)
+def model_outputs_for(spark: SparkSession, root: str, *passes) -> DataFrame:
+    """Run the model passes, put them into the model outputs table, where each
+    replaces an earlier run of the same pass, and read them back."""
+    instants = sorted({to_instant(as_of) for as_of in passes})
     path = f"{_session_folder(spark, 'models', root)}/model_outputs"
-    write_model_outputs(model_run(tables(spark, root).fact_demand, instant), path)
-    return read_model_outputs(spark, path).where(F.col("generated_at") == ts_lit(instant))
+    for instant in instants:
+        write_model_outputs(model_run(tables(spark, root).fact_demand, instant), path)
+    return read_model_outputs(spark, path).where(F.col("generated_at").isin(*map(ts_lit, instants)))

@@ -9,6 +9,8 @@ the table does not carry them).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from larder.operators import ingest as ops
 from larder.operators.weather_feed import failed_responses, flatten_responses
 from larder.plans.common import ingest_table, tables
 from larder.session import configure, new_run_dir
-from larder.sources.message_log import read_messages
-from larder.streaming.ingest import backfill
+from larder.sources.message_log import log_files, read_messages
+from larder.streaming.ingest import backfill, compact_landed, run_ingest
 from larder.streaming.sinks import read_sink
 
 RAW_COLUMNS = [
@@ -85,6 +87,36 @@ def ingest_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
     return read_sink(spark, layout, "raw_events").select(*RAW_COLUMNS)
 
 
+FACT_TYPES = {
+    "fact_orders": "orders", "fact_demand": "demand_signals", "fact_inventory": "inventory", "fact_prices": "prices",
+    "fact_deliveries": "deliveries", "fact_weather": "weather_observation", "fact_waste": "waste",
+}
+
+
+def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Land the log in two streams, the second with a new checkpoint on the same
+    tables, and compare the tables with the events that the log holds."""
+    configure(spark)
+    out = new_run_dir(spark, "reconciliation")
+    run_ingest(spark, log_files(root), out)
+    layout = run_ingest(spark, log_files(root, "late_messages"), out, checkpoint="_second_checkpoint")
+    facts = reduce(DataFrame.unionByName, (
+        read_sink(spark, layout, table).select("event_id", F.lit(kind).alias("event_type"), "event_month")
+        for table, kind in FACT_TYPES.items()))
+    return ops.reconciliation(read_messages(spark, root, "topic_messages", "late_messages"), read_sink(spark, layout, "raw_events"), facts)
+
+
+def ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Land the log, compact the tables, let the stream go on with what arrived
+    since, and return the ledger."""
+    configure(spark)
+    out = new_run_dir(spark, "compaction")
+    run_ingest(spark, log_files(root), out)
+    compact_landed(spark, out)
+    layout = run_ingest(spark, log_files(root, "topic_messages", "late_messages"), out)
+    return read_sink(spark, layout, "ledger").select("event_id", "event_month", "topic", "kafka_partition", "kafka_offset")
+
+
 def stream_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Stream health per topic and UTC day: the sum of the per-batch counts."""
     parts = ingest_table(spark, root, "arrivals")

@@ -7,6 +7,8 @@ scratch root (never over their input) and return the rewritten table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from larder.operators.kpi import latest_weather_by_city
 from larder.functions.weather import condition_class
 from larder.plans.common import tables
 from larder.session import new_run_dir
-from larder.sources.tables import SCHEMAS
+from larder.sources.tables import SCHEMAS, table_path
 
 
 def _with_month(schema: T.StructType) -> T.StructType:
@@ -55,34 +57,31 @@ def waste_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """Seed empty catalogs from the catalog tables twice; the second pass must
-    insert nothing.  Returns per catalog: offered, inserted per pass, present."""
-    out = new_run_dir(spark, "seed")
-    t = tables(spark, root)
-    rows = []
+    """Offer the seed rows to copies of the catalogs; only absent keys are inserted.
+
+    Returns per catalog the rows offered, the rows inserted and the keys present
+    afterwards.  Seeding again inserts nothing.
+    """
+    out, t = new_run_dir(spark, "seed"), tables(spark, root)
+    reports = []
     for name, key in cat.CATALOG_KEYS.items():
-        path = f"{out}/{name}"
-        offered = t.get(name)
-        first = cat.seed_catalog(offered, None, key)
-        first.write.mode("append").parquet(path)
-        existing = spark.read.schema(SCHEMAS[name]).parquet(path)
-        second = cat.seed_catalog(offered, existing, key)
-        second.write.mode("append").parquet(path)
+        path = table_path(out, name)
+        offered = cat.seed_rows_of(t.seed_rows, name, SCHEMAS[name])
+        cat.write_compacted(t.get(name), key, path)
+        catalog = spark.read.schema(SCHEMAS[name]).parquet(path)
+        before = catalog.count()
+        cat.seed_catalog(offered, catalog, key).write.mode("append").parquet(path)
         present = spark.read.schema(SCHEMAS[name]).parquet(path)
-        rows.append(
-            offered.agg(F.count(F.lit(1)).alias("offered_rows"))
-            .select(F.lit(name).alias("catalog"), "offered_rows")
-            .join(present.agg(F.count(F.lit(1)).alias("present_rows"),
-                              F.count_distinct(key).alias("present_keys")), how="inner")
-        )
-    from functools import reduce
-
-    return reduce(lambda a, b: a.unionByName(b), rows)
+        reports.append(offered.agg(F.count(F.lit(1)).alias("offered_rows")).unionByName(
+            present.agg(F.count(F.lit(1)).alias("present_rows")), allowMissingColumns=True).agg(
+            F.lit(name).alias("catalog"), F.max("offered_rows").alias("offered_rows"),
+            (F.max("present_rows") - before).alias("inserted_rows"), F.max("present_rows").alias("present_rows")))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def fact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return cat.duplicate_report({name: t.get(name) for name in cat.FACT_TABLES})
+    return cat.duplicate_report({name: t.get(name) for name in cat.FACT_ORDER})
 
 
 def legacy_id_map(spark: SparkSession, root: str) -> DataFrame:
@@ -107,12 +106,28 @@ def inventory_schema_defaults(spark: SparkSession, root: str) -> DataFrame:
     return cat.inventory_with_defaults(tables(spark, root).fact_inventory)
 
 
+def _by_month(spark: SparkSession, root: str, name: str, folder: str) -> DataFrame:
+    """Write one fact table by month under ``folder`` and read it back."""
+    path = table_path(folder, name)
+    cat.write_by_month(tables(spark, root).get(name), path, cat.FACT_ORDER[name])
+    return spark.read.schema(_with_month(SCHEMAS[name])).parquet(path)
+
+
 def partition_demand_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite demand in the month-partitioned, series-sorted layout; read it back."""
-    path = f"{new_run_dir(spark, 'demand-by-month')}/fact_demand"
-    cat.write_demand_by_month(tables(spark, root).fact_demand, path)
-    schema = _with_month(SCHEMAS["fact_demand"])
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    return _by_month(spark, root, "fact_demand", new_run_dir(spark, "demand-by-month"))
+
+
+def partition_facts_by_month(spark: SparkSession, root: str, as_of=None, folder: str | None = None) -> DataFrame:
+    """Lay out all fact tables by month and report what each month holds.
+
+    The tables go to ``folder``, a new one by default.  Every report reads that
+    layout as it reads the flat tables, but only the months of its time window.
+    """
+    folder = folder or new_run_dir(spark, "facts-by-month")
+    reports = [cat.month_report(_by_month(spark, root, name, folder), as_of).select(F.lit(name).alias("table_name"), "*")
+               for name in cat.FACT_ORDER]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def delivery_status_fill(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,11 @@ the table readers of ``larder.sources`` to the operators of
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions.time import DEFAULT_AS_OF
 from larder.operators import kpi, models, series
 from larder.operators.isolation import demand_anomaly_scores as _scores
 from larder.plans.common import as_of_default, model_outputs_for, raw_events_for, tables
@@ -169,6 +172,14 @@ def model_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return model_outputs_for(spark, root, as_of_default(as_of))
 
 
+MONDAYS = tuple(DEFAULT_AS_OF - timedelta(weeks=n) for n in range(12, -1, -1))
+
+
+def model_outputs_history(spark: SparkSession, root: str, passes=MONDAYS) -> DataFrame:
+    """Each series' forecast and anomaly score at every pass, beside its forecast at the pass before."""
+    return models.with_previous_forecast(model_outputs_for(spark, root, *passes))
+
+
 def product_forecast(spark: SparkSession, root: str, product_id: str = "tomatoFlakes_250g", as_of=None) -> DataFrame:
     from pyspark.sql import functions as F
 

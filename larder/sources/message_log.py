@@ -14,17 +14,17 @@ from larder.sources.tables import SCHEMAS, table_path
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
 
 
-def read_messages(spark: SparkSession, root: str) -> DataFrame:
+def read_messages(spark: SparkSession, root: str, *tables: str) -> DataFrame:
     """The whole message log of folder ``root`` as a batch DataFrame."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(root, "topic_messages"))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(*(table_path(root, table) for table in tables or ("topic_messages",)))
 
 
-def log_files(root: str) -> str:
-    """Glob of the message log files in folder ``root`` (``topic_messages*.parquet``).
+def log_files(root: str, *tables: str) -> str:
+    """Glob of the message log files in folder ``root``, by default ``topic_messages*.parquet``.
 
     A file stream source needs a folder or a glob, not a single file path.
     """
-    return f"{root.rstrip('/')}/topic_messages*.parquet"
+    return f"{root.rstrip('/')}/{{{','.join(tables or ('topic_messages',))}}}*.parquet"
 
 
 BYTES_PER_TRIGGER = 64 << 30
@@ -36,7 +36,7 @@ def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
     ``path`` is a folder of log files or a glob (see ``log_files``); files
     that appear later are picked up by later micro-batches.  A long backlog is
     read in batches of ``BYTES_PER_TRIGGER``, or of so many files if given.
+    A file counts however old it is when it appears.
     """
-    limit = ("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else ("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option(*limit)
-    return reader.parquet(path)
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {"maxBytesPerTrigger": BYTES_PER_TRIGGER}
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(maxFileAge="36500d", **limit).parquet(path)

@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import ingest as ops
+from larder.operators.catalog import FACT_ORDER
 from larder.sources.message_log import stream_messages
-from larder.streaming.sinks import SINK_SCHEMAS, SinkLayout, read_sink, write_batch
-
-FACT_TABLES = tuple(ops.ROUTES)
+from larder.streaming.sinks import REBUILT, SINK_SCHEMAS, SinkLayout, finished_batches, read_sink, up_to, write_batch
 
 
 def process_batch(batch: DataFrame, batch_id: int, layout: SinkLayout, run: str, rebuild: bool = False) -> None:
@@ -69,9 +68,13 @@ def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
 
 
 def start_ingest(spark: SparkSession, source: str | DataFrame, out_root: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingest query; ``source`` is a log path or a streaming DataFrame."""
-    layout = SinkLayout(out_root)
+                 max_files_per_trigger: int | None = None, available_now: bool = True, checkpoint: str = "_checkpoint"):
+    """Start the ingest query; ``source`` is a log path or a streaming DataFrame.
+
+    ``checkpoint`` names the checkpoint's folder under ``out_root``.  A stream
+    with a new one adds to the same tables.
+    """
+    layout = SinkLayout(out_root, checkpoint)
     stream = source if isinstance(source, DataFrame) else stream_messages(spark, source, max_files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(
@@ -83,11 +86,16 @@ def start_ingest(spark: SparkSession, source: str | DataFrame, out_root: str,
 
 
 def run_ingest(spark: SparkSession, source: str | DataFrame, out_root: str,
-               max_files_per_trigger: int | None = None) -> SinkLayout:
+               max_files_per_trigger: int | None = None, checkpoint: str = "_checkpoint") -> SinkLayout:
     """Process everything available at ``source`` and stop; returns the layout."""
-    query = start_ingest(spark, source, out_root, max_files_per_trigger, available_now=True)
+    query = start_ingest(spark, source, out_root, max_files_per_trigger, checkpoint=checkpoint)
     query.awaitTermination()
-    return SinkLayout(out_root)
+    return SinkLayout(out_root, checkpoint)
+
+
+def _replace(spark: SparkSession, layout: SinkLayout, run: str, old: dict[str, int]) -> None:
+    """Let the rebuilt ``run`` take the place of the ``old`` runs up to their batches."""
+    write_batch(spark.createDataFrame(list(old.items()) or [(None, None)], "old_run string, last_batch long"), layout, "replaced", run, 0)
 
 
 def backfill(spark: SparkSession, messages: DataFrame, out_root: str) -> SinkLayout:
@@ -97,10 +105,35 @@ def backfill(spark: SparkSession, messages: DataFrame, out_root: str) -> SinkLay
     they are complete.  A stream that goes on afterwards, with its old
     checkpoint or a new one, finds the rebuilt ledger and adds to it.
     """
-    layout, run = SinkLayout(out_root), f"backfill-{uuid.uuid4().hex[:12]}"
-    before = read_sink(spark, layout, "arrivals", keep_parts=True).groupBy(F.col("run").alias("old_run")).agg(
-        F.max("batch_id").alias("last_batch")).collect()
+    layout, run = SinkLayout(out_root), f"{REBUILT}{uuid.uuid4().hex[:12]}"
+    before = finished_batches(spark, layout)
     process_batch(messages, 0, layout, run, rebuild=True)
-    if before:
-        write_batch(spark.createDataFrame(before, "old_run string, last_batch long"), layout, "replaced", run, 0)
+    _replace(spark, layout, run, before)
+    return layout
+
+
+# How a compacted table's rows are sorted within a month, where not by time.
+SORTED_BY = {
+    "raw_events": ("event_type", "event_time", "event_id"), "ledger": ("event_id",), "fact_prices": ("product_id", "event_time"),
+    "rejects": ("topic", "kafka_partition", "kafka_offset"), "arrivals": ("topic", "day"), **FACT_ORDER,
+}
+
+
+def compact_landed(spark: SparkSession, out_root: str) -> SinkLayout:
+    """Rewrite what finished batches landed, in one folder per table and month.
+
+    No row changes.  A batch that was interrupted stays as it is and is redone
+    by its stream, which can go on from its checkpoint.  Run this between
+    micro-batches.  What is compact already stays.
+    """
+    layout, run = SinkLayout(out_root), f"{REBUILT}{uuid.uuid4().hex[:12]}"
+    live = read_sink(spark, layout, "ledger", keep_parts=True).select("run").distinct().collect()
+    done = finished_batches(spark, layout)
+    if all(row.run.startswith(REBUILT) for row in live):
+        return layout
+    for table in SINK_SCHEMAS.keys() - {"superseded", "replaced"}:
+        rows = read_sink(spark, layout, table, keep_parts=True).where(up_to(done)).drop("run", "batch_id")
+        order = [name for name in ("event_month", *SORTED_BY.get(table, ("event_time", "event_id"))) if name in rows.columns]
+        write_batch(rows.repartitionByRange(*order).sortWithinPartitions(*order), layout, table, run, 0)
+    _replace(spark, layout, run, done)
     return layout

@@ -1,7 +1,7 @@
 """Layout of the tables the ingest job writes, and their readers.
 
 Every sink table is a folder ``<table>/run=R/batch_id=N/event_month=yyyyMM/``.
-A run is one stream checkpoint or one backfill.  A micro-batch overwrites only
+A run is one stream checkpoint, one backfill or one compaction.  A micro-batch overwrites only
 its own folder, so a batch that is retried replaces what its first attempt
 wrote, and a stream that starts with a new checkpoint can't touch what others
 landed.  Nothing else is ever rewritten; two small tables say what no longer
@@ -9,7 +9,10 @@ counts, and readers leave that out:
 
 * ``superseded``: events whose record was landed before an earlier record of
   the same event arrived;
-* ``replaced``: runs, up to a batch, that a backfill has replaced.
+* ``replaced``: runs, up to a batch, that a backfill or a compaction has
+  replaced.  It writes this last, and its own rows count only from then on, so
+  readers see either the old rows or the new ones.  The old folders may be
+  deleted once no reader is at work on them.
 
 Readers see ``event_month`` as a partition column, so a filter on the month
 prunes folders.
@@ -17,7 +20,9 @@ prunes folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +31,9 @@ from larder.sources.tables import SCHEMAS
 S, D, TS, I, L, SH = T.StringType(), T.DoubleType(), T.TimestampType(), T.IntegerType(), T.LongType(), T.ShortType()
 
 
+REBUILT = "rebuilt-"  # how the runs of backfills and compactions begin
+
+
 def _with_parts(fields, month: bool = True) -> T.StructType:
     extra = [T.StructField("run", S, True), T.StructField("batch_id", L, True)]
     if month:
@@ -87,16 +95,13 @@ SINK_SCHEMAS: dict[str, T.StructType] = {
 class SinkLayout:
     """Paths of the ingest job's tables under one output folder."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, checkpoint: str = "_checkpoint"):
         self.root = root.rstrip("/")
+        self.checkpoint = f"{self.root}/{checkpoint}"
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
     def batch_path(self, table: str, run: str, batch_id: int) -> str:
         return f"{self.path(table)}/run={run}/batch_id={batch_id}"
 
@@ -117,6 +122,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def finished_batches(spark: SparkSession, layout: SinkLayout) -> dict[str, int]:
+    """The last batch of each run that was written to the end, that is, to the ledger."""
+    ledger = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{layout.path('ledger')}/run=*/batch_id=*/_SUCCESS")
+    found: dict[str, int] = {}
+    for status in ledger.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(ledger) or []:
+        run, batch = (part.split("=", 1)[1] for part in status.getPath().toString().split("/")[-3:-1])
+        found[run] = max(int(batch), found.get(run, 0))
+    return found
+
+
+def up_to(batches: dict[str, int]) -> Column:
+    """Whether a landed row belongs to these runs, each up to its batch."""
+    return reduce(Column.__or__, ((F.col("run") == run) & (F.col("batch_id") <= last) for run, last in batches.items()), F.lit(False))
+
+
 def _landed(spark: SparkSession, layout: SinkLayout, table: str, without: tuple[str, int] | None) -> DataFrame:
     """All rows of a sink table but those of the batch ``without``; empty if never written."""
     schema, path = SINK_SCHEMAS[table], layout.path(table)
@@ -133,11 +153,12 @@ def read_sink(spark: SparkSession, layout: SinkLayout, table: str, keep_parts: b
     ``without`` names a batch (run, batch_id) to be treated as if it had not
     happened yet, which is what a retried batch has to do with itself.
     """
-    rows = _landed(spark, layout, table, without)
-    for old in _landed(spark, layout, "replaced", without).collect():  # a row for each run before a backfill
-        rows = rows.where((F.col("run") != old.old_run) | (F.col("batch_id") > old.last_batch))
+    marks = _landed(spark, layout, "replaced", without).collect()  # a row for each run before a rebuild
+    counts = ~F.col("run").startswith(REBUILT) | F.col("run").isin({mark.run for mark in marks})
+    counts &= ~up_to({mark.old_run: max(m.last_batch for m in marks if m.old_run == mark.old_run) for mark in marks if mark.old_run})
+    rows = _landed(spark, layout, table, without).where(counts)
     if "event_id" in rows.columns and path_exists(spark, layout.path("superseded")):
-        gone = _landed(spark, layout, "superseded", without).select(
+        gone = _landed(spark, layout, "superseded", without).where(counts).select(
             "event_id", F.col("old_run").alias("run"), F.col("old_batch").alias("batch_id"))
         rows = rows.join(gone, ["event_id", "run", "batch_id"], "left_anti").select(rows.columns)
     return rows if keep_parts else rows.drop("run", "batch_id")
