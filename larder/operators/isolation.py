@@ -28,7 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -96,18 +96,18 @@ def _latest_day_scores(values: pd.Series) -> pd.Series:
     return values.map(lambda v: isolation_score(v, float(v[-1])))
 
 
-def demand_anomaly_scores(fact_demand: DataFrame, as_of=None) -> DataFrame:
-    """Score of each series' latest day against its own 30-day daily sums.
+def daily_arrays(fact_demand: DataFrame, as_of=None) -> DataFrame:
+    """Each series' daily sums of 30 days, at most 31 values, as one array in order of days."""
+    points = F.array_sort(F.collect_list(F.struct("day", "quantity")))
+    return daily_series(fact_demand, as_of, 30).groupBy(*SERIES).agg(points.getField("quantity").alias("sums"))
 
-    The daily sums of a series (at most 31 values in a 30-day window) are
-    gathered into one ordered array per series by a grouped aggregate; series
-    with fewer than 8 points get 0 without leaving the JVM.
-    """
-    daily = daily_series(fact_demand, as_of, 30)
-    per_series = daily.groupBy(*SERIES).agg(
-        F.array_sort(F.collect_list(F.struct("day", "quantity"))).alias("points"),
-        F.count(F.lit(1)).cast("int").alias("days"),
-    )
-    values = F.transform(F.col("points"), lambda p: p["quantity"])
-    score = F.when(F.col("days") >= MIN_POINTS, _latest_day_scores(values)).otherwise(F.lit(0.0))
-    return per_series.select(*SERIES, "days", score.alias("anomaly_score"))
+
+def latest_day_score(sums: Column | str) -> Column:
+    """Score of a series' latest day against its own 30 days; 0 with fewer than 8 of them."""
+    return F.coalesce(_latest_day_scores(sums), F.lit(0.0))
+
+
+def demand_anomaly_scores(fact_demand: DataFrame, as_of=None) -> DataFrame:
+    """Score of each series' latest day, and how many days it is compared with."""
+    return daily_arrays(fact_demand, as_of).select(
+        *SERIES, F.size("sums").alias("days"), latest_day_score("sums").alias("anomaly_score"))

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.time import to_instant, ts_lit, utc_month
-from larder.operators.isolation import demand_anomaly_scores
-from larder.operators.series import SERIES, baseline_forecast, demand_features, with_week_earlier
+from larder.operators.isolation import daily_arrays, latest_day_score
+from larder.operators.series import SERIES, demand_features, with_week_earlier
 
 MODEL_LABEL = "isolation_forest+rolling_baseline"
 FEATURES = ["demand_lag_1", "demand_lag_7", "rolling_demand_7", "day_of_week"]
@@ -28,14 +28,12 @@ FEATURES = ["demand_lag_1", "demand_lag_7", "rolling_demand_7", "day_of_week"]
 
 def model_run(fact_demand: DataFrame, as_of=None) -> DataFrame:
     """One row per series of the 30-day window: baseline forecast and score."""
-    baseline = baseline_forecast(fact_demand, as_of)
-    scores = demand_anomaly_scores(fact_demand, as_of).select(*SERIES, "anomaly_score")
-    return baseline.join(scores, SERIES, "left").select(
-        "product_id",
-        "store_id",
+    recent_sums = F.reverse(F.slice(F.reverse("sums"), 1, 7))
+    return daily_arrays(fact_demand, as_of).select(
+        *SERIES,
         ts_lit(to_instant(as_of)).alias("generated_at"),
-        "predicted_demand",
-        F.coalesce(F.col("anomaly_score"), F.lit(0.0)).alias("anomaly_score"),
+        (F.aggregate(recent_sums, F.lit(0.0), lambda total, x: total + x) / F.size(recent_sums)).alias("predicted_demand"),
+        latest_day_score("sums").alias("anomaly_score"),
         F.lit(MODEL_LABEL).alias("model"),
     )
 
@@ -67,17 +65,23 @@ def with_previous_forecast(outputs: DataFrame) -> DataFrame:
                           F.lag("predicted_demand").over(earlier).alias("previous_demand"))
 
 
-def forecast_frame(fact_demand: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
-    """(training rows, holdout rows) of the demand features, split by date."""
-    end = to_instant(as_of).date()
-    first_holdout = end - timedelta(days=7)
-    features = demand_features(fact_demand).where(F.col("day") <= F.lit(end))
-    train = features.where(F.col("day") < F.lit(first_holdout))
-    holdout = features.where(F.col("day") >= F.lit(first_holdout))
-    return train, holdout
+def forecast_table(fact_demand: DataFrame, as_of=None) -> DataFrame:
+    """Demand features of every series-day up to ``as_of``, and ``earlier``, the demand a week before.
+
+    Training reads the rows many times, so callers store the table first.
+    """
+    rows = with_week_earlier(demand_features(fact_demand)).where(F.col("day") <= F.lit(to_instant(as_of).date()))
+    return rows.select(*SERIES, "day", "quantity", "earlier", *(F.col(c).cast("double").alias(c) for c in FEATURES))
+
+
+def split_holdout(table: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
+    """(training rows, holdout rows) of a forecast table; the last week is held out."""
+    first_holdout = F.lit(to_instant(as_of).date() - timedelta(days=7))
+    return table.where(F.col("day") < first_holdout), table.where(F.col("day") >= first_holdout)
 
 
-def forecaster_spec() -> Pipeline:
+def forecaster_spec(max_depth: int = 8) -> Pipeline:
+    """A forest whose trees stop at ``max_depth`` levels; deeper ones cost more and fit noise in the daily sums."""
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=[f"{c}_imp" for c in FEATURES], outputCol="features"),
@@ -87,7 +91,7 @@ def forecaster_spec() -> Pipeline:
                 predictionCol="prediction",
                 numTrees=60,
                 minInstancesPerNode=2,
-                maxDepth=12,
+                maxDepth=max_depth,
                 featureSubsetStrategy="all",
                 seed=42,
             ),
@@ -95,62 +99,49 @@ def forecaster_spec() -> Pipeline:
     )
 
 
-def _as_double(df: DataFrame) -> DataFrame:
-    return df.select(*SERIES, "day", "quantity", *[F.col(c).cast("double").alias(c) for c in FEATURES])
-
-
 def training_means(train: DataFrame) -> dict[str, float]:
     """Mean of each feature over the training rows (0 where a feature has no value).
 
     One global aggregate; the single result row is all that reaches the driver.
     """
-    row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in FEATURES]).first()
+    row = train.agg(*[F.avg(c).alias(c) for c in FEATURES]).first()
     return {c: (row[c] if row is not None and row[c] is not None else 0.0) for c in FEATURES}
 
 
 def impute(df: DataFrame, means: dict[str, float]) -> DataFrame:
     return df.select(
-        "*", *[F.coalesce(F.col(c).cast("double"), F.lit(means[c])).alias(f"{c}_imp") for c in FEATURES]
+        "*", *[F.coalesce(c, F.lit(means[c])).alias(f"{c}_imp") for c in FEATURES]
     )
 
 
-def train_forecaster(fact_demand: DataFrame, as_of=None, model_path: str | None = None):
-    """Fit on rows before the holdout week; returns (model, holdout predictions).
+def train_forecaster(table: DataFrame, as_of=None, model_path: str | None = None):
+    """Fit on the rows of a forecast table before the holdout week.
 
-    Missing lag features are replaced by their training means (an imputation
-    fitted on the training rows only, so the holdout leaks nothing).
+    Returns the model and the holdout rows with their prediction.  Missing lag
+    features are replaced by their training means (an imputation fitted on the
+    training rows only, so the holdout leaks nothing).
     """
-    train, holdout = forecast_frame(fact_demand, as_of)
+    train, holdout = split_holdout(table, as_of)
     means = training_means(train)
-    model = forecaster_spec().fit(impute(_as_double(train), means))
+    model = forecaster_spec().fit(impute(train, means))
     if model_path:
         model.write().overwrite().save(model_path)
-    predictions = model.transform(impute(_as_double(holdout), means)).select(
-        *SERIES, "day", "quantity", F.col("prediction").cast("double").alias("prediction")
-    )
-    return model, predictions
+    return model, model.transform(impute(holdout, means)).select(*table.columns, "prediction")
 
 
 def load_forecaster(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def holdout_metrics(fact_demand: DataFrame, predictions: DataFrame, as_of=None) -> DataFrame:
+def holdout_metrics(predictions: DataFrame) -> DataFrame:
     """MAE and MAPE of the forest and two baselines on the holdout rows."""
-    _, holdout = forecast_frame(fact_demand, as_of)
-    earlier = with_week_earlier(
-        demand_features(fact_demand).select(*SERIES, "day", "quantity")
-    ).select(*SERIES, "day", "earlier")
-    rows = holdout.join(predictions.select(*SERIES, "day", "prediction"), [*SERIES, "day"], "left").join(
-        earlier, [*SERIES, "day"], "left"
-    )
     cases = F.array(
         F.struct(F.lit("random_forest").alias("model"), F.col("prediction").alias("p")),
         F.struct(F.lit("rolling_mean_7").alias("model"),
                  F.coalesce(F.col("rolling_demand_7"), F.lit(0.0)).alias("p")),
         F.struct(F.lit("seasonal_naive").alias("model"), F.col("earlier").alias("p")),
     )
-    long = rows.select("quantity", F.explode(cases).alias("c")).select(
+    long = predictions.select("quantity", F.explode(cases).alias("c")).select(
         "quantity", F.col("c.model").alias("model"), F.col("c.p").alias("p")
     ).where(F.col("p").isNotNull())
     err = F.abs(F.col("quantity") - F.col("p"))

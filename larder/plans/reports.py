@@ -211,14 +211,18 @@ def recent_forecasts_context(spark: SparkSession, root: str, as_of=None) -> Data
     )
 
 
+def _trained(spark: SparkSession, root: str, as_of) -> DataFrame:
+    """Store the forecast table, fit and save the forecaster, and return its holdout rows."""
+    path = new_run_dir(spark, "forecaster")
+    table = models.forecast_table(tables(spark, root).fact_demand, as_of)
+    table.write.parquet(f"{path}/table")
+    return models.train_forecaster(spark.read.schema(table.schema).parquet(f"{path}/table"), as_of, f"{path}/model")[1]
+
+
 def forecaster_training(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Fit the forecaster, save it under the scratch root, return holdout predictions."""
-    path = new_run_dir(spark, "forecaster")
-    _, predictions = models.train_forecaster(tables(spark, root).fact_demand, as_of_default(as_of), f"{path}/model")
-    return predictions
+    return _trained(spark, root, as_of_default(as_of)).select("product_id", "store_id", "day", "quantity", "prediction")
 
 
 def forecast_holdout_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    fact_demand = tables(spark, root).fact_demand
-    _, predictions = models.train_forecaster(fact_demand, as_of_default(as_of))
-    return models.holdout_metrics(fact_demand, predictions, as_of_default(as_of))
+    return models.holdout_metrics(_trained(spark, root, as_of_default(as_of)))

@@ -97,21 +97,22 @@ def test_anomaly_scores_per_series(spark, data_dir):
 
 def test_forecaster_law(spark, data_dir):
     fact = reports.tables(spark, os.path.join(data_dir, "sf0.01")).fact_demand
-    train, _ = models.forecast_frame(fact)
-    _, predictions = models.train_forecaster(fact)
+    table = models.forecast_table(fact)
+    train, _ = models.split_holdout(table)
+    _, predictions = models.train_forecaster(table)
     top = train.agg(F.max("quantity")).first()[0]
     rows = predictions.collect()
     assert rows
     assert all(math.isfinite(r.prediction) and 0 <= r.prediction <= top + 1e-9 for r in rows)
-    metrics = {r.model: r for r in models.holdout_metrics(fact, predictions).collect()}
+    metrics = {r.model: r for r in models.holdout_metrics(predictions).collect()}
     assert metrics["random_forest"].mae <= 1.05 * metrics["rolling_mean_7"].mae
 
 
-def test_model_run_is_repeatable(spark, data_dir):
+def test_model_run_joins_baseline_and_score(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    first = reports.model_run(spark, root).collect()
-    again = models.model_run(reports.tables(spark, root).fact_demand).collect()
-    def key(r):
-        return (r.product_id, r.store_id)
-
-    assert sorted(first, key=key) == sorted(again, key=key)
+    baseline = {(r.product_id, r.store_id): r.predicted_demand for r in reports.baseline_forecast(spark, root).collect()}
+    scores = {(r.product_id, r.store_id): r.anomaly_score for r in reports.demand_anomaly_scores(spark, root).collect()}
+    rows = {(r.product_id, r.store_id): r for r in reports.model_run(spark, root).collect()}
+    assert set(rows) == set(baseline)
+    for key, row in rows.items():
+        assert row.predicted_demand == pytest.approx(baseline[key]) and row.anomaly_score == scores[key]
