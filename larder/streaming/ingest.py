@@ -21,7 +21,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import ingest as ops
 from larder.operators.catalog import FACT_ORDER

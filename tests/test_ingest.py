@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import datetime, timezone
+from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
