@@ -8,7 +8,6 @@ footers, adverts, comments, ...) go even if they are on one page only.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -34,10 +33,15 @@ PARENTS = {"ul", "ol", "menu", "dl", "select", "table", "tbody", "thead", "tfoot
 UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video", "title", "textarea"}
 BESIDE = {"nav", "aside", "footer", "form", "menu", "dialog", "search", "button", "select", "input", "fieldset"}
 BESIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "alertdialog", "dialog", "form", "menu", "menubar"}
+# Whole class names and ids; pieces of them also name layouts and topics (has-sidebar, tag-cookies).
 BESIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "adsbygoogle", "banner", "breadcrumb", "breadcrumbs", "comment",
                 "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation",
                 "newsletter", "notice", "pagination", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
-                "subscribe", "toolbar", "widget"}
+                "subscribe", "toolbar", "widget",
+                "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "comment-form", "comment-list", "comments-area", "cookie-banner",
+                "cookie-bar", "cookie-consent", "cookie-notice", "disqus-thread", "main-menu", "main-nav", "nav-menu", "newsletter-signup",
+                "page-footer", "post-comments", "related-articles", "related-posts", "share-bar", "share-buttons", "share-links", "side-bar",
+                "site-footer", "site-nav", "site-navigation", "social-links", "social-share", "subscribe-form", "widget-area"}
 NAMED = {"div", "section", "ul", "ol", "p", "span", "header", "table", "article", "figure", "dl"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
@@ -47,6 +51,7 @@ class Element:
     tag: str
     names: frozenset[str] = frozenset()
     beside: bool = False
+    named: bool = False  # beside the article by its name alone
     children: list[Element | str] = field(default_factory=list)
 
     def has(self, tags: set[str]) -> bool:
@@ -60,8 +65,14 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.titled = False
+        self.apart: list[list[Element]] = []  # articles in or with such a name, each after what it lies in
         self.feed(html)
         self.close()
+        if self.apart and articles(self.root) == [self.root]:
+            longest = max(self.apart, key=lambda path: text_size(path[-1]))
+            if text_size(longest[-1]) > text_size(self.root):
+                keep(longest)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -71,10 +82,17 @@ class Tree(HTMLParser):
         if tag in ENDS:
             self.end_open(ENDS[tag], PARENTS)
         given = dict(attrs)
-        names = frozenset(re.split(r"[^a-z0-9]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower()))
-        beside = (tag in BESIDE or (given.get("role") or "").lower() in BESIDE_ROLES or "hidden" in given
-                  or tag in NAMED and not names.isdisjoint(BESIDE_NAMES))
-        element = Element(tag, names, beside)
+        names = frozenset(f"{given.get('class') or ''} {given.get('id') or ''}".lower().replace("_", "-").split())
+        beside = tag in BESIDE or (given.get("role") or "").lower() in BESIDE_ROLES or "hidden" in given
+        named = not beside and tag in NAMED and not names.isdisjoint(BESIDE_NAMES)
+        element = Element(tag, names, beside or named, named)
+        if tag == "main" or tag == "h1" and not self.titled:
+            self.titled |= tag == "h1"
+            keep(self.open)
+        elif tag == "article":
+            path = [*self.open, element]
+            if any(part.named for part in path) and all(part.named or not part.beside for part in path):
+                self.apart.append(path)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -98,6 +116,25 @@ class Tree(HTMLParser):
                 return
 
 
+def keep(path: list[Element]) -> None:
+    """These hold the page's main element, title or article, so their names don't set them apart."""
+    for element in path:
+        if element.named:
+            element.beside = element.named = False
+
+
+def text_size(top: Element) -> int:
+    """Characters in an element without what is beside its text."""
+    size, stack = 0, [top]
+    while stack:
+        for child in stack.pop().children:
+            if isinstance(child, str):
+                size += len(child.strip())
+            elif not child.beside and child.tag not in UNSEEN:
+                stack.append(child)
+    return size
+
+
 def elements(element: Element) -> Iterator[Element]:
     """All elements below ``element``, in page order."""
     stack = [element]

@@ -77,6 +77,15 @@ def test_main_text():
     assert main_text("plain &am text", frozenset()) == "plain &am text"
 
 
+def test_layout_names_keep_the_article():
+    for page in ("<div class='content has-sidebar'><article><p>Text</article></div>", "<div class=no-sidebar><p>Text</div>",
+                 "<article class='post tag-cookies'><p>Text</article>", "<div class=widget><article><p>Text</article></div>",
+                 "<article class=sponsored><p>Text</article><div class=cookie_notice>We use cookies</div>",
+                 "<div class=banner><main><p>Text</main></div>"):
+        assert main_text(page, frozenset()) == "Text"
+    assert main_text("<div class=social><h1>Head</h1><p>Text</div><div id=comments><article>Hi</article></div>", frozenset()) == "Head\nText"
+
+
 def test_site_templates_go(spark):
     """Text that a site repeats outside its articles is cut, elsewhere it stays."""
     page = "<body><div>Welcome to our site</div><div><p>Story {0}</div><div>Call us</div></body>"
