@@ -188,7 +188,10 @@ def protected(root: Element) -> set[int]:
 
 def main_text(html: str, template: frozenset[int]) -> str:
     """The text blocks of a page's articles, one a line."""
-    root = Tree(html).root
+    return article_text(Tree(html).root, template)
+
+
+def article_text(root: Element, template: frozenset[int] = frozenset()) -> str:
     hashes = subtree_hashes(root, protected(root)) if template else {}
     blocks: list[str] = []
     line: list[str] = []
@@ -222,18 +225,23 @@ def main_text(html: str, template: frozenset[int]) -> str:
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = []
+        pages, texts = [], []
         for html in utf8(batch.column(1)):
             root = Tree(html.decode("utf-8", "replace")).root
             pages.append(sorted(set(subtree_hashes(root, protected(root)).values())))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pages, pa.list_(pa.int64()))], ["host", "hashes"])
+            texts.append(xxhash.xxh64_digest(article_text(root).encode("utf-8", "replace")) if pages[-1] else b"")
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), pa.array(pages, pa.list_(pa.int64()))],
+                                         ["host", "text", "hashes"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """host and template, the hashes of elements that recur on many of its pages."""
-    found = stored(pages.select("host", "html").mapInArrow(_hashes, "host string, hashes array<long>"), "elements")
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    counted = found.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("n"))
+    """host and template, the hashes of elements that recur on many of its pages.
+
+    Pages with the same text count once, so copies of a page don't make its text a template.
+    """
+    found = stored(pages.select("host", "html").mapInArrow(_hashes, "host string, text binary, hashes array<long>"), "elements")
+    sizes = found.groupBy("host").agg(F.count_distinct("text").alias("pages"))
+    counted = found.select("host", "text", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count_distinct("text").alias("n"))
     often = counted.where(F.col("n") >= LEAST_PAGES).join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
     return often.groupBy("host").agg(F.collect_list("hash").alias("template"))
 

@@ -95,3 +95,10 @@ def test_site_templates_go(spark):
     assert [got[n] for n in range(8)] == [f"Story {n}" for n in range(8)]
     assert got[9] == "Welcome to our site\nStory 9\nCall us" and got[10] == ""
     assert {got[n] for n in range(20, 28)} == {"Said on every page"}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><nav>{0}</nav><div>Call us</div><div><p>Long story</div><a href='?session={0}'>Next</a></body>"
+    rows = [(n, f"http://a.example/story?session={n}", page.format(n)) for n in range(8)] + [(n, None, "<div>Copied</div>") for n in range(10, 18)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row.text for row in got} == {"Call us\nLong story\nNext", "Copied"}
