@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from larder.llm.common import stored, utf8
 
 LEAST_PAGES = 5  # an element on fewer pages of a host is no template
-LEAST_SHARE = 0.01  # nor is one on a smaller share of its pages; so a host has at most 100 times a page's elements
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
@@ -230,20 +229,22 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = Tree(html.decode("utf-8", "replace")).root
             pages.append(sorted(set(subtree_hashes(root, protected(root)).values())))
             texts.append(xxhash.xxh64_digest(article_text(root).encode("utf-8", "replace")) if pages[-1] else b"")
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), pa.array(pages, pa.list_(pa.int64()))],
-                                         ["host", "text", "hashes"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(texts, pa.binary()), pa.array(pages, pa.list_(pa.int64()))],
+                                         ["host", "code", "text", "hashes"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """host and template, the hashes of elements that recur on many of its pages.
+    """host, code and template, the hashes of a page's elements that recur on its host.
 
-    Pages with the same text count once, so copies of a page don't make its text a template.
+    Pages with the same text count once, so copies of a page don't make its text
+    a template.  Each page gets its own elements only: a large host has too many
+    for one list.
     """
-    found = stored(pages.select("host", "html").mapInArrow(_hashes, "host string, text binary, hashes array<long>"), "elements")
-    sizes = found.groupBy("host").agg(F.count_distinct("text").alias("pages"))
-    counted = found.select("host", "text", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count_distinct("text").alias("n"))
-    often = counted.where(F.col("n") >= LEAST_PAGES).join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
-    return often.groupBy("host").agg(F.collect_list("hash").alias("template"))
+    schema = "host string, code long, text binary, hashes array<long>"
+    found = stored(pages.select("host", "html", "code").mapInArrow(_hashes, schema).where("size(hashes) > 0"), "elements")
+    found = found.select("host", "code", "text", F.explode("hashes").alias("hash"))
+    often = found.groupBy("host", "hash").agg(F.count_distinct("text").alias("n")).where(F.col("n") >= LEAST_PAGES).select("host", "hash")
+    return found.join(stored(often, "recurring"), ["host", "hash"]).groupBy("host", "code").agg(F.collect_set("hash").alias("template"))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,8 +264,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
+    pages = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("code"))
     templates = stored(site_templates(pages), "templates")
-    rows = pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    rows = pages.join(templates, ["host", "code"], "left").select("page_id", "url", "html", "template")
     texts = rows.mapInArrow(_texts, pages.select("page_id", "url").schema.add("text", "string"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -102,3 +102,10 @@ def test_copies_of_a_page_keep_their_text(spark):
     rows = [(n, f"http://a.example/story?session={n}", page.format(n)) for n in range(8)] + [(n, None, "<div>Copied</div>") for n in range(10, 18)]
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {row.text for row in got} == {"Call us\nLong story\nNext", "Copied"}
+
+
+def test_templates_of_a_large_site(spark):
+    """A section's notice goes even if it is on a small share of the site's pages."""
+    rows = [(n, "http://a.example/", f"<div>Story {n}</div>" + "<div>Notice</div>" * (n < 6)) for n in range(900)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in got} == {n: f"Story {n}" for n in range(900)}
