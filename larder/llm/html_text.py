@@ -1,9 +1,11 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element outside a page's article is hashed with all it contains.  Spark
-counts the hashes per host; elements that recur on many pages of a host are the
-site's template and are cut out.  Parts that name themselves (navigation,
-footers, adverts, comments, ...) go even if they are on one page only.
+Elements are hashed with all they contain.  Spark counts the hashes per host;
+elements that recur on many pages of a host are the site's template and are cut
+out.  Inside articles that holds only for kinds of elements (tag and class) that
+mostly recur, and never for headings and plain paragraphs, since authors repeat
+those too.  Parts that name themselves (navigation, footers, adverts, comments,
+...) go even if they are on one page only.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ BESIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "site-footer", "site-nav", "site-navigation", "social-links", "social-share", "subscribe-form", "widget-area"}
 NAMED = {"div", "section", "ul", "ol", "p", "span", "header", "table", "article", "figure", "dl"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# An author's own repeated text, if without a class or id.
+PLAIN = {"p", "li", "dt", "dd", "td", "th", "tr", "tbody", "thead", "tfoot", "blockquote", "pre", "figcaption", "caption", "summary", "legend"}
 
 
 @dataclass
@@ -159,39 +163,43 @@ def articles(root: Element) -> list[Element]:
     return [root]
 
 
-def subtree_hashes(root: Element, inside: set[int]) -> dict[int, int]:
-    """Hash by identity of every block with content that isn't in an article."""
-    found: dict[int, int] = {}
-    order = [root, *elements(root)]
+def signed(code: int) -> int:
+    return code - (1 << 64) if code >> 63 else code
+
+
+def subtree_hashes(root: Element) -> dict[int, tuple[int, int]]:
+    """Hash and kind, by identity, of every block of the page's text that may be the site's.
+
+    The kind is 0 on pages without an article, where every block may be.
+    """
+    mains = articles(root)
+    whole = mains == [root]
+    order = [element for main in mains for element in elements(main)]
+    asked = {id(e) for e in order if e.tag in BLOCKS and (e.tag != "body" if whole else e.tag not in HEADINGS and (e.names or e.tag not in PLAIN))
+             and e.tag not in UNSEEN and not e.beside}
+    found: dict[int, tuple[int, int]] = {}
     content: dict[int, bytes] = {}
-    for element in reversed(order):  # children come after their parents
-        if element.tag in UNSEEN or id(element) in inside:
+    for element in reversed(order) if asked else ():  # children come after their parents
+        if element.tag in UNSEEN:
             content[id(element)] = b""
             continue
         parts = [child.encode("utf-8", "replace") if isinstance(child, str) else content[id(child)] for child in element.children]
         words = b" ".join(b" ".join(parts).split())
-        code = xxhash.xxh64_intdigest(b"\0".join([element.tag.encode(), *map(str.encode, sorted(element.names)), words]))
-        content[id(element)] = code.to_bytes(8, "little").hex().encode() if words else b""
-        if words and element.tag in BLOCKS:
-            found[id(element)] = code - (1 << 64) if code >> 63 else code
+        kind = b"\0".join([b"" if whole else b"article", element.tag.encode(), *(name.encode("utf-8", "replace") for name in sorted(element.names))])
+        code = xxhash.xxh64_intdigest(kind + b"\0" + words)
+        content[id(element)] = b"%016x" % code if words else b""
+        if words and id(element) in asked:
+            found[id(element)] = signed(code), 0 if whole else signed(xxhash.xxh64_intdigest(kind))
     return found
 
 
-def protected(root: Element) -> set[int]:
-    """Articles, all they hold, and what they lie in."""
-    mains = articles(root)
-    if mains == [root]:
-        return {id(root), *(id(e) for e in elements(root) if e.tag == "body")}
-    return {id(e) for main in mains for e in (main, *elements(main))}
-
-
 def main_text(html: str, template: frozenset[int]) -> str:
     """The text blocks of a page's articles, one a line."""
     return article_text(Tree(html).root, template)
 
 
 def article_text(root: Element, template: frozenset[int] = frozenset()) -> str:
-    hashes = subtree_hashes(root, protected(root)) if template else {}
+    hashes = {at: code for at, (code, _) in subtree_hashes(root).items()} if template else {}
     blocks: list[str] = []
     line: list[str] = []
 
@@ -222,15 +230,18 @@ def article_text(root: Element, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(blocks)
 
 
+ELEMENTS = pa.list_(pa.struct([("hash", pa.int64()), ("kind", pa.int64())]))
+
+
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages, texts = [], []
         for html in utf8(batch.column(1)):
             root = Tree(html.decode("utf-8", "replace")).root
-            pages.append(sorted(set(subtree_hashes(root, protected(root)).values())))
+            pages.append([{"hash": code, "kind": kind} for code, kind in sorted(set(subtree_hashes(root).values()))])
             texts.append(xxhash.xxh64_digest(article_text(root).encode("utf-8", "replace")) if pages[-1] else b"")
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(texts, pa.binary()), pa.array(pages, pa.list_(pa.int64()))],
-                                         ["host", "code", "text", "hashes"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(texts, pa.binary()), pa.array(pages, ELEMENTS)],
+                                         ["host", "code", "text", "elements"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
@@ -240,11 +251,16 @@ def site_templates(pages: DataFrame) -> DataFrame:
     a template.  Each page gets its own elements only: a large host has too many
     for one list.
     """
-    schema = "host string, code long, text binary, hashes array<long>"
-    found = stored(pages.select("host", "html", "code").mapInArrow(_hashes, schema).where("size(hashes) > 0"), "elements")
-    found = found.select("host", "code", "text", F.explode("hashes").alias("hash"))
-    often = found.groupBy("host", "hash").agg(F.count_distinct("text").alias("n")).where(F.col("n") >= LEAST_PAGES).select("host", "hash")
-    return found.join(stored(often, "recurring"), ["host", "hash"]).groupBy("host", "code").agg(F.collect_set("hash").alias("template"))
+    schema = "host string, code long, text binary, elements array<struct<hash: long, kind: long>>"
+    found = stored(pages.select("host", "html", "code").mapInArrow(_hashes, schema).where("size(elements) > 0"), "elements")
+    found = found.select("host", "code", "text", F.inline("elements"))
+    counted = stored(found.groupBy("host", "hash", "kind").agg(F.count_distinct("text").alias("n")), "counts")
+    recurs = F.col("n") >= LEAST_PAGES
+    kinds = counted.where("kind != 0").groupBy("host", "kind").agg(F.sum(F.when(recurs, F.col("n"))).alias("recurring"), F.sum("n").alias("all"))
+    often = counted.where(recurs)
+    inside = often.join(kinds.where("2 * recurring >= all"), ["host", "kind"]).select("host", "hash")
+    often = stored(often.where("kind = 0").select("host", "hash").union(inside), "recurring")
+    return found.join(often, ["host", "hash"]).groupBy("host", "code").agg(F.collect_set("hash").alias("template"))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -109,3 +109,13 @@ def test_templates_of_a_large_site(spark):
     rows = [(n, "http://a.example/", f"<div>Story {n}</div>" + "<div>Notice</div>" * (n < 6)) for n in range(900)]
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {row.page_id: row.text for row in got} == {n: f"Story {n}" for n in range(900)}
+
+
+def test_notices_inside_articles_go(spark):
+    """What a site repeats in its articles is cut; what authors repeat stays."""
+    page = ("<{1}><h1>Story {0}</h1><p>Text {0}<h2>Sources</h2><p>Thank you.</p><div class=line>Line {0}</div><div class=line>Line {0}b</div>"
+            "<div class=line>Yes.</div><p class=hint>Tell your friends</p><div><p>Get our app</p></div></{1}>")
+    rows = [(n, f"http://{tag}.example/{n}", page.format(n, tag)) for tag in ("article", "main") for n in range(8)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 16
+    assert all(row.text == "Story {0}\nText {0}\nSources\nThank you.\nLine {0}\nLine {0}b\nYes.".format(row.page_id) for row in got)
