@@ -2,20 +2,23 @@
 
 A source that is to give r times its words first gives floor(r) whole copies of
 every document.  For the rest, documents are ranked by random odds divided by
-the odds of inclusion, and taken in that order until the source's target is
-reached.  Random numbers come from hashes, so reruns agree.
+the odds of inclusion, and taken in that order until one would overshoot the
+source's target.  Later ones that still fit fill the gap.  Random numbers come
+from hashes, so reruns agree.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.common import WORD, empty_if_null, small_table, stored
 
 BUCKETS = 4096
+FILLERS = 1000  # documents of a source looked at together to fill its gap
 
 
 @dataclass(frozen=True)
@@ -61,8 +64,34 @@ def pareto_rank(draw: Column, share: Column) -> Column:
     return draw * (1 - share) / (draw * (1 - share) + (1 - draw) * share)
 
 
-def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row per source with what decides about its documents.
+def fill_gaps(ranked: DataFrame, cuts: list[tuple[str | None, float, float]]) -> tuple[list[tuple[str | None, float]], dict[str | None, float]]:
+    """(source, draw) of the documents after the cut that still fit, taken by rank, and the words then missing by source.
+
+    ``cuts`` has source, last rank taken and words missing.
+    """
+    spark, picked = ranked.sparkSession, []
+    gaps = {source: gap for source, _, gap in cuts}
+    state = [(source, last, -1, gap) for source, last, gap in cuts if gap >= 1]
+    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    while state:
+        fitting = with_source(ranked.select("source", "size", "draw", "rank", "bucket"), small_table(
+            spark, state, "source string, last double, done long, gap double")).where("rank > last and bucket > done and size > 0 and size <= gap")
+        buckets = fitting.groupBy("source", "gap", "bucket").agg(F.sum("size").alias("words"), F.count("*").alias("n")).withColumns(
+            {"words": F.coalesce(F.sum("words").over(before), F.lit(0)), "n": F.coalesce(F.sum("n").over(before), F.lit(0))})
+        ends = {row.source: row.end for row in buckets.where((F.col("words") <= F.col("gap")) | (F.col("n") < FILLERS)).groupBy("source").agg(
+            F.max("bucket").alias("end")).collect()}
+        near = with_source(fitting, small_table(spark, list(ends.items()), "source string, end long")).where("bucket <= end")
+        rows = sorted(near.select("source", "rank", "draw", "size").collect(), key=lambda row: (row.source is None, row.source or "", row.rank, row.draw))
+        for (source, draw), same in groupby(rows, key=lambda row: (row.source, row.draw)):
+            if (size := sum(row.size for row in same)) <= gaps[source]:
+                gaps[source] -= size
+                picked.append((source, draw))
+        state = [(source, last, ends[source], gaps[source]) for source, last, *_ in state if source in ends and gaps[source] >= 1]
+    return picked, gaps
+
+
+def plan_mix(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
+    """One row per source with what decides about its documents, and the single documents taken after its cut.
 
     ``docs`` has doc_id, source, size and draw.  The driver holds a few numbers
     for each source.
@@ -85,19 +114,32 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     crossing = buckets.where("before <= rest").groupBy("source").agg(F.max_by(F.struct("bucket", "before"), "bucket").alias("at"))
     crossing = small_table(spark, crossing.select("source", "at.*").collect(), "source string, bucket long, before long")
     inside = with_source(ranked.drop("whole"), crossing.withColumnRenamed("bucket", "cut")).where("bucket = cut")
-    order = Window.partitionBy("source").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     taken = inside.withColumn("words", F.col("before") + F.sum("size").over(order)).where("words <= rest").groupBy("source").agg(
         F.max("rank").alias("last_rank"), F.max("words").alias("words"))
     cuts = {row.source: (row.last_rank, row.words) for row in taken.collect()}
     cuts = [(row.source, *cuts.get(row.source, (row.bucket / BUCKETS, row.before))) for row in crossing.collect()]
-    cuts = small_table(spark, cuts, "source string, last_rank double, words long")
+    rests = {row[0]: row[-1] for row in plan}
+    picked, gaps = fill_gaps(ranked, [(source, rank, rests[source] - words) for source, rank, words in cuts])
     # One more document, the one that comes closest to the words still missing.
-    gap = F.col("rest") - F.col("words")
-    closing = with_source(ranked, cuts).where("rank > last_rank").where(F.abs(gap - F.col("size")) < gap).groupBy("source").agg(
-        F.min(F.struct(F.abs(gap - F.col("size")), "rank")).getField("rank").alias("closing_rank"))
-    last, closing = {row.source: row.last_rank for row in cuts.collect()}, {row.source: row.closing_rank for row in closing.collect()}
-    return small_table(spark, [(*row, last.get(row[0], -1.0), closing.get(row[0], -1.0)) for row in plan],
-                                 f"{schema}, last_rank double, closing_rank double")
+    cut = small_table(spark, [(source, rank, gaps[source]) for source, rank, _ in cuts], "source string, last_rank double, gap double")
+    others = with_source(ranked, cut).where("rank > last_rank and size > 0 and size < 2 * gap")
+    others = with_picks(others, picks(spark, picked)).where("picked is null").groupBy("source", "gap", "draw").agg(F.sum("size").alias("size"))
+    off = F.abs(F.col("gap") - F.col("size"))
+    closing = others.where(off < F.col("gap")).groupBy("source").agg(F.min(F.struct(off, "draw")).getField("draw").alias("draw"))
+    picked += [(row.source, row.draw) for row in closing.collect()]
+    last = {source: rank for source, rank, _ in cuts}
+    return small_table(spark, [(*row, last.get(row[0], -1.0)) for row in plan], f"{schema}, last_rank double"), picks(spark, picked)
+
+
+def picks(spark: SparkSession, picked: list[tuple[str | None, float]]) -> DataFrame:
+    return small_table(spark, [(*pick, True) for pick in picked], "pick_source string, pick_draw double, picked boolean")
+
+
+def with_picks(docs: DataFrame, picked: DataFrame) -> DataFrame:
+    """Documents with a true ``picked`` if they are taken singly, else null."""
+    same = F.col("source").eqNullSafe(F.col("pick_source")) & (F.col("draw") == F.col("pick_draw"))
+    return docs.join(F.broadcast(picked), same, "left").drop("pick_source", "pick_draw")
 
 
 def with_source(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -107,7 +149,7 @@ def with_source(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def copies(plan_applied: DataFrame) -> Column:
     rank = pareto_rank(F.col("draw"), F.col("share"))
-    chosen = (F.col("share") > 0) & ((rank <= F.col("last_rank")) | (rank == F.col("closing_rank")))
+    chosen = (F.col("share") > 0) & ((rank <= F.col("last_rank")) | F.col("picked").isNotNull())
     return F.col("whole") + chosen.cast("int")
 
 
@@ -119,12 +161,15 @@ def mix_sizes(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     together; other columns are ignored.
     """
     rows = stored(sized(docs.select("doc_id", "source", "text"), mix.seed).drop("text"), "sizes")
-    planned = with_source(rows, plan_mix(rows, mix))
+    plan, picked = plan_mix(rows, mix)
+    planned = with_picks(with_source(rows, plan), picked)
     return planned.select("doc_id", "size", "source_size", "target", (copies(planned) * F.col("size")).alias("taken"))
 
 
 def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it."""
     rows = stored(sized(docs.select("doc_id", "source", "text"), mix.seed).drop("text"), "sizes")
-    drawn = with_source(sized(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"), mix.seed).drop("size"), plan_mix(rows, mix))
+    plan, picked = plan_mix(rows, mix)
+    drawn = with_source(sized(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"), mix.seed).drop("size"), plan)
+    drawn = with_picks(drawn, picked)
     return drawn.select("row", F.explode(F.array_repeat(F.lit(1), copies(drawn)))).select("row.*")

@@ -136,6 +136,13 @@ def test_mix_comes_near_its_targets(spark):
     assert len(got) == 5 and all(abs(row.taken - row.target) < 0.01 * row.target for row in got)
 
 
+def test_small_documents_fill_the_gap_before_a_long_one(spark):
+    rows = [(n, "w " * (5000 if n % 100 == 0 else 100 + n % 7), f"s{n // 100:02}") for n in range(2400)]
+    got = mix_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"), Mix(weights=(1,), share=0.5)).groupBy(
+        F.floor(F.col("doc_id") / 100)).agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(got) == 24 and all(abs(row.taken - row.target) <= 60 for row in got)
+
+
 def test_token_files(spark, docs, rows, tmp_path):
     path = tokenizer_path("word_bpe_49k.json")
     write_tokens(docs, str(tmp_path / "tokens"), path, 2)
