@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from larder.llm.common import empty_if_null
 
 VERSION = b"WARC/1.1\r\n"
+VERSIONS = re.compile(rb"WARC/1\.[01]\r\n")  # as long as VERSION
 END = "\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
 PAGES_A_FILE = 5000
@@ -99,6 +100,17 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def differs(stated: str, data: bytes) -> bool:
+    """Whether a labelled digest is not that of ``data``; one of an unknown algorithm or encoding is not checked."""
+    name, _, said = stated.strip().partition(":")
+    name, said = name.lower().replace("-", ""), said.strip().rstrip("=").upper()
+    if name not in {"md5", "sha1", "sha256", "sha384", "sha512"}:
+        return False
+    code = hashlib.new(name, data).digest()
+    forms = {code.hex().upper(), base64.b32encode(code).decode().rstrip("=")}
+    return len(said) in map(len, forms) and said not in forms
+
+
 def parse(data: bytes, at: int) -> tuple[dict | None, int, str]:
     """The record that starts at ``at``, where it ends, and what is wrong with it."""
     head_end = data.find(b"\r\n\r\n", at)
@@ -112,12 +124,12 @@ def parse(data: bytes, at: int) -> tuple[dict | None, int, str]:
     block = data[start:stop]
     if data[stop:stop + 4] != b"\r\n\r\n":
         return None, at, "no record end after the stated length"
-    if (said := fields.get(b"warc-block-digest", "").removeprefix("sha1:")) and said != digest(block):
+    if differs(fields.get(b"warc-block-digest", ""), block):
         return None, at, "block digest differs"
     http, _, payload = block.partition(b"\r\n\r\n") if "application/http" in fields.get(b"content-type", "") else (b"", b"", block)
     stated = {name.lower(): value for name, value in HEADER.findall(http + b"\r\n")}.get(b"content-length", b"")
     kind, name = fields.get(b"warc-type"), fields.get(b"warc-payload-digest", "").removeprefix("sha1:")
-    if kind != "revisit" and name and name != digest(payload):
+    if kind != "revisit" and differs(fields.get(b"warc-payload-digest", ""), payload):
         return None, at, "payload digest differs"
     return {"record_id": fields.get(b"warc-record-id"), "record_type": kind, "uri": fields.get(b"warc-target-uri"),
             "payload_digest": name or digest(payload), "refers_to": fields.get(b"warc-refers-to"),
@@ -128,15 +140,14 @@ def salvage(data: bytes) -> Iterator[dict]:
     """All valid records of an archive's content, and a row with ``problem`` for each gap between them."""
     at = 0
     while at < len(data):
-        record, stop, problem = parse(data, at) if data.startswith(VERSION, at) else (None, at, "no version line")
+        record, stop, problem = parse(data, at) if VERSIONS.match(data, at) else (None, at, "no version line")
         if record:
             yield record | {"offset": at, "length": stop - at}
             at = stop
             continue
-        after = data.find(VERSION, at + 1)
-        while after >= 0 and parse(data, after)[0] is None:  # a version line inside a payload or another damaged record
-            after = data.find(VERSION, after + 1)
-        after = len(data) if after < 0 else after
+        # A version line may also be inside a payload or start another damaged record.
+        starts = (found.start() for found in VERSIONS.finditer(data, at + 1))
+        after = next((start for start in starts if parse(data, start)[0]), len(data))
         yield {"offset": at, "length": after - at, "problem": problem}
         at = after
 

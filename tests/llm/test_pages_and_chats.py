@@ -1,6 +1,7 @@
 """Chats, web archives and page texts on small, made-up inputs."""
 
 import gzip
+import hashlib
 
 from larder.llm.chat import PART_TYPE, format_chats, loss_text, read_turns
 from larder.llm.html_text import extract_pages, main_text
@@ -68,6 +69,15 @@ def test_damaged_archives(spark, tmp_path):
     assert {bytes(row.payload) for row in back} == {b"page 0", b"page 2", b"page 3", b"page 4", b"page 5"}
 
 
+def test_archives_of_other_writers():
+    """Version 1.0 and digests in hex or of unknown kinds are valid; a wrong digest is not."""
+    record = "WARC/1.{}\r\nWARC-Type: resource\r\nWARC-Block-Digest: {}\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    code = hashlib.sha256(b"abc").hexdigest()
+    good = [(0, f"sha256:{code}"), (1, "sha1:" + hashlib.sha1(b"abc").hexdigest()), (0, "blake9:xyz"), (0, "sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5")]
+    data = "".join(record.format(*said) for said in [*good, (0, f"sha256:{code[::-1]}")]).encode()
+    assert [row.get("problem") for row in salvage(data)] == [None] * 4 + ["block digest differs"]
+
+
 def test_main_text():
     page = """<title>T</title><header>Site</header><nav><ul><li><a href=x>Menu</a></ul></nav><article><header><h1>Head &amp; more</h1></header>
       <p><b>One<br>two <p>a &lt; b&nbsp;c<script>var t="</p>"</script><form>Search</form><ul><li>i<li>ii</ul><div class="share-bar social">Share</div>
