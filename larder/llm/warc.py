@@ -1,14 +1,16 @@
 """Web archives: writing pages as WARC records and reading damaged archives.
 
-A WARC record ends with two empty lines, so Spark's text writer can write
-archives with those as line ends, whole or not at all, on any store.  The reader
-checks each record.  Where a check fails it looks for the next valid record and
-reports the bytes it had to skip.
+Each record is a gzip member of its own, so damage to one leaves the others
+readable.  A member ends with a zero byte, the highest of its content's size, so
+Spark's text writer can write archives with that as line end, on any store.  The
+reader checks each record.  Where a check fails it looks for the next valid
+record and reports the bytes it had to skip.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -27,6 +29,7 @@ VERSION = b"WARC/1.1\r\n"
 VERSIONS = re.compile(rb"WARC/1\.[01]\r\n")  # as long as VERSION
 END = "\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
+NOTHING = gzip.compress(b"", mtime=0)
 PAGES_A_FILE = 5000
 RECORD = ("file string, offset long, length long, problem string, record_id string, record_type string, uri string, "
           "payload_digest string, refers_to string, payload_bytes long, payload binary")
@@ -44,6 +47,26 @@ def page_name(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, a zero."""
+    for batch in batches:
+        members = (gzip.compress(record, 6, mtime=0) for record in batch.column(0).to_pylist())
+        # From 16 MB on the size's highest byte isn't zero; an empty member after it ends with one.
+        ends = [(member if member[-1] == 0 else member + NOTHING)[:-1] for member in members]
+        yield pa.RecordBatch.from_arrays([pa.array(ends, pa.binary())], ["value"])
+
+
+def name_archives(spark: SparkSession, path: str) -> None:
+    """Give the files just written to ``path`` the usual ending of compressed archives."""
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = paths(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for file in store.listStatus(folder):
+        name = file.getPath().getName()
+        if name.endswith(".txt") and not store.rename(file.getPath(), paths(folder, name.removesuffix(".txt") + ".warc.gz")):
+            raise OSError(f"{file.getPath()} can't be renamed")
+
+
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write one record for each row (page_id, url, html) to archives in ``path``.
 
@@ -75,25 +98,46 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         page_name(F.col("first_id")), F.lit("\r\n"))).otherwise("")
     head = F.concat(F.lit(VERSION.decode()), *(F.concat(name, F.lit(": "), value, F.lit("\r\n")) for name, value in lines), seen)
     joined = rows.join(first, "digest", "left").withColumn("block", block)
-    records = joined.select(F.concat(head, F.lit("\r\n"), "block").alias("value"))
-    records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", PAGES_A_FILE).text(path)
+    records = joined.select(F.concat(head, F.lit("\r\n"), "block", F.lit(END)).cast("binary").alias("value"))
+    members = records.mapInArrow(_members, "value binary").select(F.col("value").cast("string"))
+    members.write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", PAGES_A_FILE).text(path)
+    name_archives(pages.sparkSession, path)
 
 
-def unzip(data: bytes) -> Iterator[tuple[int, bytes]]:
-    """(offset, content) of each gzip member; a damaged one gives what can be read of it."""
-    at = data.find(GZIP)
-    while at >= 0:
-        member, found = zlib.decompressobj(wbits=31), []
+def inflate(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """What the gzip member at ``at`` holds up to its end or damage, where that is, and whether it is whole."""
+    member, found, step = zlib.decompressobj(wbits=31), [], 1 << 12
+    while at < len(data) and not member.eof:
+        before = member.copy()
         try:
-            for start in range(at, len(data), 1 << 16):
-                found.append(member.decompress(data[start:start + (1 << 16)]))
-                if member.eof:
-                    break
-            after = min(len(data), start + (1 << 16)) - len(member.unused_data)
-        except zlib.error:
-            after = at + 1
-        yield at, b"".join(found)
-        at = data.find(GZIP, after)
+            found.append(member.decompress(data[at:at + step]))
+            at = min(len(data), at + step)
+        except zlib.error:  # gives nothing of this step, so take smaller ones up to the damage
+            if step == 1:
+                return b"".join(found), at, False
+            member, step = before, step >> 4
+    return b"".join(found), at - len(member.unused_data), member.eof
+
+
+def unzip(data: bytes) -> Iterator[tuple[int, int, bytes, bool]]:
+    """(offset, length, content, whole) of each gzip member; a damaged one reaches to the next that holds a record."""
+    at = 0
+    while at < len(data):
+        content, stop, whole = inflate(data, at) if data.startswith(GZIP, at) else (b"", at, False)
+        if not whole:
+            stop = data.find(GZIP, at + 1)
+            while stop >= 0 and not VERSIONS.search(inflate(data, stop)[0]):
+                stop = data.find(GZIP, stop + 1)
+            stop = len(data) if stop < 0 else stop
+        yield at, stop - at, content, whole
+        at = stop
+
+
+def zipped(name: str, data: bytes) -> bool:
+    """Whether an archive is compressed, even if its start is damaged."""
+    if VERSIONS.match(data):
+        return False
+    return data.startswith(GZIP) or name.endswith(".gz") or GZIP in data and not VERSIONS.search(data)
 
 
 def digest(data: bytes) -> str:
@@ -156,16 +200,19 @@ def _read(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.R
     for batch in batches:
         for name, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             data = data.as_py()
-            for start, content in unzip(data) if data.startswith(GZIP) else [(0, data)]:
-                rows, size = [], 0
+            rows, size = [], 0
+            for start, length, content, whole in unzip(data) if zipped(name, data) else [(0, len(data), data, True)]:
                 for row in salvage(content):
-                    rows.append(row | {"file": name, "offset": start if start else row["offset"]})
-                    size += row["length"]
+                    if whole or not row.get("problem"):
+                        rows.append(row | {"file": name, "offset": start if start else row["offset"]})
+                        size += row["length"]
                     if size > 1 << 22:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
+                if not whole:
+                    rows.append({"file": name, "offset": start, "length": length, "problem": "damaged gzip member"})
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -173,7 +220,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     A record has a null ``problem``.  A gap has only file, offset and length in
     the unpacked archive, and the first problem met there.  In archives with a
-    gzip member for each record, the offset is the member's.
+    gzip member for each record, the offset is the member's.  For a damaged
+    member, offset and length are those of its compressed bytes.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(partial(_read, schema=to_arrow_schema(StructType.fromDDL(RECORD))), RECORD)

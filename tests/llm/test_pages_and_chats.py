@@ -5,7 +5,7 @@ import hashlib
 
 from larder.llm.chat import PART_TYPE, format_chats, loss_text, read_turns
 from larder.llm.html_text import extract_pages, main_text
-from larder.llm.warc import archive_pages, read_archives, salvage, write_archives
+from larder.llm.warc import archive_pages, read_archives, salvage, unzip, write_archives
 from pyspark.sql import functions as F
 
 # Made-up texts with control strings of chat templates, whole, escaped and cut in two.
@@ -69,6 +69,29 @@ def test_damaged_archives(spark, tmp_path):
     assert {bytes(row.payload) for row in back} == {b"page 0", b"page 2", b"page 3", b"page 4", b"page 5"}
 
 
+def test_damaged_compressed_archives(spark, tmp_path):
+    """Damage costs the records it hits, wherever it is, and is reported in compressed bytes."""
+    pages = spark.range(6).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("page "), "id").alias("html")).coalesce(1)
+    write_archives(pages, str(tmp_path / "good"))
+    data = next((tmp_path / "good").glob("*.gz")).read_bytes()
+    members = list(unzip(data))
+    assert len(members) == 6 and all(whole for *_, whole in members)
+    hurt = bytearray(data)  # deliberately corrupted
+    hurt[:3] = b"???"
+    at, length, *_ = members[3]
+    hurt[at + 30:at + 60] = b"\xff" * 30
+    (tmp_path / "hurt.warc.gz").write_bytes(hurt)
+    # One member for all records, damaged in its last bytes.
+    text = gzip.decompress(data)
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(text)[:-12] + b"\xff" * 12)
+    rows = read_archives(spark, str(tmp_path / "*.warc.gz")).collect()
+    of = lambda name: [row for row in rows if row.file.endswith(name)]
+    assert [bytes(row.payload) for row in of("hurt.warc.gz") if not row.problem] == [b"page 1", b"page 2", b"page 4", b"page 5"]
+    assert [(row.offset, row.length) for row in of("hurt.warc.gz") if row.problem] == [(0, members[0][1]), (at, length)]
+    assert [bytes(row.payload) for row in of("one.warc.gz") if not row.problem][:5] == [b"page %d" % n for n in range(5)]
+    assert [row.offset for row in of("one.warc.gz") if row.problem] == [0]
+
+
 def test_archives_of_other_writers():
     """Version 1.0 and digests in hex or of unknown kinds are valid; a wrong digest is not."""
     record = "WARC/1.{}\r\nWARC-Type: resource\r\nWARC-Block-Digest: {}\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
