@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import stored, utf8
+from larder.llm.common import stored
 from larder.llm.encode import ID_BYTES, encode_all
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -33,7 +33,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacit
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     for batch in batches:
         rows = []
-        for doc, ids in zip(batch.column(0).to_pylist(), encode_all(tokenizer, utf8(batch.column(1))), strict=True):
+        for doc, ids in zip(batch.column(0).to_pylist(), encode_all(tokenizer, batch.column(1)), strict=True):
             ids += end
             n = len(ids) // ID_BYTES
             stops = range(n % capacity or capacity, n + 1, capacity)  # the first piece takes what is over

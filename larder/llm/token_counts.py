@@ -19,12 +19,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common import utf8
-from larder.llm.encode import by_size, forget_rare
 
 # Published split pattern of the byte-level vocabulary, with white space as Unicode has it.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
                       r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
 NEVER = np.iinfo(np.int64).max
+KEPT_UNITS = 600_000  # about 90 MB
+
+
+def by_size(texts: list[bytes], limit: int = 1 << 20) -> Iterator[slice]:
+    """Slices of the list with about ``limit`` bytes each."""
+    start = size = 0
+    for at, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= limit or at == len(texts):
+            yield slice(start, at)
+            start, size = at, 0
+
+
+def forget_rare(known: dict, units: set[bytes]) -> None:
+    """Once too much is kept, keep only what the present texts use again."""
+    if len(known) + len(units) > KEPT_UNITS:
+        again = {unit: known[unit] for unit in units if unit in known}
+        known.clear()
+        known.update(again)
 
 
 def byte_symbols() -> list[str]:

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from larder.llm.common import utf8
 from larder.llm.encode import ID_BYTES, encode_all
 
 BLOCK_IDS = 1 << 16
@@ -61,7 +60,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, sche
         return pa.RecordBatch.from_pylist([row], schema)
 
     for batch in batches:
-        for doc, found in zip(batch.column(0).to_pylist(), encode_all(tokenizer, utf8(batch.column(1))), strict=True):
+        for doc, found in zip(batch.column(0).to_pylist(), encode_all(tokenizer, batch.column(1)), strict=True):
             docs.append(doc)
             ids.append(found + end)
             size += len(ids[-1]) // ID_BYTES
