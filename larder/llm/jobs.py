@@ -14,6 +14,7 @@ from larder.llm.exact_dedup import exact_duplicates
 from larder.llm.html_text import extract_pages
 from larder.llm.mixing import mix_sizes
 from larder.llm.packing import pack_documents
+from larder.llm.pii import count_personal_data
 from larder.llm.quality import judge_quality
 from larder.llm.simhash import near_duplicates
 from larder.llm.token_counts import count_tokens
@@ -69,3 +70,8 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each page."""
     return extract_pages(read(spark, root, "pages"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data found in each document."""
+    return count_personal_data(read(spark, root, "documents"))
