@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from larder.llm.common import slices, stored
 
 LETTERS = "A-Za-zÀ-ÿ"
-BATCH_BYTES = 1 << 24
+BATCH_BYTES = 1 << 22
 PLACE_WORDS = 50_000  # words with one half in common that are indexed together; more are dealt out over several places
-TASK_ROWS = 200_000
-ASKED = 20_000  # words looked for at once
+TASK_ROWS = 80_000
+ASKED = 8_000  # words looked for at once
 
 
 def _counts(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
