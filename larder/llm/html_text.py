@@ -43,7 +43,8 @@ BESIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "cookie-bar", "cookie-consent", "cookie-notice", "disqus-thread", "main-menu", "main-nav", "nav-menu", "newsletter-signup",
                 "page-footer", "post-comments", "related-articles", "related-posts", "share-bar", "share-buttons", "share-links", "side-bar",
                 "site-footer", "site-nav", "site-navigation", "social-links", "social-share", "subscribe-form", "widget-area"}
-NAMED = {"div", "section", "ul", "ol", "p", "span", "header", "table", "article", "figure", "dl"}
+NAMED = {"div", "section", "ul", "ol", "p", "header", "table", "article", "figure", "dl"}
+VERBATIM = {"pre", "code"}  # whatever its markup is called, all of it belongs to the text
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # An author's own repeated text, if without a class or id.
 PLAIN = {"p", "li", "dt", "dd", "td", "th", "tr", "tbody", "thead", "tfoot", "blockquote", "pre", "figcaption", "caption", "summary", "legend"}
@@ -58,7 +59,7 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
     def has(self, tags: set[str]) -> bool:
-        return any(isinstance(child, Element) and (child.tag in tags or child.has(tags)) for child in self.children)
+        return any(element.tag in tags for element in elements(self))
 
 
 class Tree(HTMLParser):
@@ -88,6 +89,9 @@ class Tree(HTMLParser):
         names = frozenset(f"{given.get('class') or ''} {given.get('id') or ''}".lower().replace("_", "-").split())
         beside = tag in BESIDE or (given.get("role") or "").lower() in BESIDE_ROLES or "hidden" in given
         named = not beside and tag in NAMED and not names.isdisjoint(BESIDE_NAMES)
+        if beside or named:
+            inside = not VERBATIM.isdisjoint(part.tag for part in self.open)
+            beside, named = beside and not inside, named and not inside
         element = Element(tag, names, beside or named, named)
         if tag == "main" or tag == "h1" and not self.titled:
             self.titled |= tag == "h1"
