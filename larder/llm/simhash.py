@@ -10,7 +10,7 @@ chain; the growing budgets then rule out most pairs before the full comparison.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -24,7 +24,7 @@ from larder.llm.graph import connected_components
 
 BITS = 64
 SEGMENTS = 7
-CROWD = 32  # from so many fingerprints on, a meeting place is searched by neighbours instead of pairs
+CROWD = 32  # from so many fingerprints on, a place's chains are followed further before pairs are compared
 HASH_SEED = 42
 
 
@@ -68,33 +68,53 @@ def within_budget(difference: Column, start: Column, distance: int) -> Column:
     return reduce(Column.__and__, checks)
 
 
+def one_bit_off(value: Column, bits: Iterable[int]) -> Column:
+    """The value and all that differ from it in one of ``bits``."""
+    flips = [0, *(1 << bit for bit in bits)]
+    return F.array(*(value.bitwiseXOR(F.lit(flip - (1 << BITS) if flip >> (BITS - 1) else flip)) for flip in flips))
+
+
+def meetings(visits: DataFrame, label: str) -> DataFrame:
+    """The visits (at, part, print) to places that more than one fingerprint visits, and their number n."""
+    crowds = visits.groupBy("at", "part").agg(F.count("*").alias("n")).where("n > 1")
+    return stored(visits.join(crowds, ["at", "part"]), label)
+
+
+def compared(met: DataFrame, distance: int) -> DataFrame:
+    """Pairs (a, b) of one place that are close; each chain must keep to its budget first."""
+    difference = F.col("a").bitwiseXOR(F.col("b"))
+    pairs = met.select("at", "part", F.col("print").alias("a")).join(met.select("at", "part", F.col("print").alias("b")), ["at", "part"])
+    return pairs.where(F.col("a") < F.col("b")).where(within_budget(difference, F.col("at"), distance)).where(
+        F.bit_count(difference) <= distance).select("a", "b")
+
+
 def close_prints(prints: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that join all fingerprints up to ``distance`` bits apart.
 
-    ``prints`` has distinct values in column ``print``.  Where few meet, each
-    close pair is a link.  Where many meet (a large group of near copies), each
-    fingerprint visits itself and its 64 one-bit neighbours, and all that share
-    a visited value are linked to the smallest of them: any two of them are at
-    most two bits apart, and any two that close share a value.  That takes 65
-    rows for a fingerprint, however large the crowd.
+    ``prints`` has distinct values in column ``print``.  They meet by the segments
+    of a chain that must be equal.  Where many meet, the chain goes on: its next
+    segment may differ in one bit, so each fingerprint visits the places of its own
+    value there and of all one bit off.  Where still many meet, they are near
+    copies, and the chain goes round the whole ring: all that share a value one bit
+    off are linked to the smallest of them, since any two of them are at most two
+    bits apart, and any two that close share such a value.  So a crowd of any size
+    costs a limited number of rows for each fingerprint.
     """
     if distance != 2:
         raise ValueError("links are found for a distance of two bits")
     segments, equal = ring(distance)
     places = F.array(*(F.struct(F.lit(at).alias("at"), F.col("print").bitwiseAND(F.lit(chain_mask(at, equal, segments))).alias("part"))
                        for at in range(SEGMENTS)))
-    visits = prints.select("print", F.inline(places))
-    crowds = visits.groupBy("at", "part").agg(F.count("*").alias("n")).where("n > 1")
-    met = stored(visits.join(crowds, ["at", "part"]), "meetings")
-    few = met.where(F.col("n") < CROWD)
-    difference = F.col("a").bitwiseXOR(F.col("b"))
-    pairs = (few.select("at", "part", F.col("print").alias("a")).join(few.select("at", "part", F.col("print").alias("b")), ["at", "part"])
-             .where(F.col("a") < F.col("b")).where(within_budget(difference, F.col("at"), distance))
-             .where(F.bit_count(difference) <= distance).select("a", "b"))
-    crowd = met.where(F.col("n") >= CROWD).select("print").distinct()
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(chain_bit - (1 << BITS) if chain_bit >> (BITS - 1) else chain_bit)
-                                              for chain_bit in (1 << bit for bit in range(BITS))))
-    near = crowd.select("print", F.explode(F.transform(flips, lambda flip: F.col("print").bitwiseXOR(flip))).alias("value"))
+    met = meetings(prints.select("print", F.inline(places)), "meetings")
+    longer = None
+    for at in range(SEGMENTS):
+        low, width = segments[(at + equal) % SEGMENTS]
+        values = one_bit_off(F.col("print").bitwiseAND(F.lit(chain_mask(at, equal + 1, segments))), range(low, low + width))
+        longer = F.when(F.col("at") == at, values) if longer is None else longer.when(F.col("at") == at, values)
+    further = meetings(met.where(F.col("n") >= CROWD).select("at", "print", F.explode(longer).alias("part")), "longer-chains")
+    pairs = compared(met.where(F.col("n") < CROWD), distance).union(compared(further.where(F.col("n") < CROWD), distance))
+    crowd = further.where(F.col("n") >= CROWD).select("print").distinct()
+    near = crowd.select("print", F.explode(one_bit_off(F.col("print"), range(BITS))).alias("value"))
     least = near.groupBy("value").agg(F.min("print").alias("a"), F.count("*").alias("n")).where("n > 1")
     stars = near.join(least, "value").where("a != print").select("a", F.col("print").alias("b"))
     return pairs.union(stars).distinct()
@@ -125,4 +145,5 @@ def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFra
     """
     firsts = near_duplicates(docs, shingle, distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     firsts = firsts.select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("row.*")
