@@ -3,14 +3,16 @@
 A source that is to give r times its words first gives floor(r) whole copies of
 every document.  For the rest, documents are ranked by random odds divided by
 the odds of inclusion, and taken in that order until one would overshoot the
-source's target.  Later ones that still fit fill the gap.  Random numbers come
-from hashes, so reruns agree.
+source's target.  Later ones that still fit fill the gap.  Odds of inclusion grow
+with a document's size, so that a long one is rather taken early than left to
+overshoot at the end.  Random numbers come from hashes, so reruns agree.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from larder.llm.common import WORD, empty_if_null, small_table, stored
 
 BUCKETS = 4096
-FILLERS = 1000  # documents of a source looked at together to fill its gap
+TOGETHER = 1000  # documents of a source that the driver looks at together near its cut
 
 
 @dataclass(frozen=True)
@@ -27,11 +29,13 @@ class Mix:
 
     Sources, ordered by name with null last, get ``weights`` in turn; together
     they give ``share`` times the corpus, none more than ``copies`` times itself.
+    A document's odds of inclusion grow with its size to the power ``lean``.
     """
 
     weights: tuple[float, ...] = (5, 2, 1)
     share: float = 1.5
     copies: int = 2
+    lean: float = 0.5
     seed: int = 20
 
 
@@ -59,34 +63,70 @@ def sized(docs: DataFrame, seed: int) -> DataFrame:
     return docs.withColumns({"size": F.regexp_count(text, F.lit(WORD)).cast("long"), "draw": draw})
 
 
-def pareto_rank(draw: Column, share: Column) -> Column:
-    """Random odds by inclusion odds, squeezed into 0 to 1; the cut is near one half."""
-    return draw * (1 - share) / (draw * (1 - share) + (1 - draw) * share)
+def pareto_rank(lean: float) -> Column:
+    """Random odds by the document's odds of inclusion, squeezed into 0 to 1."""
+    own = F.col("share") * F.pow(F.greatest("size", F.lit(1)) / F.greatest("mean_size", F.lit(1.0)), F.lit(lean))
+    odds = (1 - F.col("share")) * F.col("draw") / (1 - F.col("draw"))
+    return odds / (odds + own)
 
 
-def fill_gaps(ranked: DataFrame, cuts: list[tuple[str | None, float, float]]) -> tuple[list[tuple[str | None, float]], dict[str | None, float]]:
-    """(source, draw) of the documents after the cut that still fit, taken by rank, and the words then missing by source.
+def find_cuts(ranked: DataFrame, rests: dict[str | None, float]) -> dict[str | None, tuple[float, float]]:
+    """Last rank taken of each source, and the words then missing, if documents are taken by rank until one overshoots.
 
-    ``cuts`` has source, last rank taken and words missing.
+    Each round looks closer at the stretch of ranks in which a source reaches its
+    target, until few documents lie there.
     """
+    spark, cuts = ranked.sparkSession, {}
+    state = [(source, 0.0, 1.0, rest) for source, rest in rests.items() if rest >= 1]
+    schema = "source string, low double, width double, gap double"
+    up_to = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    while state:
+        near = with_source(ranked.select("source", "size", "rank"), small_table(spark, state, schema)).where("rank >= low and rank < low + width")
+        buckets = near.withColumn("bucket", F.floor((F.col("rank") - F.col("low")) / F.col("width") * BUCKETS)).groupBy("source", "gap", "bucket").agg(
+            F.sum("size").alias("words"), F.count_distinct("rank").alias("n"), F.min("rank").alias("first"), F.max("rank").alias("last")).withColumn(
+            "before", F.coalesce(F.sum("words").over(up_to), F.lit(0)))
+        crossing = {row.source: row.at for row in buckets.where("before <= gap").groupBy("source").agg(
+            F.max_by(F.struct("first", "last", "before", "words", "n"), "bucket").alias("at")).collect()}
+        few, further = [], []
+        for source, low, _, gap in state:
+            if source not in crossing:
+                cuts[source] = low, gap
+            elif (at := crossing[source]).before + at.words <= gap:
+                cuts[source] = at.last, gap - at.before - at.words
+            else:
+                width = math.nextafter(at.last, 2) - at.first
+                (few if at.n <= TOGETHER else further).append((source, at.first, width, gap - at.before))
+        inside = with_source(ranked.select("source", "size", "rank"), small_table(spark, few, schema)).where("rank >= low and rank < low + width")
+        by_rank = defaultdict(list)
+        for row in inside.groupBy("source", "rank").agg(F.sum("size").alias("size")).orderBy("rank").collect() if few else []:
+            by_rank[row.source].append(row)
+        for source, first, _, gap in few:
+            last = math.nextafter(first, -1)
+            for row in by_rank[source]:
+                if row.size > gap:
+                    break
+                last, gap = row.rank, gap - row.size
+            cuts[source] = last, gap
+        state = further
+    return cuts
+
+
+def fill_gaps(ranked: DataFrame, cuts: dict[str | None, tuple[float, float]]) -> tuple[list[tuple[str | None, float]], dict[str | None, float]]:
+    """(source, draw) of the documents after the cut that still fit, taken by rank, and the words then missing by source."""
     spark, picked = ranked.sparkSession, []
-    gaps = {source: gap for source, _, gap in cuts}
-    state = [(source, last, -1, gap) for source, last, gap in cuts if gap >= 1]
-    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = {source: gap for source, (_, gap) in cuts.items()}
+    state = [(source, last, gap) for source, (last, gap) in cuts.items() if gap >= 1]
+    in_turn = Window.partitionBy("source").orderBy("rank", "draw")
     while state:
-        fitting = with_source(ranked.select("source", "size", "draw", "rank", "bucket"), small_table(
-            spark, state, "source string, last double, done long, gap double")).where("rank > last and bucket > done and size > 0 and size <= gap")
-        buckets = fitting.groupBy("source", "gap", "bucket").agg(F.sum("size").alias("words"), F.count("*").alias("n")).withColumns(
-            {"words": F.coalesce(F.sum("words").over(before), F.lit(0)), "n": F.coalesce(F.sum("n").over(before), F.lit(0))})
-        ends = {row.source: row.end for row in buckets.where((F.col("words") <= F.col("gap")) | (F.col("n") < FILLERS)).groupBy("source").agg(
-            F.max("bucket").alias("end")).collect()}
-        near = with_source(fitting, small_table(spark, list(ends.items()), "source string, end long")).where("bucket <= end")
-        rows = sorted(near.select("source", "rank", "draw", "size").collect(), key=lambda row: (row.source is None, row.source or "", row.rank, row.draw))
-        for (source, draw), same in groupby(rows, key=lambda row: (row.source, row.draw)):
-            if (size := sum(row.size for row in same)) <= gaps[source]:
-                gaps[source] -= size
-                picked.append((source, draw))
-        state = [(source, last, ends[source], gaps[source]) for source, last, *_ in state if source in ends and gaps[source] >= 1]
+        fitting = with_source(ranked.select("source", "size", "draw", "rank"), small_table(spark, state, "source string, last double, gap double")).where(
+            "rank > last and size > 0 and size <= gap").groupBy("source", "rank", "draw").agg(F.sum("size").alias("size"))
+        rows = defaultdict(list)
+        for row in fitting.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= TOGETHER).orderBy("turn").collect():
+            rows[row.source].append(row)
+            if row.size <= gaps[row.source]:
+                gaps[row.source] -= row.size
+                picked.append((row.source, row.draw))
+        state = [(source, found[-1].rank, gaps[source]) for source, found in rows.items() if len(found) == TOGETHER and gaps[source] >= 1]
     return picked, gaps
 
 
@@ -94,41 +134,28 @@ def plan_mix(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
     """One row per source with what decides about its documents, and the single documents taken after its cut.
 
     ``docs`` has doc_id, source, size and draw.  The driver holds a few numbers
-    for each source.
+    for each source and up to ``TOGETHER`` documents near its cut.
     """
     spark = docs.sparkSession
-    sources = docs.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
+    sources = docs.groupBy("source").agg(F.sum("size").alias("size"), F.avg("size").alias("mean")).orderBy(F.col("source").asc_nulls_last()).collect()
     plan = []
-    for (source, size), target in zip(sources, targets([row.size for row in sources], mix), strict=True):
+    for (source, size, mean), target in zip(sources, targets([row.size for row in sources], mix), strict=True):
         ratio = target / size if size else 0.0
         whole = int(ratio + 1e-9)
-        plan.append((source, size, target, whole, max(0.0, ratio - whole), max(0.0, target - whole * size)))
-    schema = "source string, source_size long, target double, whole int, share double, rest double"
-    shares = small_table(spark, plan, schema)
-    ranked = with_source(docs.select("doc_id", "source", "size", "draw"), shares).where("share > 0").withColumn(
-        "rank", pareto_rank(F.col("draw"), F.col("share"))).withColumn("bucket", F.floor(F.col("rank") * BUCKETS))
-    # Words before each bucket of ranks, then exact places within the bucket that crosses the target.
-    up_to = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = ranked.groupBy("source", "rest", "bucket").agg(F.sum("size").alias("words")).withColumn(
-        "before", F.coalesce(F.sum("words").over(up_to), F.lit(0)))
-    crossing = buckets.where("before <= rest").groupBy("source").agg(F.max_by(F.struct("bucket", "before"), "bucket").alias("at"))
-    crossing = small_table(spark, crossing.select("source", "at.*").collect(), "source string, bucket long, before long")
-    inside = with_source(ranked.drop("whole"), crossing.withColumnRenamed("bucket", "cut")).where("bucket = cut")
-    order = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    taken = inside.withColumn("words", F.col("before") + F.sum("size").over(order)).where("words <= rest").groupBy("source").agg(
-        F.max("rank").alias("last_rank"), F.max("words").alias("words"))
-    cuts = {row.source: (row.last_rank, row.words) for row in taken.collect()}
-    cuts = [(row.source, *cuts.get(row.source, (row.bucket / BUCKETS, row.before))) for row in crossing.collect()]
-    rests = {row[0]: row[-1] for row in plan}
-    picked, gaps = fill_gaps(ranked, [(source, rank, rests[source] - words) for source, rank, words in cuts])
+        plan.append((source, size, target, whole, max(0.0, ratio - whole), mean))
+    schema = "source string, source_size long, target double, whole int, share double, mean_size double"
+    ranked = with_source(docs.select("doc_id", "source", "size", "draw"), small_table(spark, plan, schema)).where("share > 0").withColumn(
+        "rank", pareto_rank(mix.lean))
+    cuts = find_cuts(ranked, {source: target - whole * size for source, size, target, whole, share, _ in plan if share})
+    picked, gaps = fill_gaps(ranked, cuts)
     # One more document, the one that comes closest to the words still missing.
-    cut = small_table(spark, [(source, rank, gaps[source]) for source, rank, _ in cuts], "source string, last_rank double, gap double")
+    cut = small_table(spark, [(source, rank, gaps[source]) for source, (rank, _) in cuts.items()], "source string, last_rank double, gap double")
     others = with_source(ranked, cut).where("rank > last_rank and size > 0 and size < 2 * gap")
     others = with_picks(others, picks(spark, picked)).where("picked is null").groupBy("source", "gap", "draw").agg(F.sum("size").alias("size"))
     off = F.abs(F.col("gap") - F.col("size"))
     closing = others.where(off < F.col("gap")).groupBy("source").agg(F.min(F.struct(off, "draw")).getField("draw").alias("draw"))
     picked += [(row.source, row.draw) for row in closing.collect()]
-    last = {source: rank for source, rank, _ in cuts}
+    last = {source: rank for source, (rank, _) in cuts.items()}
     return small_table(spark, [(*row, last.get(row[0], -1.0)) for row in plan], f"{schema}, last_rank double"), picks(spark, picked)
 
 
@@ -139,7 +166,7 @@ def picks(spark: SparkSession, picked: list[tuple[str | None, float]]) -> DataFr
 def with_picks(docs: DataFrame, picked: DataFrame) -> DataFrame:
     """Documents with a true ``picked`` if they are taken singly, else null."""
     same = F.col("source").eqNullSafe(F.col("pick_source")) & (F.col("draw") == F.col("pick_draw"))
-    return docs.join(F.broadcast(picked), same, "left").drop("pick_source", "pick_draw")
+    return docs.join(picked, same, "left").drop("pick_source", "pick_draw")
 
 
 def with_source(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -147,9 +174,9 @@ def with_source(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return docs.join(plan.withColumnRenamed("source", "plan_source"), F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
 
 
-def copies(plan_applied: DataFrame) -> Column:
-    rank = pareto_rank(F.col("draw"), F.col("share"))
-    chosen = (F.col("share") > 0) & ((rank <= F.col("last_rank")) | F.col("picked").isNotNull())
+def copies(mix: Mix) -> Column:
+    """How often the mix takes a document, in rows joined with the plan."""
+    chosen = (F.col("share") > 0) & ((pareto_rank(mix.lean) <= F.col("last_rank")) | F.col("picked").isNotNull())
     return F.col("whole") + chosen.cast("int")
 
 
@@ -163,13 +190,13 @@ def mix_sizes(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     rows = stored(sized(docs.select("doc_id", "source", "text"), mix.seed).drop("text"), "sizes")
     plan, picked = plan_mix(rows, mix)
     planned = with_picks(with_source(rows, plan), picked)
-    return planned.select("doc_id", "size", "source_size", "target", (copies(planned) * F.col("size")).alias("taken"))
+    return planned.select("doc_id", "size", "source_size", "target", (copies(mix) * F.col("size")).alias("taken"))
 
 
 def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it."""
     rows = stored(sized(docs.select("doc_id", "source", "text"), mix.seed).drop("text"), "sizes")
     plan, picked = plan_mix(rows, mix)
-    drawn = with_source(sized(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"), mix.seed).drop("size"), plan)
+    drawn = with_source(sized(docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"), mix.seed), plan)
     drawn = with_picks(drawn, picked)
-    return drawn.select("row", F.explode(F.array_repeat(F.lit(1), copies(drawn)))).select("row.*")
+    return drawn.select("row", F.explode(F.array_repeat(F.lit(1), copies(mix)))).select("row.*")
