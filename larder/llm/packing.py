@@ -1,9 +1,9 @@
 """Best-fit packing of token pieces into sequences of fixed capacity.
 
 Only lengths matter for packing, and there are at most ``capacity`` of them, so
-the plan is made on counts by length: combinations of one, two or three lengths
-that exactly fill the gap beside a long piece are found by their sums and used
-as often as the counts allow; what is left is packed best-fit.  A plan line says
+the plan is made on counts by length: an index of the sums of one, two or three
+lengths gives the combinations that exactly fill the gap beside a long piece, which
+are used as often as the counts allow; what is left is packed best-fit.  A plan line says
 "the i-th to j-th piece of length L go to these sequences, at this offset", and
 each piece finds its line by its length and its number among equals.
 """
@@ -11,7 +11,7 @@ each piece finds its line by its length and its number among equals.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -54,17 +54,50 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
         partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity), PIECE)
 
 
-def _complement(counts: np.ndarray, gap: int, parts: int) -> list[int] | None:
-    """Up to ``parts`` available lengths that sum to ``gap``, the longest possible first."""
-    if parts == 1:
-        return [gap] if counts[gap] else None
-    if parts == 2:
-        first = np.flatnonzero((counts[1:gap] > 0) & (counts[gap - 1:0:-1] > 0)) + 1
-        return [int(first[-1]), gap - int(first[-1])] if len(first) else None
-    for first in np.flatnonzero(counts[:gap - 1])[::-1]:
-        if rest := _complement(counts, gap - int(first), 2):
-            return [int(first), *rest]
-    return None
+class Sums:
+    """Available lengths by the sums of one, two or three of them.
+
+    Counts only fall, so a combination that has run out is dropped from the index
+    when it comes up.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        self.counts = counts
+        lengths = np.flatnonzero(counts).tolist()
+        self.pairs: dict[int, list[int]] = defaultdict(list)  # the longer of both; the longest last
+        for longer in lengths:
+            for shorter in lengths:
+                if shorter > longer or shorter + longer >= len(counts):
+                    break
+                self.pairs[shorter + longer].append(longer)
+        self.triples: dict[int, list[int]] = {}  # the longest of the three, made for a sum when first asked for
+
+    def available(self, lengths: list[int]) -> bool:
+        return all(self.counts[length] >= lengths.count(length) for length in lengths)
+
+    def pair(self, total: int) -> list[int] | None:
+        found = self.pairs.get(total)
+        while found:
+            if self.available(pair := [found[-1], total - found[-1]]):
+                return pair
+            found.pop()
+        return None
+
+    def filling(self, gap: int, parts: int) -> list[int] | None:
+        """``parts`` available lengths that sum to ``gap``, the longest possible first."""
+        if parts == 1:
+            return [gap] if self.counts[gap] else None
+        if parts == 2:
+            return self.pair(gap)
+        if gap not in self.triples:
+            self.triples[gap] = [longest for longest in range(-(-gap // 3), gap - 1) if self.counts[longest] and self.pairs.get(gap - longest)]
+        found = self.triples[gap]
+        while found:
+            rest = self.pair(gap - found[-1])
+            if rest and self.available([found[-1], *rest]):
+                return [found[-1], *rest]
+            found.pop()
+        return None
 
 
 def _best_fit(counts: np.ndarray, length: int, capacity: int) -> list[int]:
@@ -103,16 +136,13 @@ def _plan(counts: np.ndarray, capacity: int, limit: float) -> list[tuple[list[in
                 counts[length] -= times
         return times > 0
 
-    if counts[capacity]:
-        use([capacity])
-    for length in range(capacity - 1, 0, -1):
+    sums = Sums(counts)
+    for length in range(len(counts) - 1, 0, -1):
         for parts in (1, 2, 3):
             while counts[length]:
-                counts[length] -= 1  # the piece whose gap is to be filled
-                rest = _complement(counts, capacity - length, parts)
+                rest = sums.filling(capacity - length, parts) if length < capacity else []
                 fitting = np.flatnonzero(counts[:capacity - length + 1])
-                counts[length] += 1
-                if not rest or max(rest) < limit * fitting[-1] or not use([length, *rest]):
+                if rest is None or rest and max(rest) < limit * fitting[-1] or not use([length, *rest]):
                     break
         while counts[length]:
             use(_best_fit(counts, length, capacity))
@@ -139,9 +169,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     ``capacity`` times ``PARTS`` counts, whatever the number of pieces.
     Repeated rows are placed one by one.
     """
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).cast("int"))
+    full = F.col("length") == capacity
+    rest = pieces.where(~full).withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)).cast("int"))
     by_part = np.zeros((capacity + 1, PARTS), np.int64)
-    for length, part, n in pieces.groupBy("length", "part").count().collect():
+    for length, part, n in rest.groupBy("length", "part").count().collect():
         by_part[length, part] = n
     used, sequence, lines = np.zeros(capacity + 1, np.int64), 0, []
     for lengths, times in plan_packing(by_part.sum(axis=1), capacity):
@@ -153,8 +184,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         sequence += times
     plan = np.array(sorted(lines), [(name, np.int64) for name in ("length", "first", "sequence", "offset")])
     equals = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
-    return pieces.withColumn("number", F.row_number().over(equals).cast("long")).mapInArrow(
+    placed = rest.withColumn("number", F.row_number().over(equals).cast("long")).mapInArrow(
         partial(_place, before=by_part.cumsum(axis=1) - by_part, lines=plan), f"{PIECE}, sequence_id long, offset long")
+    # A full piece is a sequence by itself and needs no number among its equals.
+    alone = pieces.where(full).withColumns({"sequence_id": F.monotonically_increasing_id() + sequence, "offset": F.lit(0).cast("long")})
+    return placed.union(alone.select(placed.columns))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
