@@ -21,13 +21,15 @@ def parse_envelope(value: Column) -> Column:
     """VARIANT of the message value, or null when it is not JSON.
 
     The parser stops at the end of the first value, so the text is read as the
-    only item of a list: anything after the value then breaks the list.  Of
-    repeated keys the last one counts (``larder.session.SESSION_CONF``).
+    first item of a list whose second is the text's own hash.  Whatever follows
+    the value, even a bracket that closes the list, then hides or moves the hash.
+    Of repeated keys the last one counts (``larder.session.SESSION_CONF``).
     """
-    listed = F.concat(F.lit("["), value, F.lit("]"))
+    code = F.xxhash64(value)
+    listed = F.concat(F.lit("["), value, F.lit(","), code, F.lit("]"))
     quoted = F.regexp_replace(listed, _NON_FINITE, '$1"$2$3"')
     items = F.coalesce(F.try_parse_json(listed), F.when(value.rlike("NaN|Infinity"), F.try_parse_json(quoted)))
-    return F.when(field(items, "$[1]").isNull(), field(items, "$[0]"))
+    return F.when(F.try_variant_get(items, "$[1]", "bigint") == code, field(items, "$[0]"))
 
 
 def field(v: Column, path: str) -> Column:

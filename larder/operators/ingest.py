@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import envelope as E
-from larder.functions.time import truncate_ms, utc_date, utc_month
+from larder.functions.time import truncate_ms, utc_date, utc_hour, utc_month
 
 EVENT_TYPES = ("orders", "inventory", "deliveries", "prices", "demand_signals", "weather_observation", "waste")
 WEATHER = "weather_observation"
@@ -184,7 +184,8 @@ def not_preceded(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def superseded_rows(kept: DataFrame) -> DataFrame:
-    return kept.where("old is not null").select("event_id", F.col("old.run").alias("old_run"), F.col("old.batch_id").alias("old_batch"))
+    return kept.where("old is not null").select("event_id", F.col("old.run").alias("old_run"), F.col("old.batch_id").alias("old_batch"),
+                                                utc_month("old.event_time").alias("old_month"))
 
 
 def raw_rows(kept: DataFrame) -> DataFrame:
@@ -205,20 +206,11 @@ def raw_rows(kept: DataFrame) -> DataFrame:
         F.coalesce(E.as_double(_p("unit_price")), F.lit(0.0)).alias("unit_price"),
         _payload_time("expected_delivery_time").alias("expected_delivery_time"),
         _payload_time("actual_delivery_time").alias("actual_delivery_time"),
-        _payload_text().alias("payload"),
+        F.to_json(F.col("payload_v")).alias("payload"),
         utc_month("event_time").alias("event_month"),
     )
 
 
-def _payload_text() -> Column:
-    """The payload object as JSON text.
-
-    Taken from the message text (a cheap JSON path read); only records whose
-    text needed the NaN/Infinity rewrite fall back to serialising the VARIANT.
-    """
-    return F.coalesce(F.get_json_object(F.col("msg_value"), "$.payload"), F.to_json(F.col("payload_v")))
-
-
 def _payload_time(name: str) -> Column:
     v = _p(name)
     return E.parse_instant(F.when(E.is_string(v), E.as_string(v)))
@@ -437,6 +429,20 @@ def arrival_counts(checked_rows: DataFrame, kept: DataFrame) -> DataFrame:
         *(F.sum(name).cast("bigint").alias(name) for name in ("records", "rejected", "replays", "late")))
 
 
+def demand_hours(demand: DataFrame, old: DataFrame) -> DataFrame:
+    """Units and events to add per product and UTC hour: those of ``demand`` less those of the ``old`` rows it replaces."""
+    change = demand.select("*", F.lit(1).alias("sign")).unionByName(old.select(*demand.columns, F.lit(-1).alias("sign")))
+    return change.groupBy("product_id", utc_hour("event_time").alias("hour")).agg(
+        F.sum(F.col("sign") * F.col("quantity")).alias("units"), F.sum("sign").alias("events"))
+
+
+def alert_hours(alerts: DataFrame, old: DataFrame) -> DataFrame:
+    """Alerts to add per UTC hour and type, less those of the ``old`` rows."""
+    change = alerts.select("*", F.lit(1).alias("sign")).unionByName(old.select(*alerts.columns, F.lit(-1).alias("sign")))
+    return change.groupBy(utc_hour("event_time").alias("hour"), "alert_type").agg(
+        F.sum("sign").alias("alerts"), F.sum(F.when(F.col("severity") == "high", F.col("sign")).otherwise(0)).alias("high"))
+
+
 def ledger_rows(kept: DataFrame) -> DataFrame:
     return kept.select("event_id", "topic", "kafka_partition", "kafka_offset", "msg_time", "event_time",
                        utc_month("event_time").alias("event_month"))

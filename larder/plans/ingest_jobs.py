@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.latest import latest_row
-from larder.functions.time import utc_date, utc_hour
+from larder.functions.time import utc_date
 from larder.operators import ingest as ops
 from larder.operators.weather_feed import failed_responses, flatten_responses
 from larder.plans.common import ingest_table, tables
 from larder.session import configure, new_run_dir
-from larder.sources.message_log import log_files, read_messages
+from larder.sources.message_log import log_files, read_messages, spread
 from larder.streaming.ingest import backfill, compact_landed, run_ingest
 from larder.streaming.sinks import read_sink
 
@@ -135,7 +135,7 @@ def approx_daily_events(spark: SparkSession, root: str, lg_config_k: int = 14) -
     merged with ``hll_union_agg``.
     """
     configure(spark)
-    accepted = ops.accepted(ops.checked(read_messages(spark, root)))
+    accepted = ops.accepted(ops.checked(spread(read_messages(spark, root))))
     sketches = accepted.groupBy("event_type", utc_date("event_time").alias("day")).agg(
         F.hll_sketch_agg("event_id", lg_config_k).alias("sketch")
     )
@@ -143,15 +143,15 @@ def approx_daily_events(spark: SparkSession, root: str, lg_config_k: int = 14) -
 
 
 def hourly_demand_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Units and events per product and UTC hour, from the rows the ingest stream has kept so far."""
-    return route_demand(spark, root).groupBy("product_id", utc_hour("event_time").alias("hour")).agg(
-        F.sum("quantity").alias("units"), F.count("*").alias("events"))
+    """Units and events per product and UTC hour, from the counts that each batch of the ingest stream adds or takes back."""
+    return ingest_table(spark, root, "demand_hours").groupBy("product_id", "hour").agg(
+        F.sum("units").alias("units"), F.sum("events").alias("events")).where("events > 0")
 
 
 def alert_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts per UTC hour and type, from the events the ingest stream has kept so far."""
-    return stream_rule_alerts(spark, root).groupBy(utc_hour("event_time").alias("hour"), "alert_type").agg(
-        F.count("*").alias("alerts"), F.count_if(F.col("severity") == "high").alias("high"))
+    """Alerts per UTC hour and type, from the counts that each batch of the ingest stream adds or takes back."""
+    return ingest_table(spark, root, "alert_hours").groupBy("hour", "alert_type").agg(
+        F.sum("alerts").alias("alerts"), F.sum("high").alias("high")).where("alerts > 0")
 
 
 def weather_response_flatten(spark: SparkSession, root: str) -> DataFrame:

@@ -15,8 +15,18 @@ MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
 
 
 def read_messages(spark: SparkSession, root: str, *tables: str) -> DataFrame:
-    """The whole message log of folder ``root`` as a batch DataFrame."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(*(table_path(root, table) for table in tables or ("topic_messages",)))
+    """The whole message log of folder ``root`` as a batch DataFrame, from the same files that the stream reads."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(log_files(root, *tables))
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """The messages over at least as many tasks as there are cores.
+
+    Checking a record takes far longer than moving it, so a log in few files is
+    dealt out; one with enough files is left as it is.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages
 
 
 def log_files(root: str, *tables: str) -> str:

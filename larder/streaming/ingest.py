@@ -7,7 +7,8 @@ One ``foreachBatch`` query does, per micro-batch:
    that the ledger's record precedes, and let an earlier record that arrives
    later take the place of the landed one;
 3. write the raw table, the seven fact tables and the rule alerts;
-4. write per-batch arrival counts and, last, the ledger rows.
+4. add the batch's counts to the hourly rollups and arrival counts, take back
+   those of records that lost their place, and write the ledger rows last.
 
 Every sink overwrites its own folder for the batch (``streaming.sinks``), and
 the checkpoint replays an uncommitted batch with the same input, so a batch
@@ -21,11 +22,14 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import ingest as ops
 from larder.operators.catalog import FACT_ORDER
-from larder.sources.message_log import stream_messages
-from larder.streaming.sinks import REBUILT, SINK_SCHEMAS, SinkLayout, finished_batches, read_sink, up_to, write_batch
+from larder.sources.message_log import spread, stream_messages
+from larder.streaming.sinks import (
+    ADDITIVE, NO_BUCKET, REBUILT, SINK_SCHEMAS, SinkLayout, bucket_of, index_ids, ledger_of, live_batches, read_sink,
+    splits_for, up_to, write_batch)
 
 
 def process_batch(batch: DataFrame, batch_id: int, layout: SinkLayout, run: str, rebuild: bool = False) -> None:
@@ -38,29 +42,50 @@ def process_batch(batch: DataFrame, batch_id: int, layout: SinkLayout, run: str,
     def write(df: DataFrame, table: str) -> None:
         write_batch(df, layout, table, run, batch_id)
 
-    rows = ops.checked(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = ops.checked(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write(ops.rejects(rows), "rejects")
-        if rebuild:
-            seen = spark.createDataFrame([], SINK_SCHEMAS["ledger"])
-        else:
-            seen = read_sink(spark, layout, "ledger", keep_parts=True, without=(run, batch_id))
-        kept = ops.not_preceded(ops.first_per_event(ops.accepted(rows)), seen).persist(StorageLevel.MEMORY_AND_DISK)
+        first = ops.first_per_event(ops.accepted(rows))
+        seen = spark.createDataFrame([], SINK_SCHEMAS["ledger"]) if rebuild else ledger_of(spark, layout, ops.accepted(rows), (run, batch_id))
+        kept = ops.not_preceded(first, seen).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write(ops.raw_rows(kept), "raw_events")
             shared = ops.with_raw(kept)
             for table, route in ops.ROUTES.items():
                 write(route(shared), table)
-            write(ops.rule_alerts(shared), "alerts")
+            alerts = ops.rule_alerts(shared)
+            write(alerts, "alerts")
+            gone = ops.superseded_rows(kept)
+            old_places = None if rebuild or gone.isEmpty() else gone.toDF("event_id", "run", "batch_id", "event_month")
+
+            def old(table: str) -> DataFrame:
+                """The landed rows whose place this batch's rows take."""
+                if old_places is None:
+                    return spark.createDataFrame([], SINK_SCHEMAS[table])
+                return read_sink(spark, layout, table, keep_parts=True, without=(run, batch_id)).join(old_places, old_places.columns, "left_semi")
+
+            write(ops.demand_hours(ops.route_demand(shared), old("fact_demand")), "demand_hours")
+            write(ops.alert_hours(alerts, old("alerts")), "alert_hours")
             write(ops.arrival_counts(rows, kept), "arrivals")
-            write(ops.superseded_rows(kept), "superseded")
-            write(ops.ledger_rows(kept), "ledger")
+            write(gone, "superseded")
+            _write_ledger(ops.ledger_rows(kept), layout, run, batch_id, rebuild)
         finally:
             kept.unpersist()
     finally:
         rows.unpersist()
 
 
+def _write_ledger(ledger: DataFrame, layout: SinkLayout, run: str, batch_id: int, indexed: bool) -> None:
+    """Write the ledger last of all tables; a large one in buckets, after an index of its ids."""
+    if indexed:
+        write_batch(index_ids(ledger), layout, "known_ids", run, batch_id)
+        ledger = ledger.withColumn("bucket", bucket_of(F.col("event_id"), splits_for(ledger.count())))
+        ledger = ledger.repartition("event_month", "bucket").sortWithinPartitions("event_month", "bucket", "event_id")
+    else:
+        ledger = ledger.withColumn("bucket", F.lit(NO_BUCKET))
+    write_batch(ledger, layout, "ledger", run, batch_id)
+
+
 def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gave the query when it made this checkpoint."""
     return spark.read.json(f"{checkpoint}/metadata").first().id
@@ -92,9 +117,10 @@ def run_ingest(spark: SparkSession, source: str | DataFrame, out_root: str,
     return SinkLayout(out_root, checkpoint)
 
 
-def _replace(spark: SparkSession, layout: SinkLayout, run: str, old: dict[str, int]) -> None:
-    """Let the rebuilt ``run`` take the place of the ``old`` runs up to their batches."""
-    write_batch(spark.createDataFrame(list(old.items()) or [(None, None)], "old_run string, last_batch long"), layout, "replaced", run, 0)
+def _replace(spark: SparkSession, layout: SinkLayout, run: str, old: dict[str, int], months: dict[str, list[str]] | None = None) -> None:
+    """Let ``run`` take the place of the ``old`` runs up to their batches, and of some months of others."""
+    marks = [(name, last, None) for name, last in old.items()] + [(name, None, part) for name, part in (months or {}).items()]
+    write_batch(spark.createDataFrame(marks or [(None, None, None)], "old_run string, last_batch long, months array<string>"), layout, "replaced", run, 0)
 
 
 def backfill(spark: SparkSession, messages: DataFrame, out_root: str) -> SinkLayout:
@@ -105,7 +131,7 @@ def backfill(spark: SparkSession, messages: DataFrame, out_root: str) -> SinkLay
     checkpoint or a new one, finds the rebuilt ledger and adds to it.
     """
     layout, run = SinkLayout(out_root), f"{REBUILT}{uuid.uuid4().hex[:12]}"
-    before = finished_batches(spark, layout)
+    before = live_batches(spark, layout)
     process_batch(messages, 0, layout, run, rebuild=True)
     _replace(spark, layout, run, before)
     return layout
@@ -113,26 +139,38 @@ def backfill(spark: SparkSession, messages: DataFrame, out_root: str) -> SinkLay
 
 # How a compacted table's rows are sorted within a month, where not by time.
 SORTED_BY = {
-    "raw_events": ("event_type", "event_time", "event_id"), "ledger": ("event_id",), "fact_prices": ("product_id", "event_time"),
-    "rejects": ("topic", "kafka_partition", "kafka_offset"), "arrivals": ("topic", "day"), **FACT_ORDER,
+    "raw_events": ("event_type", "event_time", "event_id"), "fact_prices": ("product_id", "event_time"),
+    "rejects": ("topic", "kafka_partition", "kafka_offset"), **ADDITIVE, **FACT_ORDER,
 }
 
 
 def compact_landed(spark: SparkSession, out_root: str) -> SinkLayout:
-    """Rewrite what finished batches landed, in one folder per table and month.
+    """Gather what finished batches landed since the last time, in one folder per table and month.
 
-    No row changes.  A batch that was interrupted stays as it is and is redone
-    by its stream, which can go on from its checkpoint.  Run this between
-    micro-batches.  What is compact already stays.
+    Only months in which something changed are rewritten; the files of others stay
+    as they are.  No row changes.  A batch that was interrupted stays as it is and is
+    redone by its stream, which can go on from its checkpoint.  Run this between
+    micro-batches.
     """
     layout, run = SinkLayout(out_root), f"{REBUILT}{uuid.uuid4().hex[:12]}"
-    live = read_sink(spark, layout, "ledger", keep_parts=True).select("run").distinct().collect()
-    done = finished_batches(spark, layout)
-    if all(row.run.startswith(REBUILT) for row in live):
+    done = live_batches(spark, layout)
+    recent = {name: last for name, last in done.items() if not name.startswith(REBUILT)}
+    if not recent:
         return layout
-    for table in SINK_SCHEMAS.keys() - {"superseded", "replaced"}:
-        rows = read_sink(spark, layout, table, keep_parts=True).where(up_to(done)).drop("run", "batch_id")
+    landed = read_sink(spark, layout, "ledger", keep_parts=True).where(up_to(recent)).select("event_month")
+    taken = read_sink(spark, layout, "superseded", keep_parts=True).where(up_to(recent)).select("old_month")
+    months = [row.event_month for row in landed.union(taken).distinct().collect()]
+    for table in SINK_SCHEMAS.keys() - {"superseded", "replaced", "known_ids", "ledger"}:
+        rows = read_sink(spark, layout, table, keep_parts=True)
+        if "event_month" in rows.columns:
+            rows = rows.where(up_to(done) & F.col("event_month").isin(months)).drop("run", "batch_id")
+        else:
+            rows = rows.where(up_to(recent)).drop("run", "batch_id")
+        if key := ADDITIVE.get(table):
+            rows = rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
         order = [name for name in ("event_month", *SORTED_BY.get(table, ("event_time", "event_id"))) if name in rows.columns]
         write_batch(rows.repartitionByRange(*order).sortWithinPartitions(*order), layout, table, run, 0)
-    _replace(spark, layout, run, done)
+    ledger = read_sink(spark, layout, "ledger", keep_parts=True).where(up_to(done) & F.col("event_month").isin(months))
+    _write_ledger(ledger.drop("run", "batch_id", "bucket"), layout, run, 0, indexed=True)
+    _replace(spark, layout, run, recent, {name: months for name in done if name not in recent})
     return layout

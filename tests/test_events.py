@@ -98,6 +98,14 @@ def test_accepted_id_forms_and_defaults(spark):
     assert rows[4].event_time == T0.replace(second=4, tzinfo=None)
 
 
+def test_repeated_keys_give_one_value(spark, tmp_path):
+    """The payload's text and the columns come from the same, last value."""
+    payload = '{"store_id": "s", "product_id": "p", "quantity": 1, "quantity": 2}'
+    value = '{"event_type": "orders", "payload": {"quantity": 9}, "payload": %s}' % payload
+    row = read_sink(spark, backfill(spark, log(spark, [value]), str(tmp_path)), "raw_events").first()
+    assert row.quantity == 2 and json.loads(row.payload) == {"store_id": "s", "product_id": "p", "quantity": 2}
+
+
 def test_offset_time_is_converted_to_utc(spark):
     value = envelope("orders", dict(IDS), event_time="2026-05-01T12:00:00.5+02:00")
     row = ops.checked(log(spark, [value])).first()
@@ -205,6 +213,7 @@ def test_envelope_is_strict(spark):
     times = {"12:30": None, "2026-5-1 7:3:2": None, "2026-05-01T10:00:00 Europe/Berlin": None, "2026-05-01T10:00:00Europe/Berlin": None,
              "20260501T100000Z": datetime(2026, 5, 1, 10), "2026-05-01 10:00+0200": datetime(2026, 5, 1, 8), "2026-05-01": datetime(2026, 5, 1),
              "2026-02-30T00:00:00Z": None, "2026-05-01T10:00:00.123456789Z": datetime(2026, 5, 1, 10, 0, 0, 123000)}
+    assert reasons_of(spark, [good + tail for tail in ("] junk {{", ", 1] x", "}", "]", ",", "\n", ", " + good)]) == [["not_json"]] * 5 + [[], ["not_json"]]
     values = [good + " x", good + good, good + "  ", good.replace("{", '{"source": "a", ', 1), "", "[]"]
     rows = ops.checked(log(spark, values + [envelope("orders", dict(IDS), event_time=time) for time in times])).orderBy("kafka_offset").collect()
     assert [row.reasons[:1] for row in rows[:6]] == [["not_json"], ["not_json"], [], [], ["not_json"], ["bad_envelope"]]
