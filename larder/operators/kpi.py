@@ -38,10 +38,16 @@ def _catalogs(dim_stores: DataFrame | None = None, dim_products: DataFrame | Non
 # ---------------------------------------------------------------- overview
 
 
-def overview_counts(raw_events: DataFrame, fact_orders: DataFrame, fact_inventory: DataFrame,
+def landed_events(arrivals: DataFrame) -> DataFrame:
+    """Distinct events in the raw table, from the stream's counts: a record is landed, rejected or a replay."""
+    landed = F.sum(F.col("records") - F.col("rejected") - F.col("replays"))
+    return arrivals.agg(F.coalesce(landed, F.lit(0)).alias("events_processed"))
+
+
+def overview_counts(arrivals: DataFrame, fact_orders: DataFrame, fact_inventory: DataFrame,
                     supply_alerts: DataFrame, as_of=None) -> DataFrame:
     """One row of observation counts; stockout rate over inventory rows."""
-    events = raw_events.agg(F.count_distinct("event_id").alias("events_processed"))
+    events = landed_events(arrivals)
     orders = fact_orders.agg(F.count(F.lit(1)).alias("orders"))
     inventory = fact_inventory.agg(
         F.count(F.lit(1)).alias("inventory_observations"),
@@ -221,9 +227,9 @@ def context_kpis(fact_demand: DataFrame, fact_waste: DataFrame, fact_deliveries:
     )
 
 
-def context_counters(raw_events: DataFrame, fact_orders: DataFrame, supply_alerts: DataFrame, as_of=None) -> DataFrame:
+def context_counters(arrivals: DataFrame, fact_orders: DataFrame, supply_alerts: DataFrame, as_of=None) -> DataFrame:
     """Landed events, orders and alerts of the last 24 hours."""
-    events = raw_events.agg(F.count(F.lit(1)).alias("events_processed"))
+    events = landed_events(arrivals)
     orders = fact_orders.agg(F.count(F.lit(1)).alias("orders"))
     alerts = recent(supply_alerts, as_of, 1).agg(F.count(F.lit(1)).alias("active_alerts_24h"))
     return combine_rows(events, orders, alerts).select(
@@ -392,10 +398,12 @@ _ALERT_ID_CHARS = re.compile(r"[0-9A-Fa-f-]*")
 def alert_lookup(supply_alerts: DataFrame, dim_stores: DataFrame, dim_products: DataFrame,
                  dim_suppliers: DataFrame, alert_id: str) -> DataFrame:
     """The alert with this id (case-insensitive); a malformed id gives no row."""
-    valid = alert_id is not None and _ALERT_ID_CHARS.fullmatch(alert_id) is not None
-    # Only hex digits and '-' can match, so folding A-F is a full case fold here.
-    wanted = F.translate(F.col("alert_id"), "ABCDEF", "abcdef") == F.lit((alert_id or "").lower())
-    hit = supply_alerts.where(wanted & F.lit(valid)).limit(1)
+    alert_id = alert_id if alert_id and _ALERT_ID_CHARS.fullmatch(alert_id) else ""
+    # Ids are nearly always in one case; a plain comparison lets the scan skip most of the table.
+    hit = supply_alerts.where(F.col("alert_id").isin(alert_id.lower(), alert_id.upper()) & F.lit(bool(alert_id))).limit(1)
+    if alert_id and hit.isEmpty():
+        # Only hex digits and '-' can match, so folding A-F is a full case fold here.
+        hit = supply_alerts.where(F.translate(F.col("alert_id"), "ABCDEF", "abcdef") == F.lit(alert_id.lower())).limit(1)
     mapped = map_ids(hit, _catalogs(dim_stores, dim_products, dim_suppliers), ALERT_IDS)
     return mapped.select(
         "alert_id", "event_time", F.col("alert_type").alias("type"), "severity", "store_id", "product_id",

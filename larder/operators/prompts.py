@@ -35,7 +35,7 @@ FALLBACK_TOPICS = [("overview", 1), ("alerts", 2)]
 REPORTS = {
     "supplier": ("supplier_performance", "Suppliers, most delayed first"),
     "demand": ("demand_top_7d", "Best sellers of the week"),
-    "inventory": ("low_inventory", "Shelves below safety stock"),
+    "inventory": ("low_inventory", "Shelves below their reorder point"),
     "operations": ("operational_kpis_7d", "The week in figures"),
     "forecast": ("recent_forecasts", "What the models expect"),
     "weather": ("weather_by_city", "Weather near the stores"),
@@ -97,7 +97,7 @@ def describe(fact: Row) -> str:
 def next_step(topic: str, facts: list[Row]) -> list[str]:
     """What the facts of a topic ask for, if anything."""
     if topic == "supplier" and (late := [fact.supplier_id for fact in facts if fact.delay_rate]):
-        return [f"To do: agree on firmer delivery times with {', '.join(late[:3])}"]
+        return [f"To do: agree on firmer delivery times with {', '.join(late)}"]
     if topic == "inventory" and (units := sum(fact.recommended_order_quantity or 0 for fact in facts)):
         return [f"To do: order {units:.0f} units for these shelves"]
     if topic == "alerts" and (high := sum(fact.severity == "high" for fact in facts)):

@@ -18,10 +18,10 @@ from larder.functions.latest import latest_row
 from larder.functions.time import utc_date
 from larder.operators import ingest as ops
 from larder.operators.weather_feed import failed_responses, flatten_responses
-from larder.plans.common import ingest_table, tables
+from larder.plans.common import ingest_table, rebuild_landed, tables
 from larder.session import configure, new_run_dir
 from larder.sources.message_log import log_files, read_messages, spread
-from larder.streaming.ingest import backfill, compact_landed, run_ingest
+from larder.streaming.ingest import compact_landed, run_ingest
 from larder.streaming.sinks import read_sink
 
 RAW_COLUMNS = [
@@ -81,10 +81,8 @@ def route_waste(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_batch_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the raw table (and ledger, facts, alerts) from the whole log as
-    one batch into a fresh folder, and return the rebuilt raw table."""
-    configure(spark)
-    layout = backfill(spark, read_messages(spark, root), new_run_dir(spark, "backfill"))
-    return read_sink(spark, layout, "raw_events").select(*RAW_COLUMNS)
+    one batch that replaces what was landed, and return the rebuilt raw table."""
+    return read_sink(spark, rebuild_landed(spark, root), "raw_events").select(*RAW_COLUMNS)
 
 
 FACT_TYPES = {

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.functions.time import DEFAULT_AS_OF
 from larder.operators import kpi, models, series
 from larder.operators.isolation import demand_anomaly_scores as _scores
-from larder.plans.common import as_of_default, model_outputs_for, raw_events_for, tables
+from larder.plans.common import as_of_default, ingest_table, model_outputs_for, tables
 from larder.session import new_run_dir
 
 
@@ -24,8 +24,7 @@ from larder.session import new_run_dir
 
 def overview_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = tables(spark, root)
-    raw = raw_events_for(spark, root)
-    return kpi.overview_counts(raw, t.fact_orders, t.fact_inventory, t.supply_alerts, as_of_default(as_of))
+    return kpi.overview_counts(ingest_table(spark, root, "arrivals"), t.fact_orders, t.fact_inventory, t.supply_alerts, as_of_default(as_of))
 
 
 def inventory_latest(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -59,8 +58,7 @@ def context_kpis(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def context_counters(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = tables(spark, root)
-    raw = raw_events_for(spark, root)
-    return kpi.context_counters(raw, t.fact_orders, t.supply_alerts, as_of_default(as_of))
+    return kpi.context_counters(ingest_table(spark, root, "arrivals"), t.fact_orders, t.supply_alerts, as_of_default(as_of))
 
 
 # ------------------------------------------------------------ demand
