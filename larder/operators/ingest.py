@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import envelope as E
+from larder.functions.ids import map_ids
 from larder.functions.time import truncate_ms, utc_date, utc_hour, utc_month
 
 EVENT_TYPES = ("orders", "inventory", "deliveries", "prices", "demand_signals", "weather_observation", "waste")
@@ -443,6 +444,63 @@ def alert_hours(alerts: DataFrame, old: DataFrame) -> DataFrame:
         F.sum("sign").alias("alerts"), F.sum(F.when(F.col("severity") == "high", F.col("sign")).otherwise(0)).alias("high"))
 
 
+# ------------------------------------------------------------------ daily figures
+
+DAY_KEY = ("day", "store_id", "product_id")
+# What each fact adds to its day, store and product.  A request of 0 follows an older convention and means the quantity.
+DAY_SUMS = {
+    "fact_orders": {"orders": "1", "order_value": "quantity * unit_price"},
+    "fact_demand": {"requested": "if(requested_quantity = 0, quantity, requested_quantity)", "fulfilled": "quantity", "lost": "lost_sales_quantity"},
+    "fact_inventory": {},
+    "fact_deliveries": {"delivered": "delivered_quantity"},
+    "fact_waste": {"wasted": "quantity", "waste_cost": "quantity * unit_cost"},
+}
+DAY_FIGURES = ("facts", *(name for sums in DAY_SUMS.values() for name in sums))
+STOCK = "struct<event_time: timestamp, event_id: string, quantity: double>"
+
+
+def day_changes(facts: dict[str, DataFrame], sign: int) -> DataFrame:
+    """What fact rows add to the daily figures, or take back if ``sign`` is -1.
+
+    stock is the inventory row itself; rows that are taken back have none.
+    """
+    parts = []
+    for table, sums in DAY_SUMS.items():
+        figures = {"facts": "1", **sums}
+        stock = F.struct("event_time", "event_id", "quantity") if table == "fact_inventory" and sign > 0 else F.lit(None)
+        parts.append(facts[table].select(
+            utc_date("event_time").alias("day"), "store_id", "product_id", stock.cast(STOCK).alias("stock"),
+            *((F.expr(figures.get(name, "0")).cast("double") * sign).alias(name) for name in DAY_FIGURES)))
+    return reduce(DataFrame.union, parts)
+
+
+def stock_again(landed: DataFrame, gone: DataFrame) -> DataFrame:
+    """The last inventory of the days from which the rows ``gone`` were taken, from all rows ``landed`` that are left."""
+    days = gone.select("event_month", utc_date("event_time").alias("day"), "store_id", "product_id").distinct()
+    left = landed.select("event_month", utc_date("event_time").alias("day"), "store_id", "product_id",
+                         F.struct("event_time", "event_id", "quantity").cast(STOCK).alias("stock"))
+    return days.join(left, days.columns, "left").select(*DAY_KEY, "stock", *(F.lit(0.0).alias(name) for name in DAY_FIGURES))
+
+
+def merge_days(changes: DataFrame) -> DataFrame:
+    """One row per day, store and product from any number of changes.
+
+    A change with ``anew`` holds the last inventory as found anew at ``at``; what
+    changes before it say of the inventory no longer counts.
+    """
+    since = F.max(F.when(F.col("anew"), F.col("at"))).over(Window.partitionBy(*DAY_KEY))
+    counted = changes.withColumn("since", since).withColumn("stock", F.when(F.col("since").isNull() | (F.col("at") >= F.col("since")), F.col("stock")))
+    return counted.groupBy(*DAY_KEY).agg(F.max("stock").alias("stock"), *(F.sum(name).alias(name) for name in DAY_FIGURES),
+                                         F.max("anew").alias("anew"), F.max("at").alias("at"))
+
+
+def daily_summary(changes: DataFrame, dim_stores: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """The daily figures by readable ids; days of which every fact was taken back are left out."""
+    days = map_ids(merge_days(changes).where("facts > 0"), {"store": dim_stores, "product": dim_products}, {"store_id": "store", "product_id": "product"})
+    merged = days.groupBy(*DAY_KEY).agg(F.max("stock").alias("stock"), *(F.sum(name).alias(name) for name in DAY_FIGURES))
+    return merged.select(*DAY_KEY, F.col("orders").cast("bigint").alias("orders"), *DAY_FIGURES[2:], F.col("stock.quantity").alias("closing_stock"))
+
+
 def ledger_rows(kept: DataFrame) -> DataFrame:
     return kept.select("event_id", "topic", "kafka_partition", "kafka_offset", "msg_time", "event_time",
                        utc_month("event_time").alias("event_month"))

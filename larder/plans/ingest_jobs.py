@@ -115,6 +115,17 @@ def ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
     return read_sink(spark, layout, "ledger").select("event_id", "event_month", "topic", "kafka_partition", "kafka_offset")
 
 
+def daily_operations_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, demand, deliveries, waste and closing stock per day, store and product, as each batch of the stream has brought them up to date.
+
+    The log is landed first; then the stream goes on from its checkpoint with what arrived since.
+    """
+    t, out = tables(spark, root), new_run_dir(spark, "summary")
+    run_ingest(spark, log_files(root), out)
+    layout = run_ingest(spark, log_files(root, "topic_messages", "late_messages"), out)
+    return ops.daily_summary(read_sink(spark, layout, "days"), t.dim_stores, t.dim_products)
+
+
 def stream_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Stream health per topic and UTC day: the sum of the per-batch counts."""
     parts = ingest_table(spark, root, "arrivals")

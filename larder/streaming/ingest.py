@@ -7,8 +7,8 @@ One ``foreachBatch`` query does, per micro-batch:
    that the ledger's record precedes, and let an earlier record that arrives
    later take the place of the landed one;
 3. write the raw table, the seven fact tables and the rule alerts;
-4. add the batch's counts to the hourly rollups and arrival counts, take back
-   those of records that lost their place, and write the ledger rows last.
+4. add the batch's figures to the hourly and daily tables and arrival counts,
+   take back those of records that lost their place, and write the ledger rows last.
 
 Every sink overwrites its own folder for the batch (``streaming.sinks``), and
 the checkpoint replays an uncommitted batch with the same input, so a batch
@@ -18,6 +18,7 @@ in full without duplicates or gaps.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark import StorageLevel
@@ -51,8 +52,9 @@ def process_batch(batch: DataFrame, batch_id: int, layout: SinkLayout, run: str,
         try:
             write(ops.raw_rows(kept), "raw_events")
             shared = ops.with_raw(kept)
-            for table, route in ops.ROUTES.items():
-                write(route(shared), table)
+            facts = {table: route(shared) for table, route in ops.ROUTES.items()}
+            for table, rows_of_fact in facts.items():
+                write(rows_of_fact, table)
             alerts = ops.rule_alerts(shared)
             write(alerts, "alerts")
             gone = ops.superseded_rows(kept)
@@ -64,8 +66,14 @@ def process_batch(batch: DataFrame, batch_id: int, layout: SinkLayout, run: str,
                     return spark.createDataFrame([], SINK_SCHEMAS[table])
                 return read_sink(spark, layout, table, keep_parts=True, without=(run, batch_id)).join(old_places, old_places.columns, "left_semi")
 
-            write(ops.demand_hours(ops.route_demand(shared), old("fact_demand")), "demand_hours")
+            write(ops.demand_hours(facts["fact_demand"], old("fact_demand")), "demand_hours")
             write(ops.alert_hours(alerts, old("alerts")), "alert_hours")
+            changes = ops.day_changes(facts, 1).withColumn("anew", F.lit(False))
+            if old_places is not None:
+                changes = changes.union(ops.day_changes({table: old(table) for table in ops.DAY_SUMS}, -1).withColumn("anew", F.lit(False)))
+                left = read_sink(spark, layout, "fact_inventory", keep_parts=True, without=(run, batch_id)).join(old_places, old_places.columns, "left_anti")
+                changes = changes.union(ops.stock_again(left, old("fact_inventory")).withColumn("anew", F.lit(True)))
+            write(ops.merge_days(changes.withColumn("at", F.lit(time.time_ns()))), "days")
             write(ops.arrival_counts(rows, kept), "arrivals")
             write(gone, "superseded")
             _write_ledger(ops.ledger_rows(kept), layout, run, batch_id, rebuild)
@@ -140,7 +148,7 @@ def backfill(spark: SparkSession, messages: DataFrame, out_root: str) -> SinkLay
 # How a compacted table's rows are sorted within a month, where not by time.
 SORTED_BY = {
     "raw_events": ("event_type", "event_time", "event_id"), "fact_prices": ("product_id", "event_time"),
-    "rejects": ("topic", "kafka_partition", "kafka_offset"), **ADDITIVE, **FACT_ORDER,
+    "rejects": ("topic", "kafka_partition", "kafka_offset"), "days": ops.DAY_KEY, **ADDITIVE, **FACT_ORDER,
 }
 
 
@@ -166,7 +174,9 @@ def compact_landed(spark: SparkSession, out_root: str) -> SinkLayout:
             rows = rows.where(up_to(done) & F.col("event_month").isin(months)).drop("run", "batch_id")
         else:
             rows = rows.where(up_to(recent)).drop("run", "batch_id")
-        if key := ADDITIVE.get(table):
+        if table == "days":
+            rows = ops.merge_days(rows)
+        elif key := ADDITIVE.get(table):
             rows = rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
         order = [name for name in ("event_month", *SORTED_BY.get(table, ("event_time", "event_id"))) if name in rows.columns]
         write_batch(rows.repartitionByRange(*order).sortWithinPartitions(*order), layout, table, run, 0)

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.operators.ingest import DAY_FIGURES
 from larder.sources.tables import SCHEMAS
 
 S, D, TS, I, L, SH = T.StringType(), T.DoubleType(), T.TimestampType(), T.IntegerType(), T.LongType(), T.ShortType()
@@ -76,6 +77,11 @@ LEDGER_FIELDS = [
 ]
 SUPERSEDED_FIELDS = [T.StructField("event_id", S), T.StructField("old_run", S), T.StructField("old_batch", L), T.StructField("old_month", S)]
 REPLACED_FIELDS = [T.StructField("old_run", S), T.StructField("last_batch", L), T.StructField("months", T.ArrayType(S))]
+DAY_FIELDS = [
+    T.StructField("day", T.DateType()), T.StructField("store_id", S), T.StructField("product_id", S),
+    T.StructField("stock", T.StructType([T.StructField("event_time", TS), T.StructField("event_id", S), T.StructField("quantity", D)])),
+    *(T.StructField(name, D) for name in DAY_FIGURES), T.StructField("anew", T.BooleanType()), T.StructField("at", L),
+]
 KNOWN_FIELDS = [T.StructField("word", L), T.StructField("bits", L)]
 DEMAND_HOUR_FIELDS = [T.StructField("product_id", S), T.StructField("hour", TS), T.StructField("units", D), T.StructField("events", L)]
 ALERT_HOUR_FIELDS = [T.StructField("hour", TS), T.StructField("alert_type", S), T.StructField("alerts", L), T.StructField("high", L)]
@@ -91,6 +97,7 @@ SINK_SCHEMAS: dict[str, T.StructType] = {
     "alerts": _with_parts(ALERT_FIELDS),
     "ledger": _with_parts(LEDGER_FIELDS).add("bucket", I),
     "known_ids": _with_parts(KNOWN_FIELDS, month=False),
+    "days": _with_parts(DAY_FIELDS, month=False),
     "demand_hours": _with_parts(DEMAND_HOUR_FIELDS, month=False),
     "alert_hours": _with_parts(ALERT_HOUR_FIELDS, month=False),
     "arrivals": _with_parts(ARRIVAL_FIELDS, month=False),
