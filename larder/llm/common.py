@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+BATCH_BYTES = 8 << 20
+
+
+def _then_release(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[pa.RecordBatch]:
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
+
+
+def map_texts(docs: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` for columns of whole texts: batches are limited by bytes, not only by rows, and a task that ends frees its memory.
+
+    The limit is a setting of the session, so it holds for later plans too.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs.mapInArrow(partial(_then_release, function=function), schema)
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A table of driver rows whose size the planner knows, so that it can broadcast it."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))

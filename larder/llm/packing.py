@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.common import stored
+from larder.llm.common import map_texts, stored
 from larder.llm.encode import ID_BYTES, encode_all
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -50,8 +50,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     Returns doc_id, piece, start, length, ids_crc32.  A null text counts as
     empty and leaves one piece with the end id.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity), PIECE)
+    return map_texts(
+        docs.select(F.col("doc_id").cast("long"), "text"), partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity), PIECE)
 
 
 class Sums:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from larder.llm.common import SPACES, stored, utf8
+from larder.llm.common import SPACES, map_texts, stored, utf8
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
@@ -85,7 +85,7 @@ def measured(docs: DataFrame, *keep: Column | str) -> DataFrame:
     """The columns ``keep`` of the documents, and a struct of measures.  A null text counts as empty."""
     rows = docs.select(*keep, F.col("text").alias("text_to_measure"))
     kept = rows.drop("text_to_measure")
-    return rows.mapInArrow(partial(_measure, text=len(kept.columns)), kept.schema.add("measures", TYPE))
+    return map_texts(rows, partial(_measure, text=len(kept.columns)), kept.schema.add("measures", TYPE))
 
 
 def base_failed() -> Column:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import slices
+from larder.llm.common import map_texts, slices
 
 BATCH_BYTES = 1 << 20  # texts looked at together
 RUNS = "array<struct<start: long, length: long, period: long>>"
@@ -127,8 +127,8 @@ def repeated_runs(docs: DataFrame, repeats: int = 4, shortest: int = 6) -> DataF
     only the first period of each run.  A null or empty text has no words and no
     runs; rows repeated in full give repeated results; other columns are ignored.
     """
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_find, repeats=repeats, shortest=shortest), f"doc_id long, n_words long, runs {RUNS}, collapsed string")
+    return map_texts(
+        docs.select(F.col("doc_id").cast("long"), "text"), partial(_find, repeats=repeats, shortest=shortest), f"doc_id long, n_words long, runs {RUNS}, collapsed string")
 
 
 def summarize_runs(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import stored, utf8
+from larder.llm.common import map_texts, stored, utf8
 from larder.llm.graph import connected_components
 
 BITS = 64
@@ -128,8 +128,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     any other.  Null ids never name a component; one with nothing else has a
     null component_id.  Repeated rows give repeated results.
     """
-    printed = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_fingerprints, shingle=shingle), "doc_id long, print long"), "fingerprints")
+    printed = stored(map_texts(
+        docs.select(F.col("doc_id").cast("long"), "text"), partial(_fingerprints, shingle=shingle), "doc_id long, print long"), "fingerprints")
     nodes = stored(printed.groupBy("print").agg(F.min("doc_id").alias("first")), "nodes")
     roots = connected_components(close_prints(nodes.select("print"), distance))
     placed = nodes.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import slices, stored
+from larder.llm.common import map_texts, slices, stored
 
 LETTERS = "A-Za-zÀ-ÿ"
 BATCH_BYTES = 1 << 22
@@ -45,7 +45,7 @@ def _counts(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.Rec
 
 def count_words(docs: DataFrame, shortest: int = 5, least: int = 3) -> DataFrame:
     """word and n of all runs of letters with ``shortest`` or more letters that occur ``least`` times or more; A to Z in lower case."""
-    counted = docs.select("text").mapInArrow(lambda batches: _counts(batches, shortest), "word string, n long")
+    counted = map_texts(docs.select("text"), lambda batches: _counts(batches, shortest), "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import utf8
+from larder.llm.common import map_texts, utf8
 
 # Published split pattern of the byte-level vocabulary, with white space as Unicode has it.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
@@ -145,6 +145,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     A null text counts as empty; repeated rows give repeated results; other
     columns are ignored.
     """
-    counted = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_count, path=tokenizer), "doc_id long, n_bytes long, n_tokens long")
+    counted = map_texts(
+        docs.select(F.col("doc_id").cast("long"), "text"), partial(_count, path=tokenizer), "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

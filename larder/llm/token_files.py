@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.llm.common import map_texts
 from larder.llm.encode import ID_BYTES, encode_all
 
 BLOCK_IDS = 1 << 16
@@ -80,7 +81,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     spark = docs.sparkSession
     schema = to_arrow_schema(StructType.fromDDL(CHUNK))
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    chunks = ordered.mapInArrow(partial(_chunks, tokenizer=tokenizer, end_id=end_id, schema=schema), CHUNK)
+    chunks = map_texts(ordered, partial(_chunks, tokenizer=tokenizer, end_id=end_id, schema=schema), CHUNK)
     chunks.write.option("compression", "none").parquet(f"{path}/chunks")
     shards = spark.read.schema(CHUNK).parquet(f"{path}/chunks").groupBy("shard").agg(
         F.sum("n_ids").alias("n_ids"), F.min_by("first_doc_id", "chunk").alias("first_doc_id"))
