@@ -42,7 +42,8 @@ BATCH_BYTES = 8 << 20
 
 def _then_release(batches: Iterator[pa.RecordBatch], function: Callable) -> Iterator[pa.RecordBatch]:
     yield from function(batches)
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):  # Arrow's own, and what numpy and tokenizers use
+        pool.release_unused()
 
 
 def map_texts(docs: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:

@@ -21,7 +21,7 @@ from larder.llm.common import slices
 
 ID_BYTES = 4  # ids are little-endian unsigned 32-bit integers
 CALL_BYTES = 1 << 18  # text that the library is given at once; it needs some hundred bytes for each token
-KEPT_BYTES = 1 << 26  # size of the units and ids kept for later batches
+KEPT_BYTES = 1 << 25  # size of the units and ids kept for later batches
 
 
 class Encoder:
