@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 _NON_FINITE = r"(?<=[:\[,])(\s*)(-?)(NaN|Infinity)(?=\s*[,\]}])"
 
 
-def parse_envelope(value: Column) -> Column:
+def parse_envelope(value: Column, non_finite: str = '$1"$2$3"') -> Column:
     """VARIANT of the message value, or null when it is not JSON.
 
     The parser stops at the end of the first value, so the text is read as the
     first item of a list whose second is the text's own hash.  Whatever follows
     the value, even a bracket that closes the list, then hides or moves the hash.
     Of repeated keys the last one counts (``larder.session.SESSION_CONF``).
+    ``non_finite`` is what NaN and infinities are read as, by default text.
     """
     code = F.xxhash64(value)
     listed = F.concat(F.lit("["), value, F.lit(","), code, F.lit("]"))
-    quoted = F.regexp_replace(listed, _NON_FINITE, '$1"$2$3"')
+    quoted = F.regexp_replace(listed, _NON_FINITE, non_finite)
     items = F.coalesce(F.try_parse_json(listed), F.when(value.rlike("NaN|Infinity"), F.try_parse_json(quoted)))
     return F.when(F.try_variant_get(items, "$[1]", "bigint") == code, field(items, "$[0]"))
 

@@ -245,6 +245,12 @@ def lost_sales_by_stock_state(fact_demand: DataFrame, fact_inventory: DataFrame,
     )
 
 
+def lead_times(dim_products: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
+    """Days that each product's supplier needs to deliver; null if unknown."""
+    return _catalog(dim_products, "product_id", "supplier_id").join(
+        _catalog(dim_suppliers, "supplier_id", "lead_time_days"), "supplier_id", "left").select("product_id", "lead_time_days")
+
+
 def stock_cover_outlook(fact_inventory: DataFrame, fact_demand: DataFrame, dim_stores: DataFrame, dim_products: DataFrame,
                         dim_suppliers: DataFrame, as_of=None) -> DataFrame:
     """Days that each store's stock lasts at the demand of the last 30 days, beside the supplier's lead time."""
@@ -254,10 +260,8 @@ def stock_cover_outlook(fact_inventory: DataFrame, fact_demand: DataFrame, dim_s
     wanted = F.when(F.col("requested_quantity") > 0, F.col("requested_quantity")).otherwise(F.col("quantity"))
     demand = map_ids(one_per_event(recent(fact_demand, as_of, 30)), catalogs, ids).groupBy("store_id", "product_id").agg(
         (F.sum(wanted) / 30).alias("daily_demand"))
-    lead = _catalog(dim_products, "product_id", "supplier_id").join(
-        _catalog(dim_suppliers, "supplier_id", "lead_time_days"), "supplier_id", "left").select("product_id", "lead_time_days")
     daily = F.coalesce("daily_demand", F.lit(0.0))
     cover = F.when(daily != 0, F.try_divide("quantity", daily))
-    return stock.join(demand, ["store_id", "product_id"], "left").join(lead, "product_id", "left").select(
+    return stock.join(demand, ["store_id", "product_id"], "left").join(lead_times(dim_products, dim_suppliers), "product_id", "left").select(
         "store_id", "product_id", "quantity", daily.alias("daily_demand"), cover.alias("cover_days"), "lead_time_days",
         F.coalesce(cover < F.col("lead_time_days"), F.lit(False)).alias("at_risk"))

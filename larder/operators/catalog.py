@@ -19,6 +19,12 @@ from larder.functions.time import recent, utc_month
 from larder.operators.ingest import derived_status
 
 CATALOG_KEYS = {"dim_stores": "store_id", "dim_products": "product_id", "dim_suppliers": "supplier_id"}
+# Columns that tables got later, and what rows written before then hold.
+ADDED_COLUMNS = {
+    "fact_demand": {"requested_quantity": 0.0, "lost_sales_quantity": 0.0, "promotion": 0},
+    "fact_inventory": {"recommended_order_quantity": 0.0},
+    "fact_deliveries": {"source": "simulator"},
+}
 # Landed fact tables and how their rows are sorted within a month.
 FACT_ORDER = {
     "fact_orders": ("store_id", "product_id", "event_time"),
@@ -109,6 +115,28 @@ def inventory_with_defaults(fact_inventory: DataFrame) -> DataFrame:
     return fact_inventory.select(*cols)
 
 
+def declare_table(table: str, path: str, schema: T.StructType, defaults: dict[str, object], spark) -> None:
+    """Register the files at ``path`` as a table whose later-added columns have declared defaults.
+
+    Rows can then be inserted without naming those columns, and files that lack
+    them read the defaults.
+    """
+    columns = []
+    for field in schema:
+        value = defaults.get(field.name)
+        shown = "" if value is None else f" DEFAULT {value!r}" if isinstance(value, str) else f" DEFAULT CAST({value} AS {field.dataType.simpleString()})"
+        columns.append(f"`{field.name}` {field.dataType.simpleString()}{shown}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(columns)}) USING parquet LOCATION '{path}'")
+
+
+def defaults_report(before: DataFrame, after: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Per added column: rows and nulls of the table ``before`` its upgrade, and how many rows read the default ``after`` it."""
+    counts = [F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"), F.count_if(F.col(c).isNull()).alias("defaulted")) for c in defaults]
+    reads = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c) == F.lit(v)).alias("reads_default")) for c, v in defaults.items()]
+    old, new = before.agg(F.array(*counts).alias("c")), after.agg(F.array(*reads).alias("c"))
+    return old.select(F.inline("c")).join(new.select(F.inline("c")), "column_name")
+
+
 def map_demand_ids(fact_demand: DataFrame, dim_stores: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Demand facts with legacy store and product ids replaced by readable ids."""
     return map_ids(fact_demand, {"store": dim_stores, "product": dim_products},

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions.latest import latest_row
 from larder.functions.time import utc_date
 from larder.operators import ingest as ops
+from larder.operators import records as rec
 from larder.operators.weather_feed import failed_responses, flatten_responses
 from larder.plans.common import ingest_table, rebuild_landed, tables
 from larder.session import configure, new_run_dir
@@ -191,3 +192,38 @@ def latest_price_by_product(spark: SparkSession, root: str) -> DataFrame:
         "catalog_price",
         (F.try_divide(F.col("r.unit_price"), F.col("catalog_price")) - F.lit(1.0)).alias("change"),
     )
+
+
+def payload_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that senders put into events of each type."""
+    configure(spark)
+    return rec.payload_schema_profile(spread(read_messages(spark, root)))
+
+
+def index_records(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write all log records that have an id, sorted by it, to ``path`` and read them back.
+
+    The ids of each file cover a narrow range, so looking up a few reads few row groups.
+    """
+    configure(spark)
+    path = path or f"{new_run_dir(spark, 'records')}/by_id"
+    records = rec.identified(ops.checked(spread(read_messages(spark, root, "topic_messages", "late_messages"))))
+    records.repartitionByRange("event_id").sortWithinPartitions("event_id").write.parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
+
+
+def event_trace(spark: SparkSession, root: str, event_ids: list[str] | None = None, records: DataFrame | None = None) -> DataFrame:
+    """What became of every record sent for some events, by default those that late messages name.
+
+    ``records`` is the result of an earlier ``index_records``, made anew if not given.
+    """
+    records = index_records(spark, root) if records is None else records
+    if event_ids is None:
+        late = records.join(read_messages(spark, root, "late_messages").select(*rec.PLACE), rec.PLACE, "left_semi")
+        return rec.outcomes(records.join(late.select("event_id").distinct(), "event_id", "left_semi"))
+    return rec.outcomes(records.where(rec.has_id(event_ids)))
+
+
+def conflicting_replays(spark: SparkSession, root: str) -> DataFrame:
+    """Dropped replays that say something else than the event kept under their id."""
+    return rec.conflicting_replays(index_records(spark, root))

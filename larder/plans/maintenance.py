@@ -18,9 +18,10 @@ from larder.functions.time import utc_month
 from larder.operators import catalog as cat
 from larder.operators.kpi import latest_weather_by_city
 from larder.functions.weather import condition_class
-from larder.plans.common import tables
+from larder.plans.common import derived_folder, tables
 from larder.session import new_run_dir
 from larder.sources.tables import SCHEMAS, table_path
+from larder.streaming.sinks import path_exists
 
 
 def _with_month(schema: T.StructType) -> T.StructType:
@@ -106,6 +107,25 @@ def inventory_schema_defaults(spark: SparkSession, root: str) -> DataFrame:
     return cat.inventory_with_defaults(tables(spark, root).fact_inventory)
 
 
+def fact_schema_upgrade(spark: SparkSession, root: str) -> DataFrame:
+    """Bring fact tables to a schema that declares their later-added columns with defaults.
+
+    The upgraded tables are catalog tables of a database named after the folder
+    they lie in.  One that is complete is left as it is.
+    """
+    t, folder = tables(spark, root), derived_folder(spark, "facts", root)
+    database = folder.rsplit("/", 1)[-1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{folder}'")
+    reports = []
+    for name, defaults in cat.ADDED_COLUMNS.items():
+        path, facts = f"{folder}/{name}", t.get(name)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            facts.fillna(defaults).write.mode("overwrite").parquet(path)
+        cat.declare_table(f"`{database}`.`{name}`", path, SCHEMAS[name], defaults, spark)
+        reports.append(cat.defaults_report(facts, spark.table(f"`{database}`.`{name}`"), defaults).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _by_month(spark: SparkSession, root: str, name: str, folder: str) -> DataFrame:
     """Write one fact table by month under ``folder`` and read it back."""
     path = table_path(folder, name)
