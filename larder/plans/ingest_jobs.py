@@ -23,6 +23,7 @@ from larder.plans.common import ingest_table, rebuild_landed, tables
 from larder.session import configure, new_run_dir
 from larder.sources.message_log import log_files, read_messages, spread
 from larder.streaming.ingest import compact_landed, run_ingest
+from larder.streaming.recovery import recover_rejected
 from larder.streaming.sinks import read_sink
 
 RAW_COLUMNS = [
@@ -227,3 +228,13 @@ def event_trace(spark: SparkSession, root: str, event_ids: list[str] | None = No
 def conflicting_replays(spark: SparkSession, root: str) -> DataFrame:
     """Dropped replays that say something else than the event kept under their id."""
     return rec.conflicting_replays(index_records(spark, root))
+
+
+def recover_rejected_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land the log, then repair what was rejected and land that too; returns what became of each rejected record.
+
+    This works on tables of its own, since the shared ones hold only events that were sent right.
+    """
+    configure(spark)
+    layout = run_ingest(spark, log_files(root), new_run_dir(spark, "recovery"))
+    return recover_rejected(spark, layout, read_messages(spark, root))
