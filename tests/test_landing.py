@@ -1,5 +1,6 @@
 """How a batch is landed: each record is checked once, and later tables come from the raw table."""
 
+from larder.operators import ingest as ops
 from larder.operators.ingest import ROUTES
 from larder.streaming import ingest
 from larder.streaming.sinks import SinkLayout, read_sink
@@ -22,3 +23,12 @@ def test_facts_and_alerts_are_read_from_the_raw_table(spark, tmp_path, monkeypat
         assert read[table] and all("/raw_events/run=a/batch_id=0/" in file for file in read[table]), table
     for table, rows in {"fact_orders": 1, "fact_inventory": 1, "alerts": 1, "fact_waste": 0}.items():
         assert read_sink(spark, layout, table).count() == rows, table
+
+
+def test_all_fields_of_a_payload_are_read_in_one_pass(spark):
+    """Made-up ids of other types than text are kept as they were written."""
+    values = [envelope("orders", dict(IDS, quantity=2, supplier_id=supplier), event_id=None) for supplier in ("a7", 7, True, "7", None, "")]
+    rows = ops.outcome_rows(ops.checked(log(spark, values)))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [(row.supplier_id, row.quantity, row.reasons) for row in rows.orderBy("kafka_offset").collect()] == [
+        (text, 2.0, []) for text in ("a7", "7", "true", "7", "", "")]
