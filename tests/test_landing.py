@@ -32,3 +32,13 @@ def test_all_fields_of_a_payload_are_read_in_one_pass(spark):
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
     assert [(row.supplier_id, row.quantity, row.reasons) for row in rows.orderBy("kafka_offset").collect()] == [
         (text, 2.0, []) for text in ("a7", "7", "true", "7", "", "")]
+
+
+def test_a_record_is_opened_once_and_absent_numbers_are_not_looked_up(spark):
+    """Made-up payloads; a number is absent even if its name occurs deeper in the payload."""
+    payloads = [{}, {"quantity": None}, {"requested_quantity": 1}, {"note": {"quantity": None}}, {"note": '"quantity":'}, {"quantity": "7"}]
+    rows = ops.outcome_rows(ops.checked(log(spark, [envelope("orders", dict(IDS, **more), event_id=None) for more in payloads])))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[0],") == 1 and plan.count('quantity":') >= 1
+    good, bad = [], ["bad_number"]
+    assert [row.reasons for row in rows.orderBy("kafka_offset").collect()] == [good, bad, good, good, good, bad]
