@@ -2,6 +2,7 @@
 
 from larder.operators import ingest as ops
 from larder.operators.ingest import ROUTES
+from larder.sources.message_log import MESSAGE_SCHEMA, spread
 from larder.streaming import ingest
 from larder.streaming.sinks import SinkLayout, read_sink
 from tests.test_events import IDS, envelope, log
@@ -42,3 +43,18 @@ def test_a_record_is_opened_once_and_absent_numbers_are_not_looked_up(spark):
     assert plan.count("$[0],") == 1 and plan.count('quantity":') >= 1
     good, bad = [], ["bad_number"]
     assert [row.reasons for row in rows.orderBy("kafka_offset").collect()] == [good, bad, good, good, good, bad]
+
+
+def test_a_file_that_cannot_be_split_is_dealt_out_evenly(spark, tmp_path):
+    """All made-up records are in one row group, which one task would read and check alone."""
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(
+        "'orders' topic", "0 kafka_partition", "id kafka_offset", "'' msg_key", "sha2(string(id), 256) msg_value", "timestamp_seconds(id) msg_time")
+    rows.write.parquet(str(tmp_path / "log"))
+    [file] = (tmp_path / "log").glob("*.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(file.stat().st_size // 12))
+    try:
+        sizes = spread(spark.read.schema(MESSAGE_SCHEMA).parquet(str(file))).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(sizes) == 20_000 and max(sizes) < 20_000 / spark.sparkContext.defaultParallelism
